@@ -1,0 +1,50 @@
+"""Projection, filter and SQL helpers with the null semantics of SQL spelled out."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def project_rename(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
+    """Keeps the columns named in ``mapping`` (names with spaces allowed) under new names."""
+    return df.select(*[F.col(f"`{src}`").alias(dst) for src, dst in mapping.items()])
+
+
+def project_literal(df: DataFrame, name: str, value) -> DataFrame:
+    """Adds a constant column."""
+    return df.withColumn(name, F.lit(value))
+
+
+def filter_equals(df: DataFrame, column: str, value) -> DataFrame:
+    """Exact, case-sensitive match; a null never matches."""
+    return df.where(F.col(column) == F.lit(value))
+
+
+def filter_not_null(df: DataFrame, column: str) -> DataFrame:
+    return df.where(F.col(column).isNotNull())
+
+
+def filter_in(df: DataFrame, column: str, values: Iterable) -> DataFrame:
+    return df.where(F.col(column).isin(*list(values)))
+
+
+def filter_like(df: DataFrame, column: str, pattern: str, negate: bool = False) -> DataFrame:
+    """SQL LIKE, or NOT LIKE with ``negate``; a null never passes either way."""
+    test = F.col(column).like(pattern)
+    return df.where(~test if negate else test)
+
+
+def update_where(df: DataFrame, column: str, value: Column, condition: Column) -> DataFrame:
+    """UPDATE ... SET column = value WHERE condition: a false or null condition keeps the
+    old value."""
+    return df.withColumn(column, F.when(condition, value).otherwise(F.col(column)))
+
+
+def sql_over_views(spark: SparkSession, tables: Mapping[str, DataFrame], sql: str) -> DataFrame:
+    """Runs Spark SQL over DataFrames registered as temporary views under the given names."""
+    for name, df in tables.items():
+        df.createOrReplaceTempView(name)
+    return spark.sql(sql)
