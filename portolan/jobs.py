@@ -10,9 +10,14 @@ location is given.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from portolan.plans import analytics, cleaning, dimensions, estimates, facts, forecast
-from portolan.sources.tables import read_table
+from portolan import schemas
+from portolan.plans import (analytics, cleaning, dimensions, estimates, facts, forecast,
+                            warehouse)
+from portolan.sources import files, roundtrip, sinks
+from portolan.sources.tables import read_table, table_path
+from portolan.storage import join_path, new_run_folder
 
 
 # Inputs derived from the raw tables -------------------------------------------------------
@@ -252,3 +257,110 @@ def approx_top_ports(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
 
 def forecast_port_arrivals(spark: SparkSession, root: str, horizon: int = 3) -> DataFrame:
     return forecast.forecast_port_arrivals(fact(spark, root), horizon)
+
+
+# Loads, checks and exports ----------------------------------------------------------------
+# These store tables. Without an explicit location they use a fresh folder below the
+# session's shared folder (spark.checkpoint.dir), one per run.
+
+def _raw_inputs(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    return {name: read_table(spark, root, name) for name in warehouse.RAW_INPUTS}
+
+
+def _location(spark: SparkSession, name: str, location: str | None) -> str:
+    return location or new_run_folder(spark, name)
+
+
+def _parse_month(text: str) -> tuple[int, int]:
+    y, m = text.split("-")
+    return int(y), int(m)
+
+
+def available_periods(spark: SparkSession, root: str, start: str = "2015-07",
+                      end: str = "2016-12") -> DataFrame:
+    return warehouse.available_periods(read_table(spark, root, "arrivals"),
+                                       _parse_month(start), _parse_month(end))
+
+
+def load_arrival_month(spark: SparkSession, root: str, year: int = 2016, month: int = 1,
+                       location: str | None = None) -> DataFrame:
+    return warehouse.load_arrival_month(spark, read_table(spark, root, "arrivals"),
+                                        _location(spark, "load_arrival_month", location),
+                                        year, month)
+
+
+def append_arrival_month(spark: SparkSession, root: str, year: int = 2016, month: int = 1,
+                         location: str | None = None) -> DataFrame:
+    return warehouse.append_arrival_month(spark, read_table(spark, root, "arrivals"),
+                                          _location(spark, "append_arrival_month", location),
+                                          year, month)
+
+
+def load_arrival_periods(spark: SparkSession, root: str, start: str = "2016-01",
+                         end: str = "2016-02", location: str | None = None) -> DataFrame:
+    return warehouse.load_arrival_periods(spark, read_table(spark, root, "arrivals"),
+                                          _location(spark, "load_arrival_periods", location),
+                                          _parse_month(start), _parse_month(end))
+
+
+def load_dimensions(spark: SparkSession, root: str, refresh: bool = False,
+                    location: str | None = None) -> DataFrame:
+    return warehouse.load_dimensions(spark, _raw_inputs(spark, root),
+                                     _location(spark, "load_dimensions", location), refresh)
+
+
+def loaded_period_range(raw: DataFrame) -> tuple[tuple[int, int], tuple[int, int]] | None:
+    """First and last month that the record files cover, or None without records."""
+    year, month = warehouse.file_period("file_name")
+    t = year * 12 + month - 1
+    row = raw.agg(F.min(t).alias("lo"), F.max(t).alias("hi")).first()
+    if row is None or row["lo"] is None:
+        return None
+    return (row["lo"] // 12, row["lo"] % 12 + 1), (row["hi"] // 12, row["hi"] % 12 + 1)
+
+
+def check_warehouse(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+    """Loads the dimensions and every month the records cover, then checks the warehouse."""
+    where = _location(spark, "check_warehouse", location)
+    inputs = _raw_inputs(spark, root)
+    warehouse.load_dimensions(spark, inputs, where)
+    span = loaded_period_range(inputs["arrivals"])
+    if span is not None:
+        warehouse.load_arrival_periods(spark, inputs["arrivals"], where, *span)
+    return warehouse.check_warehouse(spark, where)
+
+
+def build_warehouse(spark: SparkSession, root: str, start: str = "2016-01",
+                    end: str = "2016-02", location: str | None = None) -> DataFrame:
+    return warehouse.build_warehouse(spark, _raw_inputs(spark, root),
+                                     _location(spark, "build_warehouse", location),
+                                     _parse_month(start), _parse_month(end))
+
+
+def check_non_empty(spark: SparkSession, root: str) -> DataFrame:
+    return warehouse.check_non_empty(
+        spark, {name: table_path(root, name) for name in warehouse.RAW_INPUTS})
+
+
+def export_ports_json(spark: SparkSession, root: str, location: str | None = None
+                      ) -> DataFrame:
+    path = join_path(_location(spark, "export_ports_json", location), "city_codes")
+    sinks.export_json(ports(spark, root), path)
+    return files.scan_json(spark, path, schemas.PORTS, multi_line=False)
+
+
+def export_airlines_csv(spark: SparkSession, root: str, location: str | None = None
+                        ) -> DataFrame:
+    path = join_path(_location(spark, "export_airlines_csv", location), "airlines")
+    sinks.export_csv(clean_airlines(spark, root), path)
+    return files.scan_csv(spark, path, schemas.AIRLINES)
+
+
+def lookup_file_round_trip(spark: SparkSession, root: str, location: str | None = None
+                           ) -> DataFrame:
+    tables = {name: read_table(spark, root, name)
+              for name in ("country_codes", "state_codes", "state_gdp", "airlines",
+                           "airports", "temperatures", "demographics")}
+    tables["clean_ports"] = ports(spark, root)
+    return roundtrip.lookup_file_round_trip(
+        spark, tables, _location(spark, "lookup_file_round_trip", location))
