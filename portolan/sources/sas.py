@@ -1,0 +1,129 @@
+"""Reading monthly arrival record files in SAS formats (SAS7BDAT or SAS transport/XPORT).
+
+The files are listed with Spark's ``binaryFile`` source (paths only; the content column is
+never read), spread one file per task, and decoded inside the tasks with pandas' SAS
+reader, chunk by chunk, so no task holds more than one chunk and nothing passes through the
+driver. Files are opened through pyarrow's file systems, so local, HDFS and object-store
+paths work alike.
+"""
+
+from __future__ import annotations
+
+import posixpath
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructType
+
+from portolan import schemas
+from portolan.functions import MONTH_ABBREVIATIONS, SAS_EPOCH
+from portolan.storage import join_path
+
+# Rows decoded at a time inside a task.
+CHUNK_ROWS = 100_000
+# What pandas returns for an IBM floating-point zero in a transport file.
+IBM_ZERO_AS_READ = 16.0 ** -65
+SAS_SUFFIXES = {".sas7bdat": "sas7bdat", ".xpt": "xport", ".xport": "xport"}
+
+
+def period_path(root: str, year: int, month: int, suffix: str = ".sas7bdat") -> str:
+    """Where a month's record file lives: ``<root>/immigration_data/<yyyy>/i94_<mon><yy>_sub``
+    plus the suffix."""
+    name = f"i94_{MONTH_ABBREVIATIONS[month - 1]}{year % 100:02d}_sub{suffix}"
+    return join_path(root, "immigration_data", f"{year:04d}", name)
+
+
+def _open(path: str):
+    from pyarrow import fs
+    if path.startswith("file:"):
+        local = "/" + path[len("file:"):].lstrip("/")
+        return fs.LocalFileSystem().open_input_file(local)
+    filesystem, inner = fs.FileSystem.from_uri(path)
+    return filesystem.open_input_file(inner)
+
+
+def _format_of(path: str, file_format: str | None) -> str:
+    if file_format:
+        return file_format
+    for suffix, fmt in SAS_SUFFIXES.items():
+        if path.lower().endswith(suffix):
+            return fmt
+    raise ValueError(f"cannot tell the SAS format of {path}")
+
+
+def _conform(chunk: pd.DataFrame, schema: StructType, file_name: str) -> pd.DataFrame:
+    out = {}
+    lower = {c.lower(): c for c in chunk.columns}
+    for field in schema.fields:
+        if field.name == "file_name":
+            out[field.name] = pd.Series([file_name] * len(chunk), dtype=object)
+            continue
+        src = lower.get(field.name.lower())
+        if src is None:
+            out[field.name] = pd.Series([None] * len(chunk), dtype=object)
+            continue
+        col = chunk[src]
+        if isinstance(field.dataType, DoubleType):
+            if pd.api.types.is_datetime64_any_dtype(col):
+                # The reader turned a date-formatted number into a date: back to SAS days.
+                col = (col - pd.Timestamp(SAS_EPOCH)).dt.days.astype("float64")
+            values = pd.to_numeric(col, errors="coerce").astype("float64")
+            # pandas decodes the transport format's zero (all zero bytes) as 16**-65.
+            out[field.name] = values.mask(values == IBM_ZERO_AS_READ, 0.0)
+        elif isinstance(field.dataType, StringType):
+            if col.dtype == object:
+                col = col.map(lambda v: v.decode("latin-1") if isinstance(v, bytes) else v)
+            elif pd.api.types.is_numeric_dtype(col):
+                col = col.map(lambda v: None if v is None or (isinstance(v, float)
+                                                              and np.isnan(v)) else str(v))
+            # SAS stores a missing text value as blanks.
+            out[field.name] = col.where(col.astype(str).str.strip() != "", None)
+        else:
+            out[field.name] = col
+    return pd.DataFrame(out)
+
+
+def _decoder(schema: StructType, file_format: str | None, chunk_rows: int, encoding: str):
+    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for path in batch["path"]:
+                name = posixpath.basename(path)
+                with _open(path) as handle:
+                    reader = pd.read_sas(handle, format=_format_of(path, file_format),
+                                         chunksize=chunk_rows, encoding=encoding)
+                    with reader:
+                        for chunk in reader:
+                            yield _conform(chunk, schema, name)
+    return decode
+
+
+def scan_sas(spark: SparkSession, path: str, schema: StructType = schemas.ARRIVALS,
+             glob: str = "*.sas7bdat", file_format: str | None = None,
+             chunk_rows: int = CHUNK_ROWS, encoding: str = "latin-1") -> DataFrame:
+    """Rows of every SAS file below ``path`` matching ``glob``, one file per task.
+
+    Columns follow ``schema`` by name (case-insensitive); ``file_name`` is the file's base
+    name; absent columns are null. Missing numbers and blank text become null.
+    """
+    listing = (spark.read.format("binaryFile").option("pathGlobFilter", glob)
+               .option("recursiveFileLookup", True).load(path).select("path"))
+    files = listing.count()
+    if files == 0:
+        return spark.createDataFrame([], schema)
+    spread = listing.repartitionByRange(files, "path")
+    return spread.mapInPandas(_decoder(schema, file_format, chunk_rows, encoding), schema)
+
+
+def scan_period(spark: SparkSession, root: str, year: int, month: int,
+                suffix: str = ".sas7bdat", schema: StructType = schemas.ARRIVALS
+                ) -> DataFrame:
+    """Rows of one month's record file only; no rows when the file is absent."""
+    target = period_path(root, year, month, suffix)
+    folder, name = posixpath.split(target)
+    from portolan.storage import path_exists
+    if not path_exists(spark, target):
+        return spark.createDataFrame([], schema)
+    return scan_sas(spark, folder, schema, glob=name).where(F.col("file_name") == name)
