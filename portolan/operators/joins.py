@@ -30,6 +30,20 @@ def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFr
     return F.broadcast(df) if row_count_at_most(df, limit) else df
 
 
+def bounded_broadcast_all(dfs: Sequence[DataFrame], limit: int = BROADCAST_ROW_LIMIT
+                          ) -> list[DataFrame]:
+    """:func:`bounded_broadcast` for several frames with one job: each frame contributes at
+    most ``limit + 1`` rows to a single grouped count."""
+    if not dfs:
+        return []
+    parts = [df.limit(limit + 1).select(F.lit(i).alias("i")) for i, df in enumerate(dfs)]
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionAll(p)
+    sizes = {r[0]: r[1] for r in union.groupBy("i").count().collect()}
+    return [F.broadcast(df) if sizes.get(i, 0) <= limit else df for i, df in enumerate(dfs)]
+
+
 def join_normalized(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
                     how: str = "inner") -> DataFrame:
     """Join where only the right key is trimmed of spaces and upper-cased."""

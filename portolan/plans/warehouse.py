@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from portolan import schemas
-from portolan.functions import file_name_for, file_period, to_int
+from portolan.functions import file_name_for, period_file_name, to_int
 from portolan.plans import cleaning, dimensions
 from portolan.plans.facts import fact_arrivals, read_arrival_month
 from portolan.sources.sinks import write_partitioned, write_snapshot
@@ -63,10 +63,11 @@ def available_periods(raw: DataFrame, start: tuple[int, int], end: tuple[int, in
 
 def _require_own_period(raw: DataFrame) -> DataFrame:
     """Rows pass unchanged; a row whose i94yr or i94mon differs from its file's period fails
-    the job that reads it. The check runs inside the write job, so a bad file is caught in
-    the same pass and, as the job never commits, nothing is stored."""
-    year, month = file_period("file_name")
-    ok = F.coalesce((to_int("i94yr") == year) & (to_int("i94mon") == month), F.lit(False))
+    the job that reads it. A record is in its own period exactly when its file's name equals
+    the name built from its own year and month. The check runs inside the write job, so a
+    bad file is caught in the same pass and, as the job never commits, nothing is stored."""
+    own_name = period_file_name(to_int("i94yr"), to_int("i94mon"))
+    ok = F.coalesce(F.col("file_name") == own_name, F.lit(False))
     message = F.concat(F.lit("record outside its file's period in "),
                        F.coalesce(F.col("file_name"), F.lit("null")))
     return raw.where(F.when(ok, F.lit(True)).otherwise(F.raise_error(message)))
@@ -105,19 +106,35 @@ def load_arrival_periods(spark: SparkSession, raw: DataFrame, warehouse: str,
     months = months_between(start, end)
     names = [file_name_for(y, m) for y, m in months]
     records = raw.where(F.col("file_name").isin(names))
-    loaded: dict[str, int] = {}
+    loaded: dict[tuple[int, int], int] = {}
     if not records.isEmpty():
-        observation = Observation("rows_per_file")
-        observed = records.observe(
-            observation, *[F.count_if(F.col("file_name") == n).alias(n) for n in names])
-        fact = fact_arrivals(_require_own_period(observed))
-        write_partitioned(fact, join_path(warehouse, FACT_TABLE), FACT_PARTITIONS, "replace")
-        loaded = {n: int(v) for n, v in observation.get.items()}
-    rows = [(y, m, n, "loaded" if loaded.get(n, 0) > 0 else "skipped", loaded.get(n, 0))
-            for (y, m), n in zip(months, names)]
+        observation = Observation("files_seen")
+        observed = records.observe(observation,
+                                   F.collect_set("file_name").alias("files"))
+        table = join_path(warehouse, FACT_TABLE)
+        write_partitioned(fact_arrivals(_require_own_period(observed)), table,
+                          FACT_PARTITIONS, "replace")
+        seen = set(observation.get["files"])
+        written = [(y, m) for (y, m), n in zip(months, names) if n in seen]
+        loaded = _stored_counts(spark, table, written)
+    rows = [(y, m, n, "loaded" if loaded.get((y, m), 0) > 0 else "skipped",
+             loaded.get((y, m), 0)) for (y, m), n in zip(months, names)]
     return spark.createDataFrame(rows, schemas.PERIOD_REPORT)
 
 
+def _stored_counts(spark: SparkSession, table: str, months: Sequence[tuple[int, int]]
+                   ) -> dict[tuple[int, int], int]:
+    """Rows stored per month, for the given months only (partition pruning; Parquet row
+    counts come from the file footers)."""
+    if not months:
+        return {}
+    t = F.col("arrival_year") * 12 + F.col("arrival_month")
+    wanted = [y * 12 + m for y, m in months]
+    counts = (_read_fact(spark, table).where(t.isin(wanted))
+              .groupBy("arrival_year", "arrival_month").count().collect())
+    return {(r[0], r[1]): r[2] for r in counts}
+
+
 def append_arrival_month(spark: SparkSession, raw: DataFrame, warehouse: str, year: int,
                          month: int) -> DataFrame:
     """Appends one month's fact rows to the fact table partitioned by arrival_year alone,
