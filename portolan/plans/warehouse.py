@@ -186,6 +186,24 @@ def load_dimensions(spark: SparkSession, inputs: Mapping[str, DataFrame], wareho
     return reduce(DataFrame.unionByName, parts)
 
 
+# Views ------------------------------------------------------------------------------------
+
+def register_views(spark: SparkSession, warehouse: str,
+                   tables: Sequence[str] = WAREHOUSE_TABLES) -> list[str]:
+    """Registers each stored warehouse table as a temporary view under its own name, so the
+    warehouse can be queried with Spark SQL; returns the names registered (tables not
+    stored are skipped)."""
+    names = []
+    for name in tables:
+        path = join_path(warehouse, name)
+        if not path_exists(spark, path):
+            continue
+        df = _read_fact(spark, path) if name == FACT_TABLE else spark.read.parquet(path)
+        df.createOrReplaceTempView(name)
+        names.append(name)
+    return names
+
+
 # Checks -----------------------------------------------------------------------------------
 
 class CheckFailed(ValueError):
