@@ -260,6 +260,10 @@ def forecast_port_arrivals(spark: SparkSession, root: str, horizon: int = 3) ->
     return forecast.forecast_port_arrivals(fact(spark, root), horizon)
 
 
+def backtest_port_forecast(spark: SparkSession, root: str, holdout: int = 3) -> DataFrame:
+    return forecast.backtest_port_forecast(fact(spark, root), holdout)
+
+
 # Loads, checks and exports ----------------------------------------------------------------
 # These store tables. Without an explicit location they use a fresh folder below the
 # session's shared folder (spark.checkpoint.dir), one per run.

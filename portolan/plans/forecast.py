@@ -68,3 +68,38 @@ def forecast_port_arrivals(fact: DataFrame, horizon: int = 3, history: int = 12)
                          F.round(F.col("level") * index, 1).alias("forecast_visitors"),
                          F.round("level", 3).alias("level"),
                          F.round(index, 4).alias("seasonal_index"))
+
+
+def backtest_port_forecast(fact: DataFrame, holdout: int = 3, history: int = 12
+                           ) -> DataFrame:
+    """Held-out accuracy of :func:`forecast_port_arrivals`.
+
+    The last ``holdout`` stored months are hidden, the forecast is made from the months
+    before them, and compared with what arrived. One row: holdout_months, ports,
+    actual_visitors, wape (sum of absolute errors over actual arrivals) and naive_wape, the
+    same for a forecast of the recent level without seasons. A port missing on either side
+    counts as zero there.
+    """
+    monthly = monthly_port_counts(fact)
+    months = [r[0] for r in monthly.select("t").distinct().orderBy(F.desc("t"))
+              .limit(holdout + 1).collect()]
+    if len(months) <= holdout:
+        raise ValueError("not enough stored months to hold out")
+    first_hidden, last_seen, last = months[holdout - 1], months[holdout], months[0]
+    t = F.col("arrival_year") * 12 + F.col("arrival_month") - 1
+    predicted = forecast_port_arrivals(fact.where(t <= last_seen), last - last_seen, history)
+    predicted = predicted.withColumn("t", F.col("year") * 12 + F.col("month") - 1) \
+        .where(F.col("t") >= first_hidden)
+    actual = monthly.where(F.col("t") >= first_hidden).select("arrival_port", "t", "n")
+    hidden = monthly.where(F.col("t") >= first_hidden).select("t").distinct()
+    predicted = predicted.join(hidden, "t", "left_semi")
+    both = predicted.join(actual, ["arrival_port", "t"], "full_outer")
+    a = F.coalesce(F.col("n"), F.lit(0)).cast("double")
+    f = F.coalesce(F.col("forecast_visitors"), F.lit(0.0))
+    naive = F.coalesce(F.col("level"), F.lit(0.0))
+    return both.agg(
+        F.lit(holdout).alias("holdout_months"),
+        F.count_distinct("arrival_port").alias("ports"),
+        F.sum(a).cast("bigint").alias("actual_visitors"),
+        F.try_divide(F.sum(F.abs(f - a)), F.sum(a)).alias("wape"),
+        F.try_divide(F.sum(F.abs(naive - a)), F.sum(a)).alias("naive_wape"))

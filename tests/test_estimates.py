@@ -83,3 +83,21 @@ def test_forecast_follows_a_seasonal_pattern(spark):
     assert abs(out[(2017, 1)].level - round(level, 3)) < 1e-9
     assert abs(out[(2017, 1)].forecast_visitors - round(level * 10 / level, 1)) < 0.11
     assert abs(out[(2017, 6)].forecast_visitors - 20.0) < 0.11
+
+
+def test_backtest_scores_the_seasonal_model_against_a_naive_level(spark):
+    rows, n = [], 0
+    for year in (2015, 2016):
+        for month in range(1, 13):
+            for _ in range(30 if month in (11, 12) else 10):
+                rows.append(month_record(year, month, n, i94port="AAA"))
+                n += 1
+    fact = fact_arrivals(arrivals_frame(spark, rows))
+    r = forecast.backtest_port_forecast(fact, holdout=3).first()
+    assert r.holdout_months == 3 and r.ports == 1 and r.actual_visitors == 70
+    assert r.wape < r.naive_wape
+
+
+def test_backtest_on_the_tables(spark, data_dir):
+    r = forecast.backtest_port_forecast(jobs.fact(spark, f"{data_dir}/sf0.01"), 3).first()
+    assert r.actual_visitors > 0 and 0 <= r.wape < 1.0 and r.naive_wape >= 0
