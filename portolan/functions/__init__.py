@@ -11,6 +11,8 @@ from portolan.functions.expressions import (
     text_to_double,
     text_to_float,
     text_to_int,
+    text_to_date,
+    decode_label,
     to_int,
     to_long,
     travel_mode,

@@ -70,6 +70,11 @@ def text_to_float(c: Column | str) -> Column:
     return _col(c).try_cast("float")
 
 
+def text_to_date(c: Column | str) -> Column:
+    """ISO date text (yyyy-mm-dd) as a date; unparseable text gives null."""
+    return _col(c).try_cast("date")
+
+
 def sas_date(c: Column | str) -> Column:
     """Days since 1960-01-01 (a double, truncated toward zero) as a date. Null stays null and
     negative values give earlier dates."""
@@ -91,7 +96,9 @@ def season_of(month: Column | str) -> Column:
     return expr.otherwise(F.lit(""))
 
 
-def _decode(c: Column | str, labels, default: str) -> Column:
+def decode_label(c: Column | str, labels, default: str) -> Column:
+    """Searched CASE over (code, label) pairs; any other value, null included, gives
+    ``default``."""
     v = _col(c)
     expr = None
     for code, name in labels:
@@ -102,12 +109,12 @@ def _decode(c: Column | str, labels, default: str) -> Column:
 
 def visa_category(c: Column | str) -> Column:
     """'Business' for 1, 'Pleasure' for 2, 'Student' for 3, otherwise (null included) 'Misc'."""
-    return _decode(c, VISA_LABELS, "Misc")
+    return decode_label(c, VISA_LABELS, "Misc")
 
 
 def travel_mode(c: Column | str) -> Column:
     """'Air' 1, 'Sea' 2, 'Land' 3, 'Not reported' 9, otherwise (null included) 'Misc'."""
-    return _decode(c, MODE_LABELS, "Misc")
+    return decode_label(c, MODE_LABELS, "Misc")
 
 
 def file_name_for(year: int, month: int) -> str:

@@ -27,6 +27,18 @@ def filter_not_null(df: DataFrame, column: str) -> DataFrame:
     return df.where(F.col(column).isNotNull())
 
 
+def filter_and_or(df: DataFrame, predicates: Iterable[Column], how: str = "and"
+                  ) -> DataFrame:
+    """Keeps rows where all (``how="and"``) or any (``how="or"``) predicate holds, with
+    three-valued logic: a row whose combined predicate is null is dropped."""
+    combined = None
+    for p in predicates:
+        combined = p if combined is None else (combined & p if how == "and" else combined | p)
+    if combined is None:
+        return df
+    return df.where(combined)
+
+
 def filter_in(df: DataFrame, column: str, values: Iterable) -> DataFrame:
     return df.where(F.col(column).isin(*list(values)))
 

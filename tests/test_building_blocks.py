@@ -103,3 +103,11 @@ def test_sql_over_a_stored_warehouse(spark, scratch, small_root):
         analytics.student_state_rank(fact, spark.table("state")))
     via_helper = rel.sql_over_views(spark, {"f": fact}, "select count(*) from f")
     assert via_helper.first()[0] == inputs["arrivals"].count()
+
+
+def test_and_or_filters_drop_unknown_rows(people):
+    a, b = F.col("state") == "CA", F.col("name") == "Kaka"
+    assert rel.filter_and_or(people, [a, b]).count() == 0
+    # The row with a null name and state 'CA' passes OR but would be unknown for AND.
+    assert rel.filter_and_or(people, [a, b], how="or").count() == 4
+    assert rel.filter_and_or(people, []).count() == 5

@@ -103,3 +103,13 @@ def test_clean_airlines(spark):
                                "iata_code string, icao_code string, airline string,"
                                " call_sign string, country_region string")
     assert [r.iata_code for r in clean_airlines(df).collect()] == [" AA", "B2", "B2"]
+
+
+def test_text_dates_and_labels(spark):
+    from portolan.functions import decode_label, text_to_date
+    df = one_column(spark, ["2013-09-01", "2013-13-01", None, "x"], "string")
+    assert [r[0] for r in df.select(text_to_date("v")).collect()] == [
+        dt.date(2013, 9, 1), None, None, None]
+    codes = one_column(spark, [1, 5, None], "int")
+    assert [r[0] for r in codes.select(decode_label("v", ((1, "one"),), "other")).collect()] \
+        == ["one", "other", "other"]
