@@ -74,7 +74,9 @@ def _require_own_period(raw: DataFrame) -> DataFrame:
 
 
 def _read_fact(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.schema(schemas.FACT).parquet(table)
+    """The stored fact table with its declared column order (partition discovery would put
+    the partition columns last in folder order)."""
+    return spark.read.schema(schemas.FACT).parquet(table).select(*schemas.FACT.fieldNames())
 
 
 # Fact loads -------------------------------------------------------------------------------

@@ -61,7 +61,7 @@ def start_arrival_ingest(spark: SparkSession, landing: str, table: str, checkpoi
 
 def read_ingested(spark: SparkSession, table: str) -> DataFrame:
     """The fact rows committed by :func:`start_arrival_ingest`."""
-    return spark.read.schema(schemas.FACT).parquet(table)
+    return spark.read.schema(schemas.FACT).parquet(table).select(*schemas.FACT.fieldNames())
 
 
 def _write_updates(result: str):

@@ -152,3 +152,11 @@ def test_build_warehouse_twice_gives_the_same_report(spark, scratch, small_root)
 def test_arrival_helper_makes_nulls():
     row = arrival(cicid=1.0)
     assert row[0] == 1.0 and all(v is None for v in row[1:])
+
+
+def test_stored_fact_keeps_the_declared_column_order(spark, scratch, three_months):
+    from portolan.schemas import FACT
+    back = warehouse.load_arrival_month(spark, three_months, scratch, 2016, 1)
+    assert back.columns == FACT.fieldNames()
+    assert warehouse.load_arrival_month(spark, three_months, scratch, 2016, 3).columns == \
+        FACT.fieldNames()
