@@ -114,8 +114,12 @@ def load_arrival_periods(spark: SparkSession, raw: DataFrame, warehouse: str,
         observed = records.observe(observation,
                                    F.collect_set("file_name").alias("files"))
         table = join_path(warehouse, FACT_TABLE)
-        write_partitioned(fact_arrivals(_require_own_period(observed)), table,
-                          FACT_PARTITIONS, "replace")
+        # The writer sorts each task's rows by the partition columns anyway; adding the
+        # port to that local sort (no shuffle) clusters each file by port, so Parquet
+        # statistics let port filters skip row groups and the column compresses well.
+        fact = (fact_arrivals(_require_own_period(observed))
+                .sortWithinPartitions(*FACT_PARTITIONS, "arrival_port"))
+        write_partitioned(fact, table, FACT_PARTITIONS, "replace")
         seen = set(observation.get["files"])
         written = [(y, m) for (y, m), n in zip(months, names) if n in seen]
         loaded = _stored_counts(spark, table, written)
