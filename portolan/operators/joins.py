@@ -69,17 +69,15 @@ def join_dimension(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
     return fact.join(d, fact[fact_key] == d[dim_key], how)
 
 
-def count_then_join(fact: DataFrame, keys: Sequence[str | Column], dim: DataFrame,
-                    on: Column | None, how: str = "inner",
+def count_then_join(fact: DataFrame, fact_key: str, dim: DataFrame, dim_key: str,
+                    extra_keys: Sequence[str | Column] = (), how: str = "inner",
                     count_name: str = "n") -> DataFrame:
-    """Counts fact rows per key, then joins the counts to ``dim``.
+    """Counts fact rows per ``fact_key`` (and ``extra_keys``), then joins the counts to
+    ``dim`` on ``fact_key == dim_key``.
 
     Summing the joined counts per output group gives the number of (fact row, dimension row)
     pairs, exactly what joining first and counting pairs gives, with one shuffle of
-    per-task partial counts instead of a join of every fact row. ``on`` may refer to the
-    count columns by name via the returned frame's columns; when None the caller joins.
+    per-task partial counts instead of a join of every fact row.
     """
-    counts = fact.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_name))
-    if on is None:
-        return counts
-    return counts.join(dim, on, how)
+    counts = fact.groupBy(fact_key, *extra_keys).agg(F.count(F.lit(1)).alias(count_name))
+    return counts.join(dim, counts[fact_key] == dim[dim_key], how)

@@ -194,20 +194,29 @@ def load_dimensions(spark: SparkSession, inputs: Mapping[str, DataFrame], wareho
 
 # Views ------------------------------------------------------------------------------------
 
+def read_tables(spark: SparkSession, warehouse: str,
+                tables: Sequence[str] = WAREHOUSE_TABLES) -> dict[str, DataFrame]:
+    """The stored warehouse tables by name (tables not stored are left out), ready to pass
+    to the analytics; reading the stored fact lets filters on year and month prune
+    partitions."""
+    out = {}
+    for name in tables:
+        path = join_path(warehouse, name)
+        if path_exists(spark, path):
+            out[name] = (_read_fact(spark, path) if name == FACT_TABLE
+                         else spark.read.parquet(path))
+    return out
+
+
 def register_views(spark: SparkSession, warehouse: str,
                    tables: Sequence[str] = WAREHOUSE_TABLES) -> list[str]:
     """Registers each stored warehouse table as a temporary view under its own name, so the
     warehouse can be queried with Spark SQL; returns the names registered (tables not
     stored are skipped)."""
-    names = []
-    for name in tables:
-        path = join_path(warehouse, name)
-        if not path_exists(spark, path):
-            continue
-        df = _read_fact(spark, path) if name == FACT_TABLE else spark.read.parquet(path)
+    stored = read_tables(spark, warehouse, tables)
+    for name, df in stored.items():
         df.createOrReplaceTempView(name)
-        names.append(name)
-    return names
+    return list(stored)
 
 
 # Checks -----------------------------------------------------------------------------------

@@ -111,3 +111,15 @@ def test_and_or_filters_drop_unknown_rows(people):
     # The row with a null name and state 'CA' passes OR but would be unknown for AND.
     assert rel.filter_and_or(people, [a, b], how="or").count() == 4
     assert rel.filter_and_or(people, []).count() == 5
+
+
+def test_count_then_join_equals_counting_joined_pairs(spark):
+    fact = spark.createDataFrame([(k,) for k in ["a"] * 50 + ["b"] * 3 + [None] * 4 + ["z"]],
+                                 "k string")
+    dim = spark.createDataFrame([("a", 1), ("a", 2), ("b", 3), (None, 4)], "key string, v int")
+    counted = joins.count_then_join(fact, "k", dim, "key").groupBy("v") \
+        .agg(F.sum("n").alias("pairs"))
+    brute = fact.join(dim, fact.k == dim.key).groupBy("v").agg(F.count("*").alias("pairs"))
+    assert spark_rows(counted) == spark_rows(brute)
+    left = joins.count_then_join(fact, "k", dim, "key", how="left")
+    assert left.agg(F.sum("n")).first()[0] == 50 * 2 + 3 + 4 + 1
