@@ -102,15 +102,67 @@ def start_daily_port_counts(spark: SparkSession, landing: str, result: str, chec
         spark.conf.set("spark.sql.shuffle.partitions", previous)
 
 
-def current_daily_port_counts(spark: SparkSession, result: str) -> DataFrame:
-    """Latest count per (arrival_date, arrival_port) across all written batches."""
-    log = spark.read.schema(
-        "arrival_date date, arrival_port string, visitors bigint, batch_id bigint"
-    ).parquet(result)
-    return (log.groupBy("arrival_date", "arrival_port")
+_LOG_SCHEMA = "arrival_date date, arrival_port string, visitors bigint, batch_id bigint"
+
+
+def _latest(rows: DataFrame) -> DataFrame:
+    return (rows.groupBy("arrival_date", "arrival_port")
             .agg(F.max_by("visitors", "batch_id").alias("visitors")))
 
 
+def _last_snapshot(spark: SparkSession, snapshots: str | None) -> tuple[int, str] | None:
+    if not snapshots:
+        return None
+    from portolan.storage import is_complete_table, list_folder
+    done = [int(n.split("=", 1)[1]) for n in list_folder(spark, snapshots)
+            if n.startswith("upto=")
+            and is_complete_table(spark, join_path(snapshots, n))]
+    if not done:
+        return None
+    upto = max(done)
+    return upto, join_path(snapshots, f"upto={upto}")
+
+
+def current_daily_port_counts(spark: SparkSession, result: str,
+                              snapshots: str | None = None) -> DataFrame:
+    """Latest count per (arrival_date, arrival_port). With ``snapshots``, the newest
+    compacted snapshot is read with only the batches written after it (older batch folders
+    are pruned by their ``batch_id``)."""
+    log = spark.read.schema(_LOG_SCHEMA).parquet(result)
+    last = _last_snapshot(spark, snapshots)
+    if last is None:
+        return _latest(log)
+    upto, path = last
+    snapshot = spark.read.parquet(path).select(
+        "arrival_date", "arrival_port", "visitors", F.lit(upto).cast("bigint").alias("batch_id"))
+    return _latest(snapshot.unionByName(log.where(F.col("batch_id") > upto)))
+
+
+def compact_daily_port_counts(spark: SparkSession, result: str, snapshots: str) -> int | None:
+    """Writes the current counts as the snapshot ``<snapshots>/upto=<n>``, n the newest batch
+    it covers, and returns n (None when nothing was written yet). Readers given
+    ``snapshots`` then skip every batch folder up to n. Nothing is deleted."""
+    log = spark.read.schema(_LOG_SCHEMA).parquet(result)
+    newest = log.agg(F.max("batch_id")).first()[0]
+    if newest is None:
+        return None
+    last = _last_snapshot(spark, snapshots)
+    if last is not None and last[0] >= newest:
+        return last[0]
+    bounded = log.where(F.col("batch_id") <= newest)
+    if last is None:
+        current = _latest(bounded)
+    else:
+        upto, path = last
+        snapshot = spark.read.parquet(path).select(
+            "arrival_date", "arrival_port", "visitors",
+            F.lit(upto).cast("bigint").alias("batch_id"))
+        current = _latest(snapshot.unionByName(
+            bounded.where(F.col("batch_id") > upto)))
+    current.write.mode("overwrite").parquet(join_path(snapshots, f"upto={newest}"))
+    return newest
+
+
 def daily_port_counts_batch(fact: DataFrame) -> DataFrame:
     """The same counts computed in one batch, for comparison and backfills."""
     return daily_port_arrivals(fact)

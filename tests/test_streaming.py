@@ -57,3 +57,24 @@ def test_daily_port_counts_match_the_batch_counts_across_a_restart(spark, scratc
     actual = ingest.current_daily_port_counts(spark, result)
     assert spark_rows(actual.select("arrival_date", "arrival_port", "visitors")) == \
         spark_rows(expected)
+
+
+def test_compacted_counts_equal_the_full_log(spark, scratch):
+    landing, result, cp, snaps = (join_path(scratch, p)
+                                  for p in ("landing", "result", "cp", "snapshots"))
+    batches = _batches(spark)
+    _land(batches[0], landing)
+    ingest.start_daily_port_counts(spark, landing, result, cp, max_files_per_trigger=1,
+                                   state_partitions=2).awaitTermination()
+    first = ingest.compact_daily_port_counts(spark, result, snaps)
+    assert first is not None
+    assert ingest.compact_daily_port_counts(spark, result, snaps) == first
+    for b in batches[1:]:
+        _land(b, landing)
+    ingest.start_daily_port_counts(spark, landing, result, cp, max_files_per_trigger=1,
+                                   state_partitions=2).awaitTermination()
+    full = spark_rows(ingest.current_daily_port_counts(spark, result))
+    assert spark_rows(ingest.current_daily_port_counts(spark, result, snaps)) == full
+    second = ingest.compact_daily_port_counts(spark, result, snaps)
+    assert second > first
+    assert spark_rows(ingest.current_daily_port_counts(spark, result, snaps)) == full
