@@ -211,6 +211,14 @@ def negative_stays(spark: SparkSession, root: str) -> DataFrame:
     return analytics.negative_stays(fact(spark, root))
 
 
+def stay_length_distribution(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.stay_length_distribution(fact(spark, root))
+
+
+def port_monthly_trend(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.port_monthly_trend(fact(spark, root))
+
+
 def top_flights(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     return analytics.top_flights(fact(spark, root), k)
 
