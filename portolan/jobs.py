@@ -324,9 +324,10 @@ def load_dimensions(spark: SparkSession, root: str, refresh: bool = False,
 
 def loaded_period_range(raw: DataFrame) -> tuple[tuple[int, int], tuple[int, int]] | None:
     """First and last month that the record files cover, or None without records."""
+    names = raw.select("file_name").distinct()
     year, month = file_period("file_name")
     t = year * 12 + month - 1
-    row = raw.agg(F.min(t).alias("lo"), F.max(t).alias("hi")).first()
+    row = names.agg(F.min(t).alias("lo"), F.max(t).alias("hi")).first()
     if row is None or row["lo"] is None:
         return None
     return (row["lo"] // 12, row["lo"] % 12 + 1), (row["hi"] // 12, row["hi"] % 12 + 1)

@@ -58,17 +58,26 @@ def duplicate_arrival_records(raw: DataFrame) -> DataFrame:
 
 def late_arrival_records(raw: DataFrame) -> DataFrame:
     """Per record file: its period, its rows, and how many arrived outside that period
-    (null arrival date included), with the earliest and latest arrival dates."""
-    year, month = file_period("file_name")
+    (null arrival date included), with the earliest and latest arrival dates.
+
+    Rows are first counted per file and arrival month (cheap integer work per row, combined
+    inside each task); the file names are parsed only on those few aggregated rows.
+    """
     arrival = sas_date("arrdate")
-    inside = (F.year(arrival) == year) & (F.month(arrival) == month)
-    return (raw.select("file_name", year.alias("year"), month.alias("month"),
-                       arrival.alias("arrival"), inside.alias("inside"))
+    per_month = (raw.groupBy("file_name", F.year(arrival).alias("ay"),
+                             F.month(arrival).alias("am"))
+                 .agg(F.count(F.lit(1)).alias("n"), F.min(arrival).alias("lo"),
+                      F.max(arrival).alias("hi")))
+    year, month = file_period("file_name")
+    inside = F.coalesce((F.col("ay") == F.col("year")) & (F.col("am") == F.col("month")),
+                        F.lit(False))
+    return (per_month.select("*", year.alias("year"), month.alias("month"))
             .groupBy("file_name", "year", "month")
-            .agg(F.count(F.lit(1)).alias("rows"),
-                 F.count_if(F.coalesce(~F.col("inside"), F.lit(True))).alias("outside_rows"),
-                 F.min("arrival").alias("earliest_arrival"),
-                 F.max("arrival").alias("latest_arrival")))
+            .agg(F.sum("n").cast("bigint").alias("rows"),
+                 F.coalesce(F.sum(F.when(~inside, F.col("n"))), F.lit(0)).cast("bigint")
+                 .alias("outside_rows"),
+                 F.min("lo").alias("earliest_arrival"),
+                 F.max("hi").alias("latest_arrival")))
 
 
 # Reference SQL (DuckDB): the fact rows of every arrival record.
