@@ -78,3 +78,21 @@ def test_compacted_counts_equal_the_full_log(spark, scratch):
     second = ingest.compact_daily_port_counts(spark, result, snaps)
     assert second > first
     assert spark_rows(ingest.current_daily_port_counts(spark, result, snaps)) == full
+
+
+def test_ingest_stopped_mid_stream_stores_every_record_once(spark, scratch):
+    import time
+    landing, table, cp = (join_path(scratch, p) for p in ("landing", "table", "cp"))
+    batches = _batches(spark)
+    for b in batches:
+        _land(b, landing)
+    query = ingest.start_arrival_ingest(spark, landing, table, cp, max_files_per_trigger=1)
+    deadline = time.time() + 120
+    while query.isActive and query.lastProgress is None and time.time() < deadline:
+        time.sleep(0.05)
+    query.stop()
+    ingest.start_arrival_ingest(spark, landing, table, cp,
+                                max_files_per_trigger=1).awaitTermination()
+    everything = batches[0].unionByName(batches[1]).unionByName(batches[2])
+    assert spark_rows(ingest.read_ingested(spark, table)) == spark_rows(
+        fact_arrivals(everything))
