@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from portolan import schemas
 from portolan.functions import file_name_for, period_file_name, to_int
 from portolan.plans import cleaning, dimensions
-from portolan.plans.facts import fact_arrivals, read_arrival_month
+from portolan.plans.facts import FACT_ARRIVALS_SQL, fact_arrivals, read_arrival_month
 from portolan.sources.sinks import write_partitioned, write_snapshot
 from portolan.storage import is_complete_table, join_path, path_exists
 
@@ -299,3 +299,75 @@ def build_warehouse(spark: SparkSession, inputs: Mapping[str, DataFrame], wareho
     load_dimensions(spark, inputs, warehouse, refresh=False)
     load_arrival_periods(spark, inputs["arrivals"], warehouse, start, end)
     return check_warehouse(spark, warehouse)
+
+
+# Reference SQL (DuckDB) of the loads and checks, over the raw tables, with default
+# parameters (a fresh warehouse).
+
+def _months_sql(start: str, count: int) -> str:
+    return f"""
+  select cast(year(d) as integer) as year, cast(month(d) as integer) as month,
+         'i94_' || lower(strftime(d, '%b')) || strftime(d, '%y') || '_sub.sas7bdat'
+           as file_name
+  from (select date '{start}' + to_months(cast(i as integer)) as d
+        from range(0, {count}) t(i))"""
+
+
+AVAILABLE_PERIODS_SQL = f"""
+with months as ({_months_sql("2015-07-01", 18)})
+select year, month, file_name,
+       file_name in (select file_name from arrivals) as present
+from months
+"""
+
+LOAD_ARRIVAL_PERIODS_SQL = f"""
+with months as ({_months_sql("2016-01-01", 2)}),
+counts as (select file_name, count(*) as n from arrivals group by file_name)
+select year, month, file_name,
+       case when coalesce(n, 0) > 0 then 'loaded' else 'skipped' end as status,
+       coalesce(n, 0) as rows_loaded
+from months left join counts using (file_name)
+"""
+
+_DIMENSION_COUNTS_SQL = f"""
+select 'airlines' as table_name, (select count(*) from ({dimensions.DIM_AIRLINES_SQL}))
+  as row_count
+union all select 'country', (select count(*) from ({dimensions.DIM_COUNTRY_SQL}))
+union all select 'state', (select count(*) from ({dimensions.DIM_STATE_SQL}))
+union all select 'city', (select count(*) from ({dimensions.DIM_CITY_SQL}))
+union all select 'airports', (select count(*) from ({dimensions.DIM_AIRPORTS_SQL}))
+"""
+
+LOAD_DIMENSIONS_SQL = f"""
+select table_name, row_count, true as built from ({_DIMENSION_COUNTS_SQL})
+"""
+
+
+def _check_sql(fact_filter: str) -> str:
+    return f"""
+with fact as (select * from arrivals where {fact_filter})
+select table_name, cast(null as varchar) as partition, row_count, row_count > 0 as passed
+from ({_DIMENSION_COUNTS_SQL})
+union all
+select 'immigration_data', null, count(*), count(*) > 0 from fact
+union all
+select 'immigration_data',
+       'arrival_year=' || cast(trunc(i94yr) as integer) || '/arrival_month='
+         || cast(trunc(i94mon) as integer),
+       count(*), true
+from fact group by 2
+"""
+
+
+CHECK_WAREHOUSE_SQL = _check_sql("true")
+
+BUILD_WAREHOUSE_SQL = _check_sql(
+    "file_name in ('i94_jan16_sub.sas7bdat', 'i94_feb16_sub.sas7bdat')")
+
+CHECK_NON_EMPTY_SQL = "\nunion all\n".join(
+    f"select '{name}' as table_name, count(*) as row_count, count(*) > 0 as passed "
+    f"from {name}" for name in RAW_INPUTS)
+
+LOAD_ARRIVAL_MONTH_SQL = FACT_ARRIVALS_SQL + "where file_name = 'i94_jan16_sub.sas7bdat'\n"
+
+APPEND_ARRIVAL_MONTH_SQL = LOAD_ARRIVAL_MONTH_SQL

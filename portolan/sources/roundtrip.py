@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from portolan.plans.cleaning import CLEAN_AIRLINES_SQL, CLEAN_PORTS_SQL
 from portolan.sources.files import scan_delimited, scan_json
 from portolan.sources.sinks import export_delimited, export_json_array
 from portolan.storage import join_path
@@ -94,3 +95,15 @@ def lookup_file_round_trip(spark: SparkSession, tables: Mapping[str, DataFrame],
         back = read_lookup(spark, path, _text_schema(text), dialect)
         reports.append(multiset_report(name, text, back))
     return reduce(DataFrame.unionByName, reports)
+
+
+# Reference SQL (DuckDB): what the exports read back (the cleaned rows themselves) and the
+# round-trip report over the raw lookup tables.
+EXPORT_PORTS_JSON_SQL = CLEAN_PORTS_SQL
+EXPORT_AIRLINES_CSV_SQL = CLEAN_AIRLINES_SQL
+LOOKUP_FILE_ROUND_TRIP_SQL = "\nunion all\n".join(
+    [f"select '{name}' as table_name, count(*) as rows_written, count(*) as rows_read,"
+     f" true as equal from {name}"
+     for name in ("country_codes", "state_codes", "state_gdp", "airlines", "airports",
+                  "temperatures", "demographics")]
+    + [f"select 'clean_ports', count(*), count(*), true from ({CLEAN_PORTS_SQL})"])
