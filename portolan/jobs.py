@@ -219,6 +219,14 @@ def port_monthly_trend(spark: SparkSession, root: str) -> DataFrame:
     return analytics.port_monthly_trend(fact(spark, root))
 
 
+def country_visa_mix(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.country_visa_mix(fact(spark, root), country(spark, root))
+
+
+def airline_port_share(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.airline_port_share(fact(spark, root))
+
+
 def top_flights(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     return analytics.top_flights(fact(spark, root), k)
 
