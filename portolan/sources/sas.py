@@ -10,7 +10,7 @@ paths work alike.
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -86,11 +86,14 @@ def _conform(chunk: pd.DataFrame, schema: StructType, file_name: str) -> pd.Data
     return pd.DataFrame(out)
 
 
-def _decoder(schema: StructType, file_format: str | None, chunk_rows: int, encoding: str):
+def _decoder(schema: StructType, file_format: str | None, chunk_rows: int, encoding: str,
+             name_suffix: str | None):
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for path in batch["path"]:
                 name = posixpath.basename(path)
+                if name_suffix is not None:
+                    name = posixpath.splitext(name)[0] + name_suffix
                 with _open(path) as handle:
                     reader = pd.read_sas(handle, format=_format_of(path, file_format),
                                          chunksize=chunk_rows, encoding=encoding)
@@ -102,11 +105,14 @@ def _decoder(schema: StructType, file_format: str | None, chunk_rows: int, encod
 
 def scan_sas(spark: SparkSession, path: str, schema: StructType = schemas.ARRIVALS,
              glob: str = "*.sas7bdat", file_format: str | None = None,
-             chunk_rows: int = CHUNK_ROWS, encoding: str = "latin-1") -> DataFrame:
+             chunk_rows: int = CHUNK_ROWS, encoding: str = "latin-1",
+             name_suffix: str | None = None) -> DataFrame:
     """Rows of every SAS file below ``path`` matching ``glob``, one file per task.
 
     Columns follow ``schema`` by name (case-insensitive); ``file_name`` is the file's base
-    name; absent columns are null. Missing numbers and blank text become null.
+    name, its extension replaced by ``name_suffix`` when given (so a transport copy carries
+    the name of the record file it holds); absent columns are null. Missing numbers and
+    blank text become null.
     """
     listing = (spark.read.format("binaryFile").option("pathGlobFilter", glob)
                .option("recursiveFileLookup", True).load(path).select("path"))
@@ -114,7 +120,23 @@ def scan_sas(spark: SparkSession, path: str, schema: StructType = schemas.ARRIVA
     if files == 0:
         return spark.createDataFrame([], schema)
     spread = listing.repartitionByRange(files, "path")
-    return spread.mapInPandas(_decoder(schema, file_format, chunk_rows, encoding), schema)
+    return spread.mapInPandas(
+        _decoder(schema, file_format, chunk_rows, encoding, name_suffix), schema)
+
+
+def scan_periods(spark: SparkSession, root: str, months: Sequence[tuple[int, int]],
+                 suffix: str = ".sas7bdat", schema: StructType = schemas.ARRIVALS,
+                 name_suffix: str | None = None) -> DataFrame:
+    """Rows of the record files of the given months only, below
+    ``<root>/immigration_data``; absent files are simply not there. The listing matches
+    the files' names, so no other file is opened."""
+    names = [posixpath.basename(period_path(root, y, m, suffix)) for y, m in months]
+    folder = join_path(root, "immigration_data")
+    from portolan.storage import path_exists
+    if not names or not path_exists(spark, folder):
+        return spark.createDataFrame([], schema)
+    glob = "{" + ",".join(names) + "}"
+    return scan_sas(spark, folder, schema, glob=glob, name_suffix=name_suffix)
 
 
 def scan_period(spark: SparkSession, root: str, year: int, month: int,
