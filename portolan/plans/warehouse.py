@@ -102,8 +102,9 @@ def load_arrival_periods(spark: SparkSession, raw: DataFrame, warehouse: str,
 
     All months are written together with dynamic partition overwrite, so the result equals
     loading them one by one in any order, months outside the range are untouched, and a run
-    stopped part way leaves the stored months as they were and is simply rerun. Rows per
-    month are observed while writing, so the records are read once.
+    stopped part way leaves the stored months as they were and is simply rerun. The record
+    files present are observed while writing (the records are read once), and the rows
+    stored per month are then counted from the written partitions' footers.
     """
     months = months_between(start, end)
     names = [file_name_for(y, m) for y, m in months]
