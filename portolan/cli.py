@@ -7,6 +7,7 @@
     spark-submit portolan/cli.py query top_ports --root /data/raw --out /data/reports/top
 
 ``build`` builds missing dimensions, loads the months and checks the warehouse;
+``publish`` writes the dashboard summary tables from a stored warehouse;
 ``load-months`` (re)loads months; ``load-dimensions`` builds dimensions (``--refresh`` to
 rebuild); ``check`` checks a warehouse; ``query`` runs a named query over the raw tables and
 writes its result as Parquet (or shows it without ``--out``). Exit status is non-zero when a
@@ -36,6 +37,9 @@ def _parser() -> argparse.ArgumentParser:
     d.add_argument("--refresh", action="store_true")
     k = sub.add_parser("check")
     k.add_argument("--warehouse", required=True)
+    u = sub.add_parser("publish")
+    u.add_argument("--warehouse", required=True)
+    u.add_argument("--out", required=True, help="folder of the summary tables")
     q = sub.add_parser("query")
     q.add_argument("name")
     q.add_argument("--root", required=True)
@@ -62,6 +66,9 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
                                           location=args.warehouse)
         elif args.command == "check":
             report = warehouse.check_warehouse(spark, args.warehouse)
+        elif args.command == "publish":
+            from portolan.plans.summaries import publish_summaries
+            report = publish_summaries(spark, args.warehouse, args.out)
         else:
             job = getattr(jobs, args.name, None)
             if job is None or args.name.startswith("_"):

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from portolan import schemas
 from portolan.functions import file_period
 from portolan.plans import (analytics, cleaning, dimensions, estimates, facts, forecast,
-                            warehouse)
+                            summaries, warehouse)
 from portolan.sources import files, roundtrip, sinks
 from portolan.sources.tables import read_table, table_path
 from portolan.storage import join_path, new_run_folder
@@ -386,3 +386,18 @@ def lookup_file_round_trip(spark: SparkSession, root: str, location: str | None
     tables["clean_ports"] = ports(spark, root)
     return roundtrip.lookup_file_round_trip(
         spark, tables, _location(spark, "lookup_file_round_trip", location))
+
+
+def publish_summaries(spark: SparkSession, root: str, location: str | None = None
+                      ) -> DataFrame:
+    """Builds the warehouse over every month the records cover, then publishes the
+    dashboard summaries from it."""
+    where = _location(spark, "publish_summaries", location)
+    inputs = _raw_inputs(spark, root)
+    warehouse.load_dimensions(spark, inputs, join_path(where, "warehouse"))
+    span = loaded_period_range(inputs["arrivals"])
+    if span is not None:
+        warehouse.load_arrival_periods(spark, inputs["arrivals"],
+                                       join_path(where, "warehouse"), *span)
+    return summaries.publish_summaries(spark, join_path(where, "warehouse"),
+                                       join_path(where, "summaries"))
