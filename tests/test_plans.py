@@ -56,3 +56,27 @@ def test_no_python_in_the_analytics(spark, small_root):
                  "seasonal_temperatures", "approx_distinct_travellers_by_port"):
         plan = plan_of(getattr(jobs, name)(spark, small_root))
         assert not any(node in plan for node in PYTHON_NODES), name
+
+
+def test_hot_port_is_counted_partially_before_the_shuffle(spark):
+    from portolan.plans import analytics
+    from portolan.plans.facts import fact_arrivals
+    from tests.rows import arrivals_frame, month_record
+    # One port holds a third of all rows, spread over several partitions.
+    ports = ["HOT" if i % 3 == 0 else f"P{i % 50:02d}" for i in range(3000)]
+    fact = fact_arrivals(arrivals_frame(spark, [month_record(2016, 1, i, i94port=p)
+                                                for i, p in enumerate(ports)])
+                         .repartition(6))
+    city = spark.createDataFrame([(p, p.lower(), "NY", None, None, None, None, None)
+                                  for p in sorted(set(ports))],
+                                 "city_code string, city string, state string,"
+                                 " spring_temp double, summer_temp double, fall_temp double,"
+                                 " winter_temp double, population double")
+    top = analytics.top_ports(fact, city, 3)
+    plan = plan_of(top)
+    # Node details are listed children first: the partial count comes before the shuffle.
+    details = plan[plan.index("\n(1) "):]
+    assert details.index("partial_count") < details.index("Exchange")
+    rows = top.collect()
+    assert (rows[0].city_code, rows[0].visitors) == ("HOT", 1000)
+    assert plan_of(analytics.daily_port_arrivals(fact)).count("partial_count") == 1
