@@ -74,9 +74,10 @@ def test_hot_port_is_counted_partially_before_the_shuffle(spark):
                                  " winter_temp double, population double")
     top = analytics.top_ports(fact, city, 3)
     plan = plan_of(top)
-    # Node details are listed children first: the partial count comes before the shuffle.
+    # Node details are listed children first: the partial count comes before the shuffle
+    # on the port (the round-robin exchange below it is this test's own repartition).
     details = plan[plan.index("\n(1) "):]
-    assert details.index("partial_count") < details.index("Exchange")
+    assert details.index("partial_count") < details.index("hashpartitioning(arrival_port")
     rows = top.collect()
     assert (rows[0].city_code, rows[0].visitors) == ("HOT", 1000)
     assert plan_of(analytics.daily_port_arrivals(fact)).count("partial_count") == 1
