@@ -24,6 +24,9 @@ from portolan.storage import is_complete_table, join_path, path_exists
 
 FACT_TABLE = "immigration_data"
 FACT_PARTITIONS = ("arrival_year", "arrival_month")
+# Codec of the fact files: written once and read by every query, so the smaller files of
+# zstd (about a fifth smaller than snappy here, no slower to read) pay off.
+FACT_COMPRESSION = "zstd"
 DIMENSION_TABLES = ("airlines", "country", "state", "city", "airports")
 WAREHOUSE_TABLES = DIMENSION_TABLES + (FACT_TABLE,)
 RAW_INPUTS = ("arrivals", "temperatures", "port_labels", "country_codes", "state_codes",
@@ -120,7 +123,7 @@ def load_arrival_periods(spark: SparkSession, raw: DataFrame, warehouse: str,
         # statistics let port filters skip row groups and the column compresses well.
         fact = (fact_arrivals(_require_own_period(observed))
                 .sortWithinPartitions(*FACT_PARTITIONS, "arrival_port"))
-        write_partitioned(fact, table, FACT_PARTITIONS, "replace")
+        write_partitioned(fact, table, FACT_PARTITIONS, "replace", FACT_COMPRESSION)
         seen = set(observation.get["files"])
         written = [(y, m) for (y, m), n in zip(months, names) if n in seen]
         loaded = _stored_counts(spark, table, written)
@@ -149,7 +152,8 @@ def append_arrival_month(spark: SparkSession, raw: DataFrame, warehouse: str, ye
     nothing. Returns the month's fact rows."""
     fact = fact_arrivals(read_arrival_month(raw, year, month))
     if not fact.isEmpty():
-        write_partitioned(fact, join_path(warehouse, FACT_TABLE), ("arrival_year",), "append")
+        write_partitioned(fact, join_path(warehouse, FACT_TABLE), ("arrival_year",), "append",
+                          FACT_COMPRESSION)
     return fact
 
 

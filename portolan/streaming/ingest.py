@@ -24,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from portolan import schemas
 from portolan.plans.analytics import daily_port_arrivals
 from portolan.plans.facts import fact_arrivals
-from portolan.plans.warehouse import FACT_PARTITIONS
+from portolan.plans.warehouse import FACT_COMPRESSION, FACT_PARTITIONS
 from portolan.storage import join_path
 
 # How late a record may come after its arrival date and still be counted.
@@ -52,6 +52,7 @@ def start_arrival_ingest(spark: SparkSession, landing: str, table: str, checkpoi
     writer = (fact.writeStream.format("parquet")
               .option("path", table)
               .option("checkpointLocation", checkpoint)
+              .option("compression", FACT_COMPRESSION)
               .partitionBy(*FACT_PARTITIONS)
               .outputMode("append"))
     writer = (writer.trigger(availableNow=True) if available_now
