@@ -292,7 +292,8 @@ def _location(spark: SparkSession, name: str, location: str | None) -> str:
     return location or new_run_folder(spark, name)
 
 
-def _parse_month(text: str) -> tuple[int, int]:
+def parse_month(text: str) -> tuple[int, int]:
+    """'yyyy-mm' as (year, month)."""
     y, m = text.split("-")
     return int(y), int(m)
 
@@ -300,7 +301,7 @@ def _parse_month(text: str) -> tuple[int, int]:
 def available_periods(spark: SparkSession, root: str, start: str = "2015-07",
                       end: str = "2016-12") -> DataFrame:
     return warehouse.available_periods(read_table(spark, root, "arrivals"),
-                                       _parse_month(start), _parse_month(end))
+                                       parse_month(start), parse_month(end))
 
 
 def load_arrival_month(spark: SparkSession, root: str, year: int = 2016, month: int = 1,
@@ -321,7 +322,7 @@ def load_arrival_periods(spark: SparkSession, root: str, start: str = "2016-01",
                          end: str = "2016-02", location: str | None = None) -> DataFrame:
     return warehouse.load_arrival_periods(spark, read_table(spark, root, "arrivals"),
                                           _location(spark, "load_arrival_periods", location),
-                                          _parse_month(start), _parse_month(end))
+                                          parse_month(start), parse_month(end))
 
 
 def load_dimensions(spark: SparkSession, root: str, refresh: bool = False,
@@ -356,7 +357,7 @@ def build_warehouse(spark: SparkSession, root: str, start: str = "2016-01",
                     end: str = "2016-02", location: str | None = None) -> DataFrame:
     return warehouse.build_warehouse(spark, _raw_inputs(spark, root),
                                      _location(spark, "build_warehouse", location),
-                                     _parse_month(start), _parse_month(end))
+                                     parse_month(start), parse_month(end))
 
 
 def check_non_empty(spark: SparkSession, root: str) -> DataFrame:

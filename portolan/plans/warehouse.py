@@ -99,7 +99,8 @@ def load_arrival_month(spark: SparkSession, raw: DataFrame, warehouse: str, year
 
 
 def load_arrival_periods(spark: SparkSession, raw: DataFrame, warehouse: str,
-                         start: tuple[int, int], end: tuple[int, int]) -> DataFrame:
+                         start: tuple[int, int], end: tuple[int, int],
+                         rebalance: bool = False) -> DataFrame:
     """Loads every available month of an inclusive range into the fact table in one job and
     reports (year, month, file_name, status, rows_loaded) per month.
 
@@ -108,6 +109,11 @@ def load_arrival_periods(spark: SparkSession, raw: DataFrame, warehouse: str,
     stopped part way leaves the stored months as they were and is simply rerun. The record
     files present are observed while writing (the records are read once), and the rows
     stored per month are then counted from the written partitions' footers.
+
+    With ``rebalance`` the rows are first shuffled by month and adaptive execution splits
+    each month into tasks of its advisory size: use it when the records come in a few large
+    tasks (one per SAS file), so months are written in parallel as well-sized files. Split
+    Parquet input needs no shuffle.
     """
     months = months_between(start, end)
     names = [file_name_for(y, m) for y, m in months]
@@ -121,8 +127,10 @@ def load_arrival_periods(spark: SparkSession, raw: DataFrame, warehouse: str,
         # The writer sorts each task's rows by the partition columns anyway; adding the
         # port to that local sort (no shuffle) clusters each file by port, so Parquet
         # statistics let port filters skip row groups and the column compresses well.
-        fact = (fact_arrivals(_require_own_period(observed))
-                .sortWithinPartitions(*FACT_PARTITIONS, "arrival_port"))
+        fact = fact_arrivals(_require_own_period(observed))
+        if rebalance:
+            fact = fact.hint("rebalance", *FACT_PARTITIONS)
+        fact = fact.sortWithinPartitions(*FACT_PARTITIONS, "arrival_port")
         write_partitioned(fact, table, FACT_PARTITIONS, "replace", FACT_COMPRESSION)
         seen = set(observation.get["files"])
         written = [(y, m) for (y, m), n in zip(months, names) if n in seen]
