@@ -11,10 +11,12 @@ Subpackages:
 * ``sources``: readers for delimited, JSON, Parquet, code-label and SAS files, and writers.
 * ``operators``: reusable building blocks (size-checked broadcast joins, ranks, correlations,
   sketches).
-* ``plans``: the warehouse itself: cleaning, dimensions, the fact, analytics, loads and checks.
+* ``plans``: the warehouse itself: cleaning, dimensions, the fact, analytics, estimates, the
+  forecast, loads and checks, and dashboard summaries.
 * ``streaming``: continuous ingestion and continuously maintained counts.
 * ``jobs``: one function per named query, taking ``(spark, root)`` where ``root`` holds the
   raw tables as ``<name>.parquet``.
+* ``cli``: the command line a scheduler runs (build, load months, check, publish, query).
 """
 
 __version__ = "0.1.0"
