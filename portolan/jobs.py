@@ -129,6 +129,10 @@ def late_arrival_records(spark: SparkSession, root: str) -> DataFrame:
     return facts.late_arrival_records(read_table(spark, root, "arrivals"))
 
 
+def admission_overstays(spark: SparkSession, root: str) -> DataFrame:
+    return facts.admission_overstays(read_table(spark, root, "arrivals"))
+
+
 # Analytics --------------------------------------------------------------------------------
 
 def top_ports(spark: SparkSession, root: str, k: int = 10) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from portolan.functions import (file_name_for, file_period, sas_date, to_int, to_long)
@@ -80,6 +80,37 @@ def late_arrival_records(raw: DataFrame) -> DataFrame:
                  F.max("hi").alias("latest_arrival")))
 
 
+
+# Admitted-until dates are 'mmddyyyy' text; 'D/S' (duration of status) has no date.
+ADMITTED_UNTIL_FORMAT = "MMddyyyy"
+DURATION_OF_STATUS = "D/S"
+
+
+def admitted_until(c: str = "dtaddto") -> Column:
+    """The admitted-until date of a record; null for 'D/S', missing or malformed text."""
+    text = F.col(c)
+    return F.when(text.rlike(r"^[0-9]{8}\z"),
+                  F.try_to_timestamp(text, F.lit(ADMITTED_UNTIL_FORMAT)).cast("date"))
+
+
+def admission_overstays(raw: DataFrame) -> DataFrame:
+    """Per visa class and stored month: admissions, those with an admitted-until date, those
+    admitted for the duration of their status, overstays (departure after the admitted-until
+    date) and the longest overstay in days. One pass, partial counts combined per task."""
+    limit = admitted_until()
+    departure = sas_date("depdate")
+    over = departure > limit
+    return (raw.groupBy(F.col("visatype").alias("visa_classification"),
+                        to_int("i94yr").alias("arrival_year"),
+                        to_int("i94mon").alias("arrival_month"))
+            .agg(F.count(F.lit(1)).alias("admissions"),
+                 F.count(limit).alias("with_limit"),
+                 F.count_if(F.col("dtaddto") == DURATION_OF_STATUS)
+                 .alias("duration_of_status"),
+                 F.count_if(over).alias("overstays"),
+                 F.max(F.when(over, F.datediff(departure, limit))).alias("longest_overstay")))
+
+
 # Reference SQL (DuckDB): the fact rows of every arrival record.
 FACT_ARRIVALS_SQL = """
 select cast(trunc(admnum) as bigint) as immigration_id,
@@ -131,3 +162,20 @@ select file_name, cast(year as integer) as year, month, count(*) as rows,
        min(arrival) as earliest_arrival, max(arrival) as latest_arrival
 from r group by file_name, year, month
 """
+
+
+# Reference SQL (DuckDB): overstays per visa class and stored month.
+ADMISSION_OVERSTAYS_SQL = """
+with r as (
+  select visatype, cast(trunc(i94yr) as integer) as y, cast(trunc(i94mon) as integer) as m,
+         dtaddto, date '1960-01-01' + cast(trunc(depdate) as integer) as dep,
+         case when regexp_full_match(dtaddto, '[0-9]{8}')
+              then cast(try_strptime(dtaddto, '%m%d%Y') as date) end as lim
+  from arrivals)
+select visatype as visa_classification, y as arrival_year, m as arrival_month,
+       count(*) as admissions, count(lim) as with_limit,
+       count(*) filter (where dtaddto = 'D/S') as duration_of_status,
+       count(*) filter (where dep > lim) as overstays,
+       cast(max(case when dep > lim then dep - lim end) as integer) as longest_overstay
+from r group by visatype, y, m
+"""

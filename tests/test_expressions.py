@@ -113,3 +113,11 @@ def test_text_dates_and_labels(spark):
     codes = one_column(spark, [1, 5, None], "int")
     assert [r[0] for r in codes.select(decode_label("v", ((1, "one"),), "other")).collect()] \
         == ["one", "other", "other"]
+
+
+def test_admitted_until_dates(spark):
+    from portolan.plans.facts import admitted_until
+    df = spark.createDataFrame([(v,) for v in ["02132016", "D/S", "02302016", None,
+                                              " 0213201", "13012016"]], "dtaddto string")
+    assert [r[0] for r in df.select(admitted_until()).collect()] == [
+        dt.date(2016, 2, 13), None, None, None, None, None]
