@@ -113,22 +113,22 @@ def admission_overstays(raw: DataFrame) -> DataFrame:
 
 # Reference SQL (DuckDB): the fact rows of every arrival record.
 FACT_ARRIVALS_SQL = """
-select cast(trunc(admnum) as bigint) as immigration_id,
-       cast(trunc(i94res) as integer) as immigrant_country,
-       date '1960-01-01' + cast(trunc(arrdate) as integer) as arrival_date,
-       date '1960-01-01' + cast(trunc(depdate) as integer) as departure_date,
+select try_cast(trunc(admnum) as bigint) as immigration_id,
+       try_cast(trunc(i94res) as integer) as immigrant_country,
+       date '1960-01-01' + try_cast(trunc(arrdate) as integer) as arrival_date,
+       date '1960-01-01' + try_cast(trunc(depdate) as integer) as departure_date,
        i94port as arrival_port,
        i94addr as destination_state,
-       cast(trunc(i94mode) as integer) as arrival_mode,
-       cast(trunc(i94visa) as integer) as visa_type,
+       try_cast(trunc(i94mode) as integer) as arrival_mode,
+       try_cast(trunc(i94visa) as integer) as visa_type,
        visatype as visa_classification,
        i94bir as age,
        visapost as visa_issued_at,
        gender,
        airline,
        fltno as flightnum,
-       cast(trunc(i94mon) as integer) as arrival_month,
-       cast(trunc(i94yr) as integer) as arrival_year
+       try_cast(trunc(i94mon) as integer) as arrival_month,
+       try_cast(trunc(i94yr) as integer) as arrival_year
 from arrivals
 """
 
@@ -154,7 +154,7 @@ with r as (
          2000 + cast(substr(file_name, 8, 2) as integer) as year,
          cast(list_position(['jan','feb','mar','apr','may','jun','jul','aug','sep','oct',
                              'nov','dec'], substr(file_name, 5, 3)) as integer) as month,
-         date '1960-01-01' + cast(trunc(arrdate) as integer) as arrival
+         date '1960-01-01' + try_cast(trunc(arrdate) as integer) as arrival
   from arrivals)
 select file_name, cast(year as integer) as year, month, count(*) as rows,
        count(*) filter (where arrival is null or year(arrival) <> year
@@ -167,8 +167,8 @@ from r group by file_name, year, month
 # Reference SQL (DuckDB): overstays per visa class and stored month.
 ADMISSION_OVERSTAYS_SQL = """
 with r as (
-  select visatype, cast(trunc(i94yr) as integer) as y, cast(trunc(i94mon) as integer) as m,
-         dtaddto, date '1960-01-01' + cast(trunc(depdate) as integer) as dep,
+  select visatype, try_cast(trunc(i94yr) as integer) as y, try_cast(trunc(i94mon) as integer) as m,
+         dtaddto, date '1960-01-01' + try_cast(trunc(depdate) as integer) as dep,
          case when regexp_full_match(dtaddto, '[0-9]{8}')
               then cast(try_strptime(dtaddto, '%m%d%Y') as date) end as lim
   from arrivals)

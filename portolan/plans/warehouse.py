@@ -365,8 +365,8 @@ union all
 select 'immigration_data', null, count(*), count(*) > 0 from fact
 union all
 select 'immigration_data',
-       'arrival_year=' || cast(trunc(i94yr) as integer) || '/arrival_month='
-         || cast(trunc(i94mon) as integer),
+       'arrival_year=' || try_cast(trunc(i94yr) as integer) || '/arrival_month='
+         || try_cast(trunc(i94mon) as integer),
        count(*), true
 from fact group by 2
 """
