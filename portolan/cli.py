@@ -22,6 +22,15 @@ import sys
 from pyspark.sql import SparkSession
 
 
+def _is_query(job) -> bool:
+    """A query job takes (spark, root) first."""
+    import inspect
+    if not callable(job):
+        return False
+    names = list(inspect.signature(job).parameters)[:2]
+    return names == ["spark", "root"]
+
+
 def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="portolan")
     sub = p.add_subparsers(dest="command", required=True)
@@ -80,7 +89,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
             report = publish_summaries(spark, args.warehouse, args.out)
         else:
             job = getattr(jobs, args.name, None)
-            if job is None or args.name.startswith("_"):
+            if job is None or args.name.startswith("_") or not _is_query(job):
                 print(f"unknown query {args.name}", file=sys.stderr)
                 return 2
             result = job(spark, args.root)

@@ -17,6 +17,7 @@ def test_build_then_check_then_query(spark, scratch, small_root):
     assert cli.main(["query", "top_ports", "--root", small_root, "--out", out], spark) == 0
     assert spark.read.parquet(out).count() == 10
     assert cli.main(["query", "no_such_query", "--root", small_root], spark) == 2
+    assert cli.main(["query", "parse_month", "--root", small_root], spark) == 2
 
 
 def test_failed_check_gives_a_non_zero_status(spark, scratch):
