@@ -164,6 +164,14 @@ def compact_daily_port_counts(spark: SparkSession, result: str, snapshots: str)
     return newest
 
 
+def rows_dropped_as_late(query: StreamingQuery) -> int:
+    """Rows the query's recent batches dropped for arriving after the watermark (later than
+    the lateness allowed); watch it, as such rows are missing from the counts."""
+    return sum(int(op.numRowsDroppedByWatermark or 0)
+               for progress in query.recentProgress
+               for op in (progress.stateOperators or []))
+
+
 def daily_port_counts_batch(fact: DataFrame) -> DataFrame:
     """The same counts computed in one batch, for comparison and backfills."""
     return daily_port_arrivals(fact)

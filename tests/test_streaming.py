@@ -96,3 +96,19 @@ def test_ingest_stopped_mid_stream_stores_every_record_once(spark, scratch):
     everything = batches[0].unionByName(batches[1]).unionByName(batches[2])
     assert spark_rows(ingest.read_ingested(spark, table)) == spark_rows(
         fact_arrivals(everything))
+
+
+def test_records_beyond_the_lateness_are_reported(spark, scratch):
+    landing, result, cp = (join_path(scratch, p) for p in ("landing", "result", "cp"))
+    summer = [month_record(2016, 6, i, day=10) for i in range(5)]
+    _land(arrivals_frame(spark, summer), landing)
+    first = ingest.start_daily_port_counts(spark, landing, result, cp, lateness="10 days",
+                                           max_files_per_trigger=1, state_partitions=2)
+    first.awaitTermination()
+    assert ingest.rows_dropped_as_late(first) == 0
+    # A record of January landing after June's, far beyond ten days of lateness.
+    _land(arrivals_frame(spark, [month_record(2016, 1, 99, day=5)]), landing)
+    second = ingest.start_daily_port_counts(spark, landing, result, cp, lateness="10 days",
+                                            max_files_per_trigger=1, state_partitions=2)
+    second.awaitTermination()
+    assert ingest.rows_dropped_as_late(second) == 1
