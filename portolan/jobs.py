@@ -346,14 +346,19 @@ def loaded_period_range(raw: DataFrame) -> tuple[tuple[int, int], tuple[int, int
     return (row["lo"] // 12, row["lo"] % 12 + 1), (row["hi"] // 12, row["hi"] % 12 + 1)
 
 
-def check_warehouse(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
-    """Loads the dimensions and every month the records cover, then checks the warehouse."""
-    where = _location(spark, "check_warehouse", location)
+def load_everything(spark: SparkSession, root: str, where: str) -> None:
+    """Builds the dimensions and loads every month the record files cover into ``where``."""
     inputs = _raw_inputs(spark, root)
     warehouse.load_dimensions(spark, inputs, where)
     span = loaded_period_range(inputs["arrivals"])
     if span is not None:
         warehouse.load_arrival_periods(spark, inputs["arrivals"], where, *span)
+
+
+def check_warehouse(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+    """Loads the dimensions and every month the records cover, then checks the warehouse."""
+    where = _location(spark, "check_warehouse", location)
+    load_everything(spark, root, where)
     return warehouse.check_warehouse(spark, where)
 
 
@@ -398,11 +403,6 @@ def publish_summaries(spark: SparkSession, root: str, location: str | None = Non
     """Builds the warehouse over every month the records cover, then publishes the
     dashboard summaries from it."""
     where = _location(spark, "publish_summaries", location)
-    inputs = _raw_inputs(spark, root)
-    warehouse.load_dimensions(spark, inputs, join_path(where, "warehouse"))
-    span = loaded_period_range(inputs["arrivals"])
-    if span is not None:
-        warehouse.load_arrival_periods(spark, inputs["arrivals"],
-                                       join_path(where, "warehouse"), *span)
+    load_everything(spark, root, join_path(where, "warehouse"))
     return summaries.publish_summaries(spark, join_path(where, "warehouse"),
                                        join_path(where, "summaries"))
