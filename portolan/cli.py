@@ -7,10 +7,11 @@
     spark-submit portolan/cli.py query top_ports --root /data/raw --out /data/reports/top
 
 ``build`` builds missing dimensions, loads the months and checks the warehouse;
-``publish`` writes the dashboard summary tables from a stored warehouse;
-``load-months`` (re)loads months; ``load-dimensions`` builds dimensions (``--refresh`` to
-rebuild); ``check`` checks a warehouse; ``query`` runs a named query over the raw tables and
-writes its result as Parquet (or shows it without ``--out``). Exit status is non-zero when a
+``publish`` writes the dashboard summary tables from a stored warehouse; ``load-months``
+(re)loads months; ``load-dimensions`` builds dimensions (``--refresh`` to rebuild);
+``check`` checks a warehouse; ``query`` runs a named query over the raw tables (or, with
+``--warehouse``, a dashboard summary over a range of stored months) and writes its result
+as Parquet (or shows it without ``--out``). Exit status is non-zero when a
 check fails.
 """
 
@@ -54,7 +55,11 @@ def _parser() -> argparse.ArgumentParser:
     u.add_argument("--out", required=True, help="folder of the summary tables")
     q = sub.add_parser("query")
     q.add_argument("name")
-    q.add_argument("--root", required=True)
+    source = q.add_mutually_exclusive_group(required=True)
+    source.add_argument("--root", help="folder of the raw tables")
+    source.add_argument("--warehouse", help="stored warehouse (dashboard summaries only)")
+    q.add_argument("--start", help="first stored month, yyyy-mm (with --warehouse)")
+    q.add_argument("--end", help="last stored month, yyyy-mm (with --warehouse)")
     q.add_argument("--out", help="Parquet folder for the result; shown when absent")
     return p
 
@@ -88,11 +93,21 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
             from portolan.plans.summaries import publish_summaries
             report = publish_summaries(spark, args.warehouse, args.out)
         else:
-            job = getattr(jobs, args.name, None)
-            if job is None or args.name.startswith("_") or not _is_query(job):
-                print(f"unknown query {args.name}", file=sys.stderr)
-                return 2
-            result = job(spark, args.root)
+            if args.warehouse:
+                from portolan.plans import summaries
+                if args.name not in summaries.SUMMARIES:
+                    print(f"no summary {args.name}", file=sys.stderr)
+                    return 2
+                result = summaries.summary_over(
+                    spark, args.warehouse, args.name,
+                    jobs.parse_month(args.start) if args.start else None,
+                    jobs.parse_month(args.end) if args.end else None)
+            else:
+                job = getattr(jobs, args.name, None)
+                if job is None or args.name.startswith("_") or not _is_query(job):
+                    print(f"unknown query {args.name}", file=sys.stderr)
+                    return 2
+                result = job(spark, args.root)
             if args.out:
                 result.write.mode("overwrite").parquet(args.out)
             else:

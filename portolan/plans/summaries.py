@@ -36,6 +36,27 @@ SUMMARIES: dict[str, Callable[[Tables], DataFrame]] = {
 }
 
 
+def within_period(fact: DataFrame, start: tuple[int, int] | None,
+                  end: tuple[int, int] | None) -> DataFrame:
+    """The fact rows of stored months from ``start`` to ``end`` inclusive (either open).
+    The filter is on the partition columns, so only those months' folders are read."""
+    t = F.col("arrival_year") * 12 + F.col("arrival_month")
+    if start is not None:
+        fact = fact.where(t >= start[0] * 12 + start[1])
+    if end is not None:
+        fact = fact.where(t <= end[0] * 12 + end[1])
+    return fact
+
+
+def summary_over(spark: SparkSession, warehouse: str, name: str,
+                 start: tuple[int, int] | None = None,
+                 end: tuple[int, int] | None = None) -> DataFrame:
+    """One summary computed from the stored warehouse over a range of stored months."""
+    tables = dict(read_tables(spark, warehouse))
+    tables[FACT_TABLE] = within_period(tables[FACT_TABLE], start, end)
+    return SUMMARIES[name](tables)
+
+
 def publish_summaries(spark: SparkSession, warehouse: str, out: str,
                       names: Sequence[str] | None = None) -> DataFrame:
     """Writes each summary as its own table below ``out`` (replacing the previous one) and

@@ -20,3 +20,29 @@ def test_published_summaries_equal_the_queries(spark, scratch, small_root):
         assert spark_rows(published) == spark_rows(getattr(jobs, name)(spark, small_root))
     assert cli.main(["publish", "--warehouse", join_path(scratch, "warehouse"),
                      "--out", join_path(scratch, "again")], spark) == 0
+
+
+def test_summary_over_a_period_reads_only_those_months(spark, scratch, small_root):
+    import contextlib
+    import io
+
+    from pyspark.sql import functions as F
+
+    from portolan.plans import analytics, warehouse
+    from portolan.sources.tables import read_table
+    inputs = {n: read_table(spark, small_root, n) for n in warehouse.RAW_INPUTS}
+    wh = join_path(scratch, "wh")
+    warehouse.build_warehouse(spark, inputs, wh, (2015, 7), (2016, 12))
+    got = summaries.summary_over(spark, wh, "monthly_arrivals", (2016, 2), (2016, 4))
+    assert sorted((r.arrival_year, r.arrival_month) for r in got.collect()) == [
+        (2016, 2), (2016, 4)]
+    fact = jobs.fact(spark, small_root).where(
+        (F.col("arrival_year") == 2016) & F.col("arrival_month").isin(2, 3, 4))
+    assert spark_rows(got) == spark_rows(analytics.monthly_arrivals(fact))
+    plan = io.StringIO()
+    with contextlib.redirect_stdout(plan):
+        got.explain()
+    assert "PartitionFilters: [" in plan.getvalue() and "arrival_year" in plan.getvalue()
+    assert cli.main(["query", "top_ports", "--warehouse", wh, "--start", "2016-01",
+                     "--end", "2016-06"], spark) == 0
+    assert cli.main(["query", "dedupe_arrivals", "--warehouse", wh], spark) == 2
