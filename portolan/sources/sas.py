@@ -139,6 +139,28 @@ def scan_periods(spark: SparkSession, root: str, months: Sequence[tuple[int, int
     return scan_sas(spark, folder, schema, glob=glob, name_suffix=name_suffix)
 
 
+def available_files(spark: SparkSession, root: str, months: Sequence[tuple[int, int]],
+                    suffix: str = ".sas7bdat") -> DataFrame:
+    """One row per month: (year, month, file_name, present), present when the month's record
+    file exists below ``<root>/immigration_data``. The months are matched against one
+    listing of the folder (paths only, no content read)."""
+    periods = spark.createDataFrame(
+        [(y, m, posixpath.basename(period_path(root, y, m, suffix))) for y, m in months],
+        "year int, month int, file_name string")
+    folder = join_path(root, "immigration_data")
+    from portolan.storage import path_exists
+    if not months or not path_exists(spark, folder):
+        return periods.withColumn("present", F.lit(False))
+    names = ",".join(posixpath.basename(period_path(root, y, m, suffix)) for y, m in months)
+    listed = (spark.read.format("binaryFile").option("pathGlobFilter", "{" + names + "}")
+              .option("recursiveFileLookup", True).load(folder)
+              .select(F.element_at(F.split("path", "/"), -1).alias("file_name"))
+              .distinct().withColumn("present", F.lit(True)))
+    return (periods.join(listed, "file_name", "left")
+            .select("year", "month", "file_name",
+                    F.coalesce("present", F.lit(False)).alias("present")))
+
+
 def scan_period(spark: SparkSession, root: str, year: int, month: int,
                 suffix: str = ".sas7bdat", schema: StructType = schemas.ARRIVALS
                 ) -> DataFrame:
