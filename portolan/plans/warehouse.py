@@ -305,12 +305,14 @@ def check_non_empty(spark: SparkSession, tables: Mapping[str, str]) -> DataFrame
 
 
 def build_warehouse(spark: SparkSession, inputs: Mapping[str, DataFrame], warehouse: str,
-                    start: tuple[int, int] = (2016, 1), end: tuple[int, int] = (2016, 2)
-                    ) -> DataFrame:
+                    start: tuple[int, int] = (2016, 1), end: tuple[int, int] = (2016, 2),
+                    rebalance: bool = False) -> DataFrame:
     """Builds missing dimensions, loads the available months of the range, then checks the
-    warehouse; returns the check report. Running it twice gives the same warehouse."""
+    warehouse; returns the check report. Running it twice gives the same warehouse.
+    ``inputs["arrivals"]`` may be a record table or records scanned from SAS files (then pass
+    ``rebalance=True``, see :func:`load_arrival_periods`)."""
     load_dimensions(spark, inputs, warehouse, refresh=False)
-    load_arrival_periods(spark, inputs["arrivals"], warehouse, start, end)
+    load_arrival_periods(spark, inputs["arrivals"], warehouse, start, end, rebalance)
     return check_warehouse(spark, warehouse)
 
 
