@@ -86,3 +86,10 @@ def test_code_label_file(spark, scratch):
         f.write("/* ports */\n\t'ABC'\t=\t'KAKA, NY   '\n;\n")
     assert [tuple(r) for r in files.scan_code_labels(spark, path).collect()] == [
         ("ABC", "KAKA, NY")]
+
+
+@pytest.mark.parametrize("dialect", [Dialect(), Dialect(json=True)])
+def test_round_trip_of_an_empty_table(spark, scratch, dialect):
+    df = spark.createDataFrame([], TEXT_SCHEMA)
+    report = roundtrip.lookup_file_round_trip(spark, {"t": df}, scratch, {"t": dialect})
+    assert [tuple(r) for r in report.collect()] == [("t", 0, 0, True)]
