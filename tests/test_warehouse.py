@@ -160,3 +160,17 @@ def test_stored_fact_keeps_the_declared_column_order(spark, scratch, three_month
     assert back.columns == FACT.fieldNames()
     assert warehouse.load_arrival_month(spark, three_months, scratch, 2016, 3).columns == \
         FACT.fieldNames()
+
+
+def test_stored_fact_files_are_zstd_and_clustered_by_port(spark, scratch, three_months):
+    import glob
+
+    import pyarrow.parquet as pq
+    warehouse.load_arrival_periods(spark, three_months, scratch, (2016, 1), (2016, 4))
+    files = glob.glob(join_path(scratch, "immigration_data", "*", "*", "*.parquet"))
+    assert files
+    for f in files:
+        meta = pq.ParquetFile(f).metadata
+        assert meta.row_group(0).column(0).compression == "ZSTD"
+        ports = pq.read_table(f, columns=["arrival_port"]).column(0).to_pylist()
+        assert ports == sorted(ports, key=lambda p: (p is not None, p or ""))
