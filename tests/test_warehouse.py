@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from portolan.plans import warehouse
 from portolan.plans.warehouse import CheckFailed
 from portolan.storage import join_path
+from tests.compare import spark_rows
 from tests.rows import arrival, arrivals_frame, month_record
 
 
@@ -174,3 +175,21 @@ def test_stored_fact_files_are_zstd_and_clustered_by_port(spark, scratch, three_
         assert meta.row_group(0).column(0).compression == "ZSTD"
         ports = pq.read_table(f, columns=["arrival_port"]).column(0).to_pylist()
         assert ports == sorted(ports, key=lambda p: (p is not None, p or ""))
+
+
+def test_failed_range_load_then_rerun_equals_a_clean_load(spark, scratch, three_months):
+    one = join_path(scratch, "interrupted")
+    warehouse.load_arrival_periods(spark, three_months, one, (2016, 1), (2016, 1))
+    before = stored_months(spark, one)
+    # Made-up bad record: the February file carries a record stamped April.
+    bad = three_months.unionByName(arrivals_frame(
+        spark, [month_record(2016, 2, 77, i94mon=4.0)]))
+    with pytest.raises(Exception, match="outside its file's period"):
+        warehouse.load_arrival_periods(spark, bad, one, (2016, 1), (2016, 4))
+    assert stored_months(spark, one) == before
+    warehouse.load_arrival_periods(spark, three_months, one, (2016, 1), (2016, 4))
+    clean = join_path(scratch, "clean")
+    warehouse.load_arrival_periods(spark, three_months, clean, (2016, 1), (2016, 4))
+    assert stored_months(spark, one) == stored_months(spark, clean)
+    assert spark_rows(spark.read.parquet(join_path(one, "immigration_data"))) == spark_rows(
+        spark.read.parquet(join_path(clean, "immigration_data")))
