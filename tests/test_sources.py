@@ -11,6 +11,7 @@ from portolan.sources.roundtrip import Dialect
 from portolan.storage import is_complete_table, join_path, path_exists
 from tests.compare import spark_rows
 
+# Made-up values for the test, each carrying something a dialect must survive.
 ODD_TEXT = [("a,b", ' "q" ', "trail  "), ("  lead", "it's", "Zürich ✓"), (None, "", "x|y=z;w"),
             ("plain", "two\nlines", "'quoted'")]
 TEXT_SCHEMA = "c1 string, c2 string, c3 string"
