@@ -116,10 +116,18 @@ def scan_sas(spark: SparkSession, path: str, schema: StructType = schemas.ARRIVA
     """
     listing = (spark.read.format("binaryFile").option("pathGlobFilter", glob)
                .option("recursiveFileLookup", True).load(path).select("path"))
+    return decode_files(listing, schema, file_format, chunk_rows, encoding, name_suffix)
+
+
+def decode_files(listing: DataFrame, schema: StructType = schemas.ARRIVALS,
+                 file_format: str | None = None, chunk_rows: int = CHUNK_ROWS,
+                 encoding: str = "latin-1", name_suffix: str | None = None) -> DataFrame:
+    """Rows of the SAS files named in ``listing`` (a frame with a ``path`` column), one file
+    per task."""
     files = listing.count()
     if files == 0:
-        return spark.createDataFrame([], schema)
-    spread = listing.repartitionByRange(files, "path")
+        return listing.sparkSession.createDataFrame([], schema)
+    spread = listing.select("path").repartitionByRange(files, "path")
     return spread.mapInPandas(
         _decoder(schema, file_format, chunk_rows, encoding, name_suffix), schema)
 

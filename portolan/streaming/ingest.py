@@ -27,6 +27,9 @@ from portolan.plans.facts import fact_arrivals
 from portolan.plans.warehouse import FACT_COMPRESSION, FACT_PARTITIONS
 from portolan.storage import join_path
 
+# Columns of Spark's binaryFile source (a stream must declare them).
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
 # How late a record may come after its arrival date and still be counted.
 DEFAULT_LATENESS = "100 days"
 
@@ -60,6 +63,50 @@ def start_arrival_ingest(spark: SparkSession, landing: str, table: str, checkpoi
     return writer.start()
 
 
+def start_sas_ingest(spark: SparkSession, landing: str, warehouse: str, checkpoint: str,
+                     suffix: str = ".sas7bdat", max_files_per_trigger: int | None = None,
+                     available_now: bool = True) -> StreamingQuery:
+    """Starts loading monthly SAS record files as they land below ``landing``.
+
+    The stream carries file paths only (the binaryFile source, content not read). Each
+    micro-batch decodes its files one per task and loads their months with
+    :func:`portolan.plans.warehouse.load_arrival_periods` (rebalanced, month-safe): a month
+    is replaced, never appended, so a batch replayed after a restart stores the same rows.
+    Records are named after their logical ``.sas7bdat`` file whatever the suffix.
+    """
+    from portolan.functions import file_period
+    from portolan.plans import warehouse as wh
+    from portolan.sources.sas import decode_files
+
+    reader = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
+              .option("pathGlobFilter", f"*{suffix}").option("recursiveFileLookup", True))
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    paths = reader.load(landing).select("path")
+
+    def load(batch: DataFrame, batch_id: int) -> None:
+        listing = batch.select("path")
+        if listing.isEmpty():
+            return
+        records = decode_files(listing, name_suffix=".sas7bdat")
+        names = listing.select(F.regexp_replace(F.element_at(F.split("path", "/"), -1),
+                                                r"\.[^.]*$", ".sas7bdat").alias("file_name"))
+        year, month = file_period("file_name")
+        t = year * 12 + month - 1
+        span = names.agg(F.min(t).alias("lo"), F.max(t).alias("hi")).first()
+        if span["lo"] is None:
+            return
+        wh.load_arrival_periods(spark, records, warehouse,
+                                (span["lo"] // 12, span["lo"] % 12 + 1),
+                                (span["hi"] // 12, span["hi"] % 12 + 1), rebalance=True)
+
+    writer = (paths.writeStream.option("checkpointLocation", checkpoint)
+              .foreachBatch(load))
+    writer = (writer.trigger(availableNow=True) if available_now
+              else writer.trigger(processingTime="1 minute"))
+    return writer.start()
+
+
 def read_ingested(spark: SparkSession, table: str) -> DataFrame:
     """The fact rows committed by :func:`start_arrival_ingest`."""
     return spark.read.schema(schemas.FACT).parquet(table).select(*schemas.FACT.fieldNames())
