@@ -133,6 +133,10 @@ def admission_overstays(spark: SparkSession, root: str) -> DataFrame:
     return facts.admission_overstays(read_table(spark, root, "arrivals"))
 
 
+def overstays_by_country(spark: SparkSession, root: str) -> DataFrame:
+    return facts.overstays_by_country(read_table(spark, root, "arrivals"), country(spark, root))
+
+
 # Analytics --------------------------------------------------------------------------------
 
 def top_ports(spark: SparkSession, root: str, k: int = 10) -> DataFrame:

@@ -111,6 +111,28 @@ def admission_overstays(raw: DataFrame) -> DataFrame:
                  F.max(F.when(over, F.datediff(departure, limit))).alias("longest_overstay")))
 
 
+def overstays_by_country(raw: DataFrame, country: DataFrame) -> DataFrame:
+    """Per country of residence (with its name from the country dimension; codes without
+    one keep a null name): admissions, those with an admitted-until date, overstays and the
+    longest overstay in days. Records are aggregated per code first; the named rows are
+    then summed, so a code listed twice counts under each name."""
+    limit = admitted_until()
+    departure = sas_date("depdate")
+    over = departure > limit
+    per_code = (raw.groupBy(to_int("i94res").alias("immigrant_country"))
+                .agg(F.count(F.lit(1)).alias("admissions"),
+                     F.count(limit).alias("with_limit"),
+                     F.count_if(over).alias("overstays"),
+                     F.max(F.when(over, F.datediff(departure, limit)))
+                     .alias("longest_overstay")))
+    joined = per_code.join(country, per_code["immigrant_country"] == country["code"], "left")
+    return (joined.groupBy("immigrant_country", "country")
+            .agg(F.sum("admissions").cast("bigint").alias("admissions"),
+                 F.sum("with_limit").cast("bigint").alias("with_limit"),
+                 F.sum("overstays").cast("bigint").alias("overstays"),
+                 F.max("longest_overstay").alias("longest_overstay")))
+
+
 # Reference SQL (DuckDB): the fact rows of every arrival record.
 FACT_ARRIVALS_SQL = """
 select try_cast(trunc(admnum) as bigint) as immigration_id,
@@ -179,3 +201,21 @@ select visatype as visa_classification, y as arrival_year, m as arrival_month,
        cast(max(case when dep > lim then dep - lim end) as integer) as longest_overstay
 from r group by visatype, y, m
 """
+
+
+# Reference SQL (DuckDB): overstays per country of residence.
+OVERSTAYS_BY_COUNTRY_SQL = """
+with r as (
+  select try_cast(trunc(i94res) as integer) as immigrant_country,
+         date '1960-01-01' + try_cast(trunc(depdate) as integer) as dep,
+         case when regexp_full_match(dtaddto, '[0-9]{8}')
+              then cast(try_strptime(dtaddto, '%m%d%Y') as date) end as lim
+  from arrivals),
+country as (select try_cast(trim(Code) as integer) as code, Country as country
+            from country_codes)
+select r.immigrant_country, c.country, count(*) as admissions, count(lim) as with_limit,
+       count(*) filter (where dep > lim) as overstays,
+       cast(max(case when dep > lim then dep - lim end) as integer) as longest_overstay
+from r left join country c on r.immigrant_country = c.code
+group by r.immigrant_country, c.country
+"""
