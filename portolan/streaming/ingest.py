@@ -1,18 +1,21 @@
-"""Streaming jobs over a landing folder of raw arrival record files (Parquet).
+"""Streaming jobs over landing folders of arrival record files.
 
-Both jobs keep a checkpoint, so a stopped job restarts where it left off:
+Every job keeps a checkpoint, so a stopped job restarts where it left off:
 
-* :func:`start_arrival_ingest` decodes each micro-batch into fact rows and appends them to
-  the fact table through Spark's file sink, partitioned by arrival_year and
-  arrival_month. The sink commits each batch in its own log (``_spark_metadata``) and
-  readers of the table see committed batches only, so every record is stored exactly once
-  across restarts.
+* :func:`start_arrival_ingest` decodes each micro-batch of landed Parquet record files into
+  fact rows and appends them to the fact table through Spark's file sink, partitioned by
+  arrival_year and arrival_month. The sink commits each batch in its own log
+  (``_spark_metadata``) and readers of the table see committed batches only, so every
+  record is stored exactly once across restarts.
+* :func:`start_sas_ingest` loads monthly SAS record files as they land, replacing their
+  months in the fact table, so a replayed batch stores the same rows.
 * :func:`start_daily_port_counts` keeps visitors per arrival date and port in streaming
   state. Records may come up to ``lateness`` after their arrival date; the watermark keeps
   state for that long and then drops it, so state stays bounded however long the stream
-  runs. Each batch's updated counts are written to ``<result>/batch_id=<n>``, replacing
-  that folder if a restarted batch runs again; :func:`current_daily_port_counts` reads the
-  latest count of every key.
+  runs (:func:`rows_dropped_as_late` reports records later than that). Each batch's updated
+  counts are written to ``<result>/batch_id=<n>``, replacing that folder if a restarted
+  batch runs again; :func:`current_daily_port_counts` reads the latest count of every key
+  and :func:`compact_daily_port_counts` folds the batches into snapshots.
 """
 
 from __future__ import annotations
@@ -22,9 +25,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from portolan import schemas
+from portolan.functions import file_period
+from portolan.plans import warehouse as wh
 from portolan.plans.analytics import daily_port_arrivals
 from portolan.plans.facts import fact_arrivals
 from portolan.plans.warehouse import FACT_COMPRESSION, FACT_PARTITIONS
+from portolan.sources.sas import decode_files
 from portolan.storage import join_path
 
 # Columns of Spark's binaryFile source (a stream must declare them).
@@ -74,10 +80,6 @@ def start_sas_ingest(spark: SparkSession, landing: str, warehouse: str, checkpoi
     is replaced, never appended, so a batch replayed after a restart stores the same rows.
     Records are named after their logical ``.sas7bdat`` file whatever the suffix.
     """
-    from portolan.functions import file_period
-    from portolan.plans import warehouse as wh
-    from portolan.sources.sas import decode_files
-
     reader = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
               .option("pathGlobFilter", f"*{suffix}").option("recursiveFileLookup", True))
     if max_files_per_trigger:
