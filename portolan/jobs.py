@@ -24,14 +24,17 @@ from portolan.storage import join_path, new_run_folder
 # Inputs derived from the raw tables -------------------------------------------------------
 
 def fact(spark: SparkSession, root: str) -> DataFrame:
+    """The fact rows of every raw arrival record."""
     return facts.fact_arrivals(read_table(spark, root, "arrivals"))
 
 
 def ports(spark: SparkSession, root: str) -> DataFrame:
+    """The cleaned ports of the port label lines."""
     return cleaning.clean_ports(cleaning.parse_port_labels(read_table(spark, root, "port_labels")))
 
 
 def city(spark: SparkSession, root: str) -> DataFrame:
+    """The city dimension built from the ports, temperatures and demographics."""
     return dimensions.dim_city(
         ports(spark, root),
         dimensions.seasonal_temperatures(read_table(spark, root, "temperatures")),
@@ -39,228 +42,297 @@ def city(spark: SparkSession, root: str) -> DataFrame:
 
 
 def state(spark: SparkSession, root: str) -> DataFrame:
+    """The state dimension (codes matched to product figures by name)."""
     return dimensions.dim_state(read_table(spark, root, "state_codes"),
                                 read_table(spark, root, "state_gdp"))
 
 
 def country(spark: SparkSession, root: str) -> DataFrame:
+    """The country dimension."""
     return dimensions.dim_country(read_table(spark, root, "country_codes"))
 
 
 def airlines(spark: SparkSession, root: str) -> DataFrame:
+    """The airline dimension."""
     return dimensions.dim_airlines(read_table(spark, root, "airlines"))
 
 
 def airports(spark: SparkSession, root: str) -> DataFrame:
+    """The airport dimension."""
     return dimensions.dim_airports(read_table(spark, root, "airports"))
 
 
 # Cleaning and dimensions ------------------------------------------------------------------
 
 def parse_port_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Lines of a ``'CODE' = 'LABEL'`` program section as (port_code, label)."""
     return cleaning.parse_port_labels(read_table(spark, root, "port_labels"))
 
 
 def clean_ports(spark: SparkSession, root: str) -> DataFrame:
+    """Port labels split into city name and state, placeholders dropped."""
     return ports(spark, root)
 
 
 def clean_airlines(spark: SparkSession, root: str) -> DataFrame:
+    """Carriers whose code, trimmed of spaces, is two upper-case letters or digits."""
     return cleaning.clean_airlines(read_table(spark, root, "airlines"))
 
 
 def seasonal_temperatures(spark: SparkSession, root: str) -> DataFrame:
+    """Per city name of one country: four seasonal means of the monthly readings over all years,
+    rounded half up to one decimal."""
     return dimensions.seasonal_temperatures(read_table(spark, root, "temperatures"))
 
 
 def city_population(spark: SparkSession, root: str) -> DataFrame:
+    """Population per (city, state code) from the demographics rows."""
     return dimensions.city_population(read_table(spark, root, "demographics"))
 
 
 def city_population_max(spark: SparkSession, root: str) -> DataFrame:
+    """Population per (city, state code), the city total repeated on race rows counted once."""
     return dimensions.city_population(read_table(spark, root, "demographics"), how="max")
 
 
 def dim_city(spark: SparkSession, root: str) -> DataFrame:
+    """The city dimension built from the ports, temperatures and demographics."""
     return city(spark, root)
 
 
 def dim_state(spark: SparkSession, root: str) -> DataFrame:
+    """The state dimension (codes matched to product figures by name)."""
     return state(spark, root)
 
 
 def dim_state_all_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Like :func:`dim_state`, but every code stays: a code whose name (or its alias, when one is
+    given) matches no product row gets null figures."""
     return dimensions.dim_state_all_codes(read_table(spark, root, "state_codes"),
                                           read_table(spark, root, "state_gdp"))
 
 
 def dim_country(spark: SparkSession, root: str) -> DataFrame:
+    """The country dimension."""
     return country(spark, root)
 
 
 def dim_airports(spark: SparkSession, root: str) -> DataFrame:
+    """The airport dimension."""
     return airports(spark, root)
 
 
 def dim_airlines(spark: SparkSession, root: str) -> DataFrame:
+    """The airline dimension."""
     return airlines(spark, root)
 
 
 # Fact and record checks -------------------------------------------------------------------
 
 def fact_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    """The fact rows of every raw arrival record."""
     return fact(spark, root)
 
 
 def read_arrival_month(spark: SparkSession, root: str, year: int = 2016, month: int = 1
                        ) -> DataFrame:
+    """The rows of one month's record file, all source columns unchanged."""
     return facts.read_arrival_month(read_table(spark, root, "arrivals"), year, month)
 
 
 def dedupe_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    """Fact rows of the distinct raw records: rows equal in every source column (nulls equal) are
+    kept once."""
     return facts.dedupe_arrivals(read_table(spark, root, "arrivals"))
 
 
 def duplicate_arrival_records(spark: SparkSession, root: str) -> DataFrame:
+    """Records delivered more than once as identical rows, with their number of copies."""
     return facts.duplicate_arrival_records(read_table(spark, root, "arrivals"))
 
 
 def late_arrival_records(spark: SparkSession, root: str) -> DataFrame:
+    """Per record file: its period, its rows, and how many arrived outside that period (null
+    arrival date included), with the earliest and latest arrival dates."""
     return facts.late_arrival_records(read_table(spark, root, "arrivals"))
 
 
 def admission_overstays(spark: SparkSession, root: str) -> DataFrame:
+    """Per visa class and stored month: admissions, those with an admitted-until date, those
+    admitted for the duration of their status, overstays (departure after the admitted-until
+    date) and the longest overstay in days."""
     return facts.admission_overstays(read_table(spark, root, "arrivals"))
 
 
 def overstays_by_country(spark: SparkSession, root: str) -> DataFrame:
+    """Admissions, overstays and the longest overstay per country of residence, with its
+    name."""
     return facts.overstays_by_country(read_table(spark, root, "arrivals"), country(spark, root))
 
 
 # Analytics --------------------------------------------------------------------------------
 
 def top_ports(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The ``k`` ports of entry with most arrivals, with their city names."""
     return analytics.top_ports(fact(spark, root), city(spark, root), k)
 
 
 def top_cities(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The ``k`` cities (name and state) with most arrivals, merging the ports of a city."""
     return analytics.top_cities(fact(spark, root), city(spark, root), k)
 
 
 def arrivals_by_season(spark: SparkSession, root: str) -> DataFrame:
+    """Arrivals per season of the file month."""
     return analytics.arrivals_by_season(fact(spark, root))
 
 
 def arrivals_by_mode(spark: SparkSession, root: str) -> DataFrame:
+    """Arrivals per mode of travel (Air, Sea, Land, Not reported, Misc)."""
     return analytics.arrivals_by_mode(fact(spark, root))
 
 
 def state_wealth_rank(spark: SparkSession, root: str) -> DataFrame:
+    """States ranked by product, richest first."""
     return analytics.state_wealth_rank(state(spark, root))
 
 
 def business_state_rank(spark: SparkSession, root: str) -> DataFrame:
+    """Destination states ranked by business travellers (ranked after the join)."""
     return analytics.business_state_rank(fact(spark, root), state(spark, root))
 
 
 def student_state_rank(spark: SparkSession, root: str) -> DataFrame:
+    """Destination states ranked by student travellers, in rank order."""
     return analytics.student_state_rank(fact(spark, root), state(spark, root))
 
 
 def students_by_country(spark: SparkSession, root: str) -> DataFrame:
+    """Student travellers per country of residence code, largest first."""
     return analytics.students_by_country(fact(spark, root))
 
 
 def students_by_gender(spark: SparkSession, root: str) -> DataFrame:
+    """Student travellers per gender as written."""
     return analytics.students_by_gender(fact(spark, root))
 
 
 def average_stay_by_visa(spark: SparkSession, root: str) -> DataFrame:
+    """Mean stay in days per visa category, over rows with a departure date."""
     return analytics.average_stay_by_visa(fact(spark, root))
 
 
 def passengers_by_airline(spark: SparkSession, root: str) -> DataFrame:
+    """Passengers per carrier code and name."""
     return analytics.passengers_by_airline(fact(spark, root), airlines(spark, root))
 
 
 def airline_destinations(spark: SparkSession, root: str) -> DataFrame:
+    """Passengers per carrier, name and destination state."""
     return analytics.airline_destinations(fact(spark, root), airlines(spark, root))
 
 
 def visitors_by_airport(spark: SparkSession, root: str) -> DataFrame:
+    """Arrivals per airport, matching the port code to the airport's IATA code, largest first."""
     return analytics.visitors_by_airport(fact(spark, root), airports(spark, root))
 
 
 def airport_seasonality(spark: SparkSession, root: str) -> DataFrame:
+    """Arrivals per airport and season, for staffing through the year."""
     return analytics.airport_seasonality(fact(spark, root), airports(spark, root))
 
 
 def monthly_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    """Arrivals per stored year and month (the file's period), in all and per visa category."""
     return analytics.monthly_arrivals(fact(spark, root))
 
 
 def daily_port_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    """Arrivals per arrival date and port."""
     return analytics.daily_port_arrivals(fact(spark, root))
 
 
 def arrivals_by_country(spark: SparkSession, root: str) -> DataFrame:
+    """Arrivals per country of residence with its name."""
     return analytics.arrivals_by_country(fact(spark, root), country(spark, root))
 
 
 def port_destinations(spark: SparkSession, root: str) -> DataFrame:
+    """Arrivals per port of entry and destination state, as written."""
     return analytics.port_destinations(fact(spark, root))
 
 
 def visa_class_crosstab(spark: SparkSession, root: str) -> DataFrame:
+    """Rows per visa category code and visa class, two columns easily confused."""
     return analytics.visa_class_crosstab(fact(spark, root))
 
 
 def negative_stays(spark: SparkSession, root: str) -> DataFrame:
+    """Per stored month: rows with a departure, stays ending before the arrival day, stays ending
+    on it, and the shortest stay."""
     return analytics.negative_stays(fact(spark, root))
 
 
 def stay_length_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Arrivals with a departure date per visa category and stay-length band (negative, 0, 1-7,
+    8-30, 31-90, 91+ days), with each band's share of the category."""
     return analytics.stay_length_distribution(fact(spark, root))
 
 
 def port_monthly_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Arrivals per port and stored month beside the same month a year earlier: previous (null when
+    that month holds no arrivals at the port or was not loaded) and change, the relative change
+    (null without a previous count)."""
     return analytics.port_monthly_trend(fact(spark, root))
 
 
 def country_visa_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Arrivals per country of residence and visa category, with each category's share."""
     return analytics.country_visa_mix(fact(spark, root), country(spark, root))
 
 
 def airline_port_share(spark: SparkSession, root: str) -> DataFrame:
+    """Passengers per port of entry and carrier code, with the carrier's share of all the port's
+    arrivals (arrivals without a carrier count in the port's total only)."""
     return analytics.airline_port_share(fact(spark, root))
 
 
 def top_flights(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The ``k`` flights (carrier code and flight number as written) with most passengers."""
     return analytics.top_flights(fact(spark, root), k)
 
 
 def state_visitor_gdp(spark: SparkSession, root: str) -> DataFrame:
+    """Each state's product beside its business and total visitors (0 when none)."""
     return analytics.state_visitor_gdp(fact(spark, root), state(spark, root))
 
 
 def wealth_visit_correlation(spark: SparkSession, root: str) -> DataFrame:
+    """Pearson correlation of state product with business visitors over the joined rows of
+    :func:`business_state_rank`."""
     return analytics.wealth_visit_correlation(fact(spark, root), state(spark, root))
 
 
 def port_weather_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per city row and season: the season's temperature and the port's arrivals in it."""
     return analytics.port_weather_profile(fact(spark, root), city(spark, root))
 
 
 def weather_visit_correlation(spark: SparkSession, root: str) -> DataFrame:
+    """Pearson correlation of a port city's seasonal temperature with its arrivals in that season,
+    over (port, season) pairs with arrivals and a temperature."""
     return analytics.weather_visit_correlation(fact(spark, root), city(spark, root))
 
 
 def orphan_fact_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Per foreign key of the fact: rows with a null key, rows whose key matches no dimension row
+    exactly, and the number of such keys."""
     return analytics.orphan_fact_keys(fact(spark, root), city(spark, root), state(spark, root),
                                       country(spark, root), airlines(spark, root))
 
 
 def denormalized_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    """The fact with country, state, city, carrier and airport names attached."""
     return analytics.denormalized_arrivals(fact(spark, root), country(spark, root),
                                            state(spark, root), city(spark, root),
                                            airlines(spark, root), airports(spark, root))
@@ -269,22 +341,29 @@ def denormalized_arrivals(spark: SparkSession, root: str) -> DataFrame:
 # Estimates and forecasts ------------------------------------------------------------------
 
 def approx_distinct_travellers_by_port(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct admission numbers per port (HyperLogLog++, mergeable partial sketches,
+    relative standard deviation ``rsd``)."""
     return estimates.approx_distinct_travellers_by_port(fact(spark, root))
 
 
 def approx_stay_quantiles_by_visa(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated median and 90th-percentile stay per visa category over rows with a departure
+    date."""
     return estimates.approx_stay_quantiles_by_visa(fact(spark, root))
 
 
 def approx_top_ports(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """Estimated ``k`` busiest ports of entry and their arrival counts."""
     return estimates.approx_top_ports(fact(spark, root), k)
 
 
 def forecast_port_arrivals(spark: SparkSession, root: str, horizon: int = 3) -> DataFrame:
+    """Forecast arrivals per port for the ``horizon`` months after the last stored month."""
     return forecast.forecast_port_arrivals(fact(spark, root), horizon)
 
 
 def backtest_port_forecast(spark: SparkSession, root: str, holdout: int = 3) -> DataFrame:
+    """Held-out accuracy of :func:`forecast_port_arrivals`."""
     return forecast.backtest_port_forecast(fact(spark, root), holdout)
 
 
@@ -308,12 +387,15 @@ def parse_month(text: str) -> tuple[int, int]:
 
 def available_periods(spark: SparkSession, root: str, start: str = "2015-07",
                       end: str = "2016-12") -> DataFrame:
+    """One row per month of the range: (year, month, file_name, present)."""
     return warehouse.available_periods(read_table(spark, root, "arrivals"),
                                        parse_month(start), parse_month(end))
 
 
 def load_arrival_month(spark: SparkSession, root: str, year: int = 2016, month: int = 1,
                        location: str | None = None) -> DataFrame:
+    """Stores one month's records as the fact partition arrival_year/arrival_month, replacing that
+    month only, and returns the stored rows."""
     return warehouse.load_arrival_month(spark, read_table(spark, root, "arrivals"),
                                         _location(spark, "load_arrival_month", location),
                                         year, month)
@@ -321,6 +403,8 @@ def load_arrival_month(spark: SparkSession, root: str, year: int = 2016, month:
 
 def append_arrival_month(spark: SparkSession, root: str, year: int = 2016, month: int = 1,
                          location: str | None = None) -> DataFrame:
+    """Appends one month's fact rows to the fact table partitioned by arrival_year alone, changing
+    nothing stored (a second run stores the month twice)."""
     return warehouse.append_arrival_month(spark, read_table(spark, root, "arrivals"),
                                           _location(spark, "append_arrival_month", location),
                                           year, month)
@@ -328,6 +412,8 @@ def append_arrival_month(spark: SparkSession, root: str, year: int = 2016, month
 
 def load_arrival_periods(spark: SparkSession, root: str, start: str = "2016-01",
                          end: str = "2016-02", location: str | None = None) -> DataFrame:
+    """Loads every available month of an inclusive range into the fact table in one job and reports
+    (year, month, file_name, status, rows_loaded) per month."""
     return warehouse.load_arrival_periods(spark, read_table(spark, root, "arrivals"),
                                           _location(spark, "load_arrival_periods", location),
                                           parse_month(start), parse_month(end))
@@ -335,6 +421,8 @@ def load_arrival_periods(spark: SparkSession, root: str, start: str = "2016-01",
 
 def load_dimensions(spark: SparkSession, root: str, refresh: bool = False,
                     location: str | None = None) -> DataFrame:
+    """Builds each dimension table in order unless it is already completely stored (or
+    ``refresh``), and reports (table_name, row_count, built)."""
     return warehouse.load_dimensions(spark, _raw_inputs(spark, root),
                                      _location(spark, "load_dimensions", location), refresh)
 
@@ -368,18 +456,22 @@ def check_warehouse(spark: SparkSession, root: str, location: str | None = None)
 
 def build_warehouse(spark: SparkSession, root: str, start: str = "2016-01",
                     end: str = "2016-02", location: str | None = None) -> DataFrame:
+    """Builds missing dimensions, loads the available months of the range, then checks the
+    warehouse."""
     return warehouse.build_warehouse(spark, _raw_inputs(spark, root),
                                      _location(spark, "build_warehouse", location),
                                      parse_month(start), parse_month(end))
 
 
 def check_non_empty(spark: SparkSession, root: str) -> DataFrame:
+    """Counts every raw input and fails naming any that is missing or empty."""
     return warehouse.check_non_empty(
         spark, {name: table_path(root, name) for name in warehouse.RAW_INPUTS})
 
 
 def export_ports_json(spark: SparkSession, root: str, location: str | None = None
                       ) -> DataFrame:
+    """Writes the cleaned ports as JSON records and reads them back."""
     path = join_path(_location(spark, "export_ports_json", location), "city_codes")
     sinks.export_json(ports(spark, root), path)
     return files.scan_json(spark, path, schemas.PORTS, multi_line=False)
@@ -387,6 +479,7 @@ def export_ports_json(spark: SparkSession, root: str, location: str | None = Non
 
 def export_airlines_csv(spark: SparkSession, root: str, location: str | None = None
                         ) -> DataFrame:
+    """Writes the valid carriers as comma-separated text and reads them back."""
     path = join_path(_location(spark, "export_airlines_csv", location), "airlines")
     sinks.export_csv(clean_airlines(spark, root), path)
     return files.scan_csv(spark, path, schemas.AIRLINES)
@@ -394,6 +487,7 @@ def export_airlines_csv(spark: SparkSession, root: str, location: str | None = N
 
 def lookup_file_round_trip(spark: SparkSession, root: str, location: str | None = None
                            ) -> DataFrame:
+    """Writes each lookup table in its source dialect and reads it back."""
     tables = {name: read_table(spark, root, name)
               for name in ("country_codes", "state_codes", "state_gdp", "airlines",
                            "airports", "temperatures", "demographics")}
