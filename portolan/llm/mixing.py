@@ -98,23 +98,34 @@ def _starts(df: DataFrame, narrow: DataFrame, group: str, bucket: str, order: li
             .drop("inner_first", "bucket_first", bucket))
 
 
-def permuted(index: np.ndarray, n: int, key: Sequence[int]) -> np.ndarray:
+MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9,
+                0x27D4EB2F165667C5, 0xD6E8FEB86659FD93, 0xFF51AFD7ED558CCD], np.uint64)
+
+
+def _scrambled(x: np.ndarray) -> np.ndarray:
+    x = (x ^ (x >> np.uint64(32))) * MIX[4]
+    return x ^ (x >> np.uint64(29))
+
+
+def permuted(index: np.ndarray, n: np.ndarray, key: np.ndarray) -> np.ndarray:
     """Where a pseudorandom permutation of 0..n-1, chosen by ``key``, sends each index.
 
-    A Feistel network permutes the next power of four; results outside go round again.
+    Each index has its own ``n`` and ``key``. A Feistel network permutes the next power of
+    four; results outside go round again.
     """
-    half = np.uint64(max(1, (int(n - 1).bit_length() + 1) // 2))
+    n = np.broadcast_to(n, index.shape).astype(np.uint64)
+    key = _scrambled(np.broadcast_to(key, index.shape).astype(np.uint64) + MIX[0])
+    bits = np.ceil(np.log2(np.maximum(n, 2).astype(float) + 1))
+    half = np.ceil(bits / 2).astype(np.uint64)
     mask = (np.uint64(1) << half) - np.uint64(1)
-    turns = np.random.default_rng(key).integers(1, 1 << 63, 6, np.uint64) | np.uint64(1)
     out, todo = index.astype(np.uint64), np.arange(len(index))
     while len(todo):
-        left, right = out[todo] >> half, out[todo] & mask
-        for turn in turns:
-            mixed = (right + turn) * turn
-            mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0x9E3779B97F4A7C15)
-            left, right = right, left ^ (mixed >> np.uint64(40) & mask)
-        out[todo] = left << half | right
-        todo = todo[out[todo] >= n]
+        h, m, k = half[todo], mask[todo], key[todo]
+        left, right = out[todo] >> h, out[todo] & m
+        for turn in MIX:
+            left, right = right, left ^ (_scrambled((right + k) * turn) & m)
+        out[todo] = left << h | right
+        todo = todo[out[todo] >= n[todo]]
     return out.astype(np.int64)
 
 
@@ -129,14 +140,17 @@ def _draws(sources: pd.DataFrame, shards: int, slots: int, seed: int):
 
     def draw(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
+            out = []
             for shard in batch.id:
                 wanted = round(min(slots, sources.slots.sum() - shard * slots))
                 sure = np.floor(wanted * expected).astype(np.int64)
                 rest = wanted * expected - sure
                 count = sure + (np.random.default_rng([seed, shard]).multinomial(
                     wanted - sure.sum(), rest / rest.sum()) if rest.sum() > 0 else 0)
-                yield pd.DataFrame({"number": numbers, "shard": shard, "blocks": count,
-                                    "at": np.cumsum(count) - count, "shard_blocks": wanted})
+                out.append(pd.DataFrame({"number": numbers, "shard": shard, "blocks": count,
+                                         "at": np.cumsum(count) - count, "shard_blocks": wanted}))
+            if out:
+                yield pd.concat(out)
     return draw
 
 
@@ -162,15 +176,18 @@ def draw_slots(spark, sources: pd.DataFrame, block_words: int = BLOCK_WORDS,
 
     def fill(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for r in batch.itertuples():
-                n, place = blocks[r.number], np.arange(r.blocks)
-                turn, at = np.divmod(r.first + place, n)
-                block = np.zeros(r.blocks, np.int64)
-                for t in np.unique(turn).tolist():
-                    block[turn == t] = permuted(at[turn == t], n, (seed, r.number, t))
-                slot = permuted(r.at + place, r.shard_blocks, (seed, r.shard))
-                yield pd.DataFrame({"number": r.number, "block": block, "shard": r.shard,
-                                    "slot": slot})[turn < max_repeats]
+            for start in range(0, len(batch), 1000):
+                r = batch[start:start + 1000]
+                count = r.blocks.to_numpy()
+                r = r.loc[r.index.repeat(count)]
+                place = np.arange(len(r)) - np.repeat(np.cumsum(count) - count, count)
+                n = r.number.map(blocks).to_numpy()
+                turn, at = np.divmod(r["first"].to_numpy() + place, n)
+                by_source = (r.number.to_numpy() * max_repeats + turn) * 2 + seed
+                yield pd.DataFrame({
+                    "number": r.number, "block": permuted(at, n, by_source), "shard": r.shard,
+                    "slot": permuted(r["at"].to_numpy() + place, r.shard_blocks.to_numpy(),
+                                     r.shard.to_numpy() * 2 + 1 + seed)})[turn < max_repeats]
 
     return drawn.select("number", "shard", "blocks", "at", "shard_blocks", "first").mapInPandas(
         fill, "number long, block long, shard long, slot long")
