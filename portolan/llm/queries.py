@@ -6,8 +6,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from portolan.llm import (decontaminate, language_id, line_dedup, mixing, simhash_dedup)
-from portolan.llm.tables import read, stored
+from portolan.llm import (decontaminate, html_extract, language_id, license_scan, line_dedup,
+                          mixing, quality_rules, secret_scan, simhash_dedup, warc)
+from portolan.llm.tables import join_checked, read, stored
+from portolan.storage import new_run_folder
 
 
 def without_boilerplate(spark: SparkSession, root: str) -> DataFrame:
@@ -74,3 +76,79 @@ def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     groups = simhash_dedup.near_duplicates(read(spark, root, "documents"))
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"),
                          F.col("component").alias("component_id"))
+
+
+def document_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Credentials in each document: ``doc_id``, findings by rule (``n_assign``, ``n_access``,
+    ``n_hex``), ``base_sha256`` over the rules' spans, all ``spans`` as kind:start:end, and
+    ``n_random``, the findings of the character models."""
+    docs = read(spark, root, "documents").select("doc_id", "text")
+    model = secret_scan.train(stored(secret_scan.labelled_strings(docs), "strings"))
+    found = docs.select("doc_id", secret_scan.find_secrets(F.col("text"), model).alias("found"))
+
+    def joined(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda x: F.concat_ws(
+            ":", x["kind"], x["start"], x["stop"])), ",")
+
+    def number(kind: str) -> Column:
+        return F.size(F.filter("found", lambda x: x["kind"] == kind)).cast("long")
+
+    return found.select(
+        "doc_id", *[number(k).alias(f"n_{k}") for k in ("assign", "access", "hex")],
+        F.sha2(joined(F.filter("found", lambda x: x["kind"] != "random")), 256)
+        .alias("base_sha256"), joined(F.col("found")).alias("spans"),
+        number("random").alias("n_random"))
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Rule counts of each document, whether it fails the fixed rules (``base_failed``: under
+    50 words, or over half of them in repeated windows), and whether it is ``kept``: those that
+    pass and that the isolation forest, calibrated on ``labels``, finds ordinary."""
+    counts = quality_rules.counts(F.col("text"))
+    rows = stored(read(spark, root, "documents").select("doc_id", counts.alias("c"))
+                  .select("doc_id", "c.*"), "rule-counts")
+    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    labels = read(spark, root, "labels").where("quality is not null").select(
+        "doc_id", (F.col("quality") == 1).alias("good"))
+    model = quality_rules.train(rows.where(~failed).join(labels, "doc_id").drop("doc_id"))
+    score = quality_rules.anomaly(F.struct(*quality_rules.COUNTS), model)
+    return rows.withColumn("anomaly", score).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        failed.alias("base_failed"), (~failed & (F.col("anomaly") <= model.threshold))
+        .alias("kept"), "anomaly")
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Writes all pages as seekable WARC bundles and reads them back: ``page_id``,
+    ``payload_bytes``, ``payload_digest``, ``record_type``, ``refers_to``, and the record's
+    place (``bundle``, ``frame``, ``offset``)."""
+    pages = read(spark, root, "pages")
+    path = new_run_folder(spark, "warc")
+    warc.write_bundles(pages, path)
+    kind = pages.schema["page_id"].dataType
+    return warc.read_records(spark, path).select(
+        F.col("page_id").cast(kind).alias("page_id"), "payload_bytes", "payload_digest",
+        "record_type", F.col("refers_to").cast(kind).alias("refers_to"), "bundle", "frame",
+        "offset")
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Main text of each page: ``page_id``, ``url``, ``text``, ``n_chars``."""
+    return html_extract.extract_main_text(read(spark, root, "pages")).withColumn(
+        "n_chars", F.length("text").cast("long"))
+
+
+def document_licenses(spark: SparkSession, root: str) -> DataFrame:
+    """Licences that each document states: ``doc_id``, ``n_words``; ``n_base`` places where a
+    licence is named outright, ``first_word`` and ``last_word`` of them and their
+    ``base_labels``; ``labels`` with those found by template; ``score``, the highest share of a
+    template or name that was met."""
+    found = license_scan.find_licenses(read(spark, root, "documents"))
+    at = F.transform("places", lambda p: p["at"])
+    named = F.array_distinct(F.transform("places", lambda p: p["label"]))
+    return found.select(
+        "doc_id", "n_words", F.size("places").cast("long").alias("n_base"),
+        F.array_min(at).alias("first_word"), F.array_max(at).alias("last_word"),
+        F.array_join(F.sort_array(named), ",").alias("base_labels"),
+        F.array_join(F.sort_array(F.array_union(named, "labels")), ",").alias("labels"),
+        F.when(F.size("places") > 0, 1.0).otherwise(F.col("containment")).alias("score"))
