@@ -17,6 +17,8 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from portolan.llm.tables import stored
+
 ORDER = 4
 PROBES = 3
 UNKNOWN = "und"
@@ -118,25 +120,22 @@ def train(labelled: DataFrame, text: str = "text", lang: str = "lang",
     counts = (sample.mapInPandas(count, "lang string, gram long, n long")
               .groupBy("lang", "gram").agg(F.sum("n").alias("n")).where(F.col("n") > 1))
     by_lang = counts.groupBy("gram").agg(F.collect_list(F.struct("lang", "n")).alias("uses"))
-    found = by_lang.select("gram", F.explode("uses").alias("use"), "uses").select(
-        "use.lang", "gram", "use.n", "uses").cache()
-    try:
-        totals = {r.lang: r.total for r in found.groupBy("lang").agg(
-            F.sum("n").alias("total")).collect()}
-        if not totals:
-            return LanguageFilters.build({})
-        rate = F.create_map(*[F.lit(x) for name, n in totals.items() for x in (name, 1.0 / n)])
-        own = F.col("n") * rate[F.col("lang")]
-        most = F.array_max(F.transform("uses", lambda u: u["n"] * rate[u["lang"]]))
-        kept = found.where(own >= least_share * most)
-        grams = {}
-        for name in totals:
-            top = (kept.where(F.col("lang") == name).select("gram", "n")
-                   .orderBy(F.desc("n"), "gram").limit(max_grams).toPandas())
-            grams[name] = top.gram.to_numpy(np.int64).view(np.uint64)
-        return LanguageFilters.build(grams)
-    finally:
-        found.unpersist()
+    found = stored(by_lang.select("gram", F.explode("uses").alias("use"), "uses").select(
+        "use.lang", "gram", "use.n", "uses"), "ngrams")
+    totals = {r.lang: r.total for r in found.groupBy("lang").agg(
+        F.sum("n").alias("total")).collect()}
+    if not totals:
+        return LanguageFilters.build({})
+    rate = F.create_map(*[F.lit(x) for name, n in totals.items() for x in (name, 1.0 / n)])
+    own = F.col("n") * rate[F.col("lang")]
+    most = F.array_max(F.transform("uses", lambda u: u["n"] * rate[u["lang"]]))
+    kept = found.where(own >= least_share * most)
+    grams = {}
+    for name in totals:
+        top = (kept.where(F.col("lang") == name).select("gram", "n")
+               .orderBy(F.desc("n"), "gram").limit(max_grams).toPandas())
+        grams[name] = top.gram.to_numpy(np.int64).view(np.uint64)
+    return LanguageFilters.build(grams)
 
 
 def identify(text: Column, filters: LanguageFilters) -> Column:
