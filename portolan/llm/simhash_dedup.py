@@ -162,9 +162,10 @@ def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
     Of rows that repeat an id one stays. All columns stay as they are.
     """
     groups = near_duplicates(docs, doc_id, text, words, max_bits)
-    keep = stored(groups.where(F.col("doc_id").eqNullSafe(F.col("component")))
-                  .groupBy("doc_id").agg(F.count("*").alias("times")), "representatives")
-    keep = keep.select(F.col("doc_id").alias("kept_id"), "times")
-    out = docs.join(keep, docs[doc_id].eqNullSafe(keep.kept_id), "left_semi")
-    repeats = keep.where(F.col("times") > 1).limit(1).count() > 0
+    first = F.col("doc_id").eqNullSafe(F.col("component"))
+    ids = groups.groupBy("doc_id").agg(F.max(first).alias("stays"), F.count("*").alias("times"))
+    ids = stored(ids.where(~F.col("stays") | (F.col("times") > 1)), "duplicate-ids")
+    gone = ids.where(~F.col("stays")).select(F.col("doc_id").alias("gone_id"))
+    out = join_checked(docs, gone, docs[doc_id].eqNullSafe(gone.gone_id), "left_anti")
+    repeats = ids.where("stays").limit(1).count() > 0
     return out.dropDuplicates([doc_id]) if repeats else out
