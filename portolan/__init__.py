@@ -8,7 +8,7 @@ and queried with composable ``DataFrame -> DataFrame`` functions.
 Subpackages:
 
 * ``functions``: column expressions (casts, date decoding, season and label decoding).
-* ``sources``: readers for delimited, JSON, Parquet, code-label and SAS files, and writers.
+* ``sources``: readers for delimited, JSON, Parquet and code-label files, and writers.
 * ``operators``: reusable building blocks (size-checked broadcast joins, ranks, correlations,
   sketches).
 * ``plans``: the warehouse itself: cleaning, dimensions, the fact, analytics, estimates, the
@@ -16,6 +16,7 @@ Subpackages:
 * ``streaming``: continuous ingestion and continuously maintained counts.
 * ``jobs``: one function per named query, taking ``(spark, root)`` where ``root`` holds the
   raw tables as ``<name>.parquet``.
+* ``llm``: operators that prepare text for training language models; stands by itself.
 * ``cli``: the command line a scheduler runs (build, load months, check, publish, query).
 """
 

@@ -41,12 +41,6 @@ def _parser() -> argparse.ArgumentParser:
         c.add_argument("--warehouse", required=True)
         c.add_argument("--start", required=True, help="first month, yyyy-mm")
         c.add_argument("--end", required=True, help="last month, yyyy-mm")
-    sub.choices["load-months"].add_argument(
-        "--sas", action="store_true",
-        help="read the months' SAS record files below <root>/immigration_data instead")
-    sub.choices["load-months"].add_argument(
-        "--sas-suffix", default=".sas7bdat",
-        help="file suffix of the SAS record files: .sas7bdat, or .xpt for transport files")
     d = sub.add_parser("load-dimensions")
     d.add_argument("--root", required=True)
     d.add_argument("--warehouse", required=True)
@@ -78,13 +72,6 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
         if args.command == "build":
             report = jobs.build_warehouse(spark, args.root, args.start, args.end,
                                           location=args.warehouse)
-        elif args.command == "load-months" and args.sas:
-            from portolan.sources.sas import scan_periods
-            start, end = jobs.parse_month(args.start), jobs.parse_month(args.end)
-            records = scan_periods(spark, args.root, warehouse.months_between(start, end),
-                                   suffix=args.sas_suffix, name_suffix=".sas7bdat")
-            report = warehouse.load_arrival_periods(spark, records, args.warehouse, start,
-                                                    end, rebalance=True)
         elif args.command == "load-months":
             report = jobs.load_arrival_periods(spark, args.root, args.start, args.end,
                                                location=args.warehouse)

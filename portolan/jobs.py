@@ -482,7 +482,7 @@ def export_airlines_csv(spark: SparkSession, root: str, location: str | None = N
     """Writes the valid carriers as comma-separated text and reads them back."""
     path = join_path(_location(spark, "export_airlines_csv", location), "airlines")
     sinks.export_csv(clean_airlines(spark, root), path)
-    return files.scan_csv(spark, path, schemas.AIRLINES)
+    return files.scan_csv(spark, path, schemas.AIRLINES, multi_line=True)
 
 
 def lookup_file_round_trip(spark: SparkSession, root: str, location: str | None = None

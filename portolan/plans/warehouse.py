@@ -20,7 +20,7 @@ from portolan.functions import file_name_for, period_file_name, to_int
 from portolan.plans import cleaning, dimensions
 from portolan.plans.facts import FACT_ARRIVALS_SQL, fact_arrivals, read_arrival_month
 from portolan.sources.sinks import write_partitioned, write_snapshot
-from portolan.storage import is_complete_table, join_path, path_exists
+from portolan.storage import is_complete_table, join_path, list_folder, path_exists
 
 FACT_TABLE = "immigration_data"
 FACT_PARTITIONS = ("arrival_year", "arrival_month")
@@ -64,13 +64,35 @@ def available_periods(raw: DataFrame, start: tuple[int, int], end: tuple[int, in
                     F.coalesce("present", F.lit(False)).alias("present")))
 
 
-def _require_own_period(raw: DataFrame) -> DataFrame:
+def require_layout(spark: SparkSession, table: str, writer: str) -> None:
+    """Fails if the fact table was stored in a way that ``writer`` must not mix with.
+
+    ``writer`` is "stream", "months" (partitions by year and month) or "years" (by year
+    alone). Readers of a streamed table see only what its stream logged, and partitions of
+    different depths make a table unreadable, so the second writer stops before it writes.
+    """
+    names = list_folder(spark, table)
+    years = [n for n in names if n.startswith("arrival_year=")]
+    if "_spark_metadata" in names:
+        stored = "stream"
+    elif not years:
+        return
+    else:
+        inside = list_folder(spark, join_path(table, years[0]))
+        stored = "months" if any(n.startswith("arrival_month=") for n in inside) else "years"
+    if stored != writer:
+        raise ValueError(f"{table} was stored by {stored} and cannot take rows by {writer}; "
+                         "use a table of its own")
+
+
+def _require_own_period(raw: DataFrame, years: list[int]) -> DataFrame:
     """Rows pass unchanged; a row whose i94yr or i94mon differs from its file's period fails
     the job that reads it. A record is in its own period exactly when its file's name equals
-    the name built from its own year and month. The check runs inside the write job, so a
+    the name built from its own year and month, and, as the name has two digits of the year
+    only, its year is one of ``years``. The check runs inside the write job, so a
     bad file is caught in the same pass and, as the job never commits, nothing is stored."""
     own_name = period_file_name(to_int("i94yr"), to_int("i94mon"))
-    ok = F.coalesce(F.col("file_name") == own_name, F.lit(False))
+    ok = F.coalesce((F.col("file_name") == own_name) & to_int("i94yr").isin(years), F.lit(False))
     message = F.concat(F.lit("record outside its file's period in "),
                        F.coalesce(F.col("file_name"), F.lit("null")))
     return raw.where(F.when(ok, F.lit(True)).otherwise(F.raise_error(message)))
@@ -100,7 +122,7 @@ def load_arrival_month(spark: SparkSession, raw: DataFrame, warehouse: str, year
 
 def load_arrival_periods(spark: SparkSession, raw: DataFrame, warehouse: str,
                          start: tuple[int, int], end: tuple[int, int],
-                         rebalance: bool = False) -> DataFrame:
+                         rebalance: bool = True) -> DataFrame:
     """Loads every available month of an inclusive range into the fact table in one job and
     reports (year, month, file_name, status, rows_loaded) per month.
 
@@ -110,10 +132,10 @@ def load_arrival_periods(spark: SparkSession, raw: DataFrame, warehouse: str,
     files present are observed while writing (the records are read once), and the rows
     stored per month are then counted from the written partitions' footers.
 
-    With ``rebalance`` the rows are first shuffled by month and adaptive execution splits
-    each month into tasks of its advisory size: use it when the records come in a few large
-    tasks (one per SAS file), so months are written in parallel as well-sized files. Split
-    Parquet input needs no shuffle.
+    With ``rebalance`` the rows are first shuffled by month, and adaptive execution splits
+    each month into tasks of its advisory size, so that a month is a few well-sized files.
+    Leave it out only where the input already comes month by month: otherwise each task
+    writes a file for every month it holds.
     """
     months = months_between(start, end)
     names = [file_name_for(y, m) for y, m in months]
@@ -124,10 +146,11 @@ def load_arrival_periods(spark: SparkSession, raw: DataFrame, warehouse: str,
         observed = records.observe(observation,
                                    F.collect_set("file_name").alias("files"))
         table = join_path(warehouse, FACT_TABLE)
+        require_layout(spark, table, "months")
         # The writer sorts each task's rows by the partition columns anyway; adding the
         # port to that local sort (no shuffle) clusters each file by port, so Parquet
         # statistics let port filters skip row groups and the column compresses well.
-        fact = fact_arrivals(_require_own_period(observed))
+        fact = fact_arrivals(_require_own_period(observed, sorted({y for y, _ in months})))
         if rebalance:
             fact = fact.hint("rebalance", *FACT_PARTITIONS)
         fact = fact.sortWithinPartitions(*FACT_PARTITIONS, "arrival_port")
@@ -160,6 +183,7 @@ def append_arrival_month(spark: SparkSession, raw: DataFrame, warehouse: str, ye
     nothing. Returns the month's fact rows."""
     fact = fact_arrivals(read_arrival_month(raw, year, month))
     if not fact.isEmpty():
+        require_layout(spark, join_path(warehouse, FACT_TABLE), "years")
         write_partitioned(fact, join_path(warehouse, FACT_TABLE), ("arrival_year",), "append",
                           FACT_COMPRESSION)
     return fact
@@ -344,41 +368,6 @@ select year, month, file_name,
 from months left join counts using (file_name)
 """
 
-_DIMENSION_COUNTS_SQL = f"""
-select 'airlines' as table_name, (select count(*) from ({dimensions.DIM_AIRLINES_SQL}))
-  as row_count
-union all select 'country', (select count(*) from ({dimensions.DIM_COUNTRY_SQL}))
-union all select 'state', (select count(*) from ({dimensions.DIM_STATE_SQL}))
-union all select 'city', (select count(*) from ({dimensions.DIM_CITY_SQL}))
-union all select 'airports', (select count(*) from ({dimensions.DIM_AIRPORTS_SQL}))
-"""
-
-LOAD_DIMENSIONS_SQL = f"""
-select table_name, row_count, true as built from ({_DIMENSION_COUNTS_SQL})
-"""
-
-
-def _check_sql(fact_filter: str) -> str:
-    return f"""
-with fact as (select * from arrivals where {fact_filter})
-select table_name, cast(null as varchar) as partition, row_count, row_count > 0 as passed
-from ({_DIMENSION_COUNTS_SQL})
-union all
-select 'immigration_data', null, count(*), count(*) > 0 from fact
-union all
-select 'immigration_data',
-       'arrival_year=' || try_cast(trunc(i94yr) as integer) || '/arrival_month='
-         || try_cast(trunc(i94mon) as integer),
-       count(*), true
-from fact group by 2
-"""
-
-
-CHECK_WAREHOUSE_SQL = _check_sql("true")
-
-BUILD_WAREHOUSE_SQL = _check_sql(
-    "file_name in ('i94_jan16_sub.sas7bdat', 'i94_feb16_sub.sas7bdat')")
-
 CHECK_NON_EMPTY_SQL = "\nunion all\n".join(
     f"select '{name}' as table_name, count(*) as row_count, count(*) > 0 as passed "
     f"from {name}" for name in RAW_INPUTS)

@@ -40,9 +40,11 @@ def scan_delimited(spark: SparkSession, path: str, schema: StructType, sep: str
     return raw.select(*cols)
 
 
-def scan_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Comma-separated text with a header, double quotes."""
-    return scan_delimited(spark, path, schema)
+def scan_csv(spark: SparkSession, path: str, schema: StructType,
+             multi_line: bool = False) -> DataFrame:
+    """Comma-separated text with a header, double quotes; with ``multi_line`` quoted values may
+    hold line breaks, and each file is read by one task."""
+    return scan_delimited(spark, path, schema, multi_line=multi_line)
 
 
 def scan_json(spark: SparkSession, path: str, schema: StructType,

@@ -6,16 +6,13 @@ Every job keeps a checkpoint, so a stopped job restarts where it left off:
   fact rows and appends them to the fact table through Spark's file sink, partitioned by
   arrival_year and arrival_month. The sink commits each batch in its own log
   (``_spark_metadata``) and readers of the table see committed batches only, so every
-  record is stored exactly once across restarts.
-* :func:`start_sas_ingest` loads monthly SAS record files as they land, replacing their
-  months in the fact table, so a replayed batch stores the same rows.
-* :func:`start_daily_port_counts` keeps visitors per arrival date and port in streaming
-  state. Records may come up to ``lateness`` after their arrival date; the watermark keeps
-  state for that long and then drops it, so state stays bounded however long the stream
-  runs (:func:`rows_dropped_as_late` reports records later than that). Each batch's updated
-  counts are written to ``<result>/batch_id=<n>``, replacing that folder if a restarted
-  batch runs again; :func:`current_daily_port_counts` reads the latest count of every key
-  and :func:`compact_daily_port_counts` folds the batches into snapshots.
+  record is stored exactly once across restarts. Readers of such a table see nothing that
+  was written otherwise, so streams and month loads refuse each other's tables.
+* :func:`start_daily_port_counts` counts visitors per arrival date and port. Each batch is
+  counted by itself and its counts are written to ``<result>/batch_id=<n>``, replacing that
+  folder if a restarted batch runs again. No state is kept and no record is too late:
+  :func:`current_daily_port_counts` adds the batches up, and
+  :func:`compact_daily_port_counts` folds them into snapshots.
 """
 
 from __future__ import annotations
@@ -25,21 +22,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from portolan import schemas
-from portolan.functions import file_period
-from portolan.plans import warehouse as wh
 from portolan.plans.analytics import daily_port_arrivals
 from portolan.plans.facts import fact_arrivals
-from portolan.plans.warehouse import FACT_COMPRESSION, FACT_PARTITIONS
-from portolan.sources.sas import decode_files
+from portolan.plans.warehouse import FACT_COMPRESSION, FACT_PARTITIONS, require_layout
 from portolan.storage import join_path
 
-# Columns of Spark's binaryFile source (a stream must declare them).
-BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-
-# How late a record may come after its arrival date and still be counted.
-DEFAULT_LATENESS = "100 days"
-
-
 def read_landing(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None
                  ) -> DataFrame:
     """The raw records of a landing folder as a stream; files are picked up as they land."""
@@ -56,7 +43,9 @@ def start_arrival_ingest(spark: SparkSession, landing: str, table: str, checkpoi
 
     With ``available_now`` the query processes what has landed (in batches of
     ``max_files_per_trigger`` files) and stops; otherwise it keeps running every minute.
+    Fails before it stores anything if ``table`` holds rows that no stream wrote.
     """
+    require_layout(spark, table, "stream")
     fact = fact_arrivals(read_landing(spark, landing, max_files_per_trigger))
     writer = (fact.writeStream.format("parquet")
               .option("path", table)
@@ -69,95 +58,32 @@ def start_arrival_ingest(spark: SparkSession, landing: str, table: str, checkpoi
     return writer.start()
 
 
-def start_sas_ingest(spark: SparkSession, landing: str, warehouse: str, checkpoint: str,
-                     suffix: str = ".sas7bdat", max_files_per_trigger: int | None = None,
-                     available_now: bool = True) -> StreamingQuery:
-    """Starts loading monthly SAS record files as they land below ``landing``.
-
-    The stream carries file paths only (the binaryFile source, content not read). Each
-    micro-batch decodes its files one per task and loads their months with
-    :func:`portolan.plans.warehouse.load_arrival_periods` (rebalanced, month-safe): a month
-    is replaced, never appended, so a batch replayed after a restart stores the same rows.
-    Records are named after their logical ``.sas7bdat`` file whatever the suffix.
-    """
-    reader = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
-              .option("pathGlobFilter", f"*{suffix}").option("recursiveFileLookup", True))
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    paths = reader.load(landing).select("path")
-
-    def load(batch: DataFrame, batch_id: int) -> None:
-        listing = batch.select("path")
-        if listing.isEmpty():
-            return
-        records = decode_files(listing, name_suffix=".sas7bdat")
-        names = listing.select(F.regexp_replace(F.element_at(F.split("path", "/"), -1),
-                                                r"\.[^.]*$", ".sas7bdat").alias("file_name"))
-        year, month = file_period("file_name")
-        t = year * 12 + month - 1
-        span = names.agg(F.min(t).alias("lo"), F.max(t).alias("hi")).first()
-        if span["lo"] is None:
-            return
-        wh.load_arrival_periods(spark, records, warehouse,
-                                (span["lo"] // 12, span["lo"] % 12 + 1),
-                                (span["hi"] // 12, span["hi"] % 12 + 1), rebalance=True)
-
-    writer = (paths.writeStream.option("checkpointLocation", checkpoint)
-              .foreachBatch(load))
-    writer = (writer.trigger(availableNow=True) if available_now
-              else writer.trigger(processingTime="1 minute"))
-    return writer.start()
-
-
 def read_ingested(spark: SparkSession, table: str) -> DataFrame:
     """The fact rows committed by :func:`start_arrival_ingest`."""
     return spark.read.schema(schemas.FACT).parquet(table).select(*schemas.FACT.fieldNames())
 
 
-def _write_updates(result: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.select("arrival_date", "arrival_port", "visitors")
-         .write.mode("overwrite").parquet(join_path(result, f"batch_id={batch_id}")))
-    return write
-
-
 def start_daily_port_counts(spark: SparkSession, landing: str, result: str, checkpoint: str,
-                            lateness: str = DEFAULT_LATENESS,
                             max_files_per_trigger: int | None = None,
-                            available_now: bool = True,
-                            state_partitions: int | None = None) -> StreamingQuery:
-    """Starts maintaining visitors per arrival date and port from the landing folder.
+                            available_now: bool = True) -> StreamingQuery:
+    """Starts counting visitors per arrival date and port from the landing folder."""
+    def count(batch: DataFrame, batch_id: int) -> None:
+        (daily_port_arrivals(batch).select("arrival_date", "arrival_port", "visitors")
+         .write.mode("overwrite").parquet(join_path(result, f"batch_id={batch_id}")))
 
-    ``state_partitions`` sets the number of state store partitions when the query first
-    starts (later restarts keep the number stored in the checkpoint); size it to the keys
-    held within the lateness window (days times ports), not to the input volume.
-    """
     fact = fact_arrivals(read_landing(spark, landing, max_files_per_trigger))
-    timed = (fact.withColumn("arrival_time", F.col("arrival_date").cast("timestamp"))
-             .withWatermark("arrival_time", lateness))
-    counts = (timed.groupBy("arrival_time", "arrival_date", "arrival_port")
-              .agg(F.count(F.lit(1)).alias("visitors")))
-    writer = (counts.writeStream.outputMode("update")
-              .option("checkpointLocation", checkpoint)
-              .foreachBatch(_write_updates(result)))
+    writer = fact.writeStream.option("checkpointLocation", checkpoint).foreachBatch(count)
     writer = (writer.trigger(availableNow=True) if available_now
               else writer.trigger(processingTime="1 minute"))
-    if state_partitions is None:
-        return writer.start()
-    previous = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
-    try:
-        return writer.start()
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", previous)
+    return writer.start()
 
 
 _LOG_SCHEMA = "arrival_date date, arrival_port string, visitors bigint, batch_id bigint"
 
 
-def _latest(rows: DataFrame) -> DataFrame:
+def _total(rows: DataFrame) -> DataFrame:
     return (rows.groupBy("arrival_date", "arrival_port")
-            .agg(F.max_by("visitors", "batch_id").alias("visitors")))
+            .agg(F.sum("visitors").alias("visitors")))
 
 
 def _last_snapshot(spark: SparkSession, snapshots: str | None) -> tuple[int, str] | None:
@@ -175,17 +101,17 @@ def _last_snapshot(spark: SparkSession, snapshots: str | None) -> tuple[int, str
 
 def current_daily_port_counts(spark: SparkSession, result: str,
                               snapshots: str | None = None) -> DataFrame:
-    """Latest count per (arrival_date, arrival_port). With ``snapshots``, the newest
+    """Visitors per (arrival_date, arrival_port) in all batches. With ``snapshots``, the newest
     compacted snapshot is read with only the batches written after it (older batch folders
     are pruned by their ``batch_id``)."""
     log = spark.read.schema(_LOG_SCHEMA).parquet(result)
     last = _last_snapshot(spark, snapshots)
     if last is None:
-        return _latest(log)
+        return _total(log)
     upto, path = last
     snapshot = spark.read.parquet(path).select(
         "arrival_date", "arrival_port", "visitors", F.lit(upto).cast("bigint").alias("batch_id"))
-    return _latest(snapshot.unionByName(log.where(F.col("batch_id") > upto)))
+    return _total(snapshot.unionByName(log.where(F.col("batch_id") > upto)))
 
 
 def compact_daily_port_counts(spark: SparkSession, result: str, snapshots: str) -> int | None:
@@ -201,26 +127,18 @@ def compact_daily_port_counts(spark: SparkSession, result: str, snapshots: str)
         return last[0]
     bounded = log.where(F.col("batch_id") <= newest)
     if last is None:
-        current = _latest(bounded)
+        current = _total(bounded)
     else:
         upto, path = last
         snapshot = spark.read.parquet(path).select(
             "arrival_date", "arrival_port", "visitors",
             F.lit(upto).cast("bigint").alias("batch_id"))
-        current = _latest(snapshot.unionByName(
+        current = _total(snapshot.unionByName(
             bounded.where(F.col("batch_id") > upto)))
     current.write.mode("overwrite").parquet(join_path(snapshots, f"upto={newest}"))
     return newest
 
 
-def rows_dropped_as_late(query: StreamingQuery) -> int:
-    """Rows the query's recent batches dropped for arriving after the watermark (later than
-    the lateness allowed); watch it, as such rows are missing from the counts."""
-    return sum(int(op.numRowsDroppedByWatermark or 0)
-               for progress in query.recentProgress
-               for op in (progress.stateOperators or []))
-
-
 def daily_port_counts_batch(fact: DataFrame) -> DataFrame:
     """The same counts computed in one batch, for comparison and backfills."""
     return daily_port_arrivals(fact)

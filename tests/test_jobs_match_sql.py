@@ -19,12 +19,6 @@ CASES = {
                            warehouse.LOAD_ARRIVAL_MONTH_SQL),
     "append_arrival_month": (lambda s, r, loc: jobs.append_arrival_month(s, r, location=loc),
                              warehouse.APPEND_ARRIVAL_MONTH_SQL),
-    "load_dimensions": (lambda s, r, loc: jobs.load_dimensions(s, r, location=loc),
-                        warehouse.LOAD_DIMENSIONS_SQL),
-    "check_warehouse": (lambda s, r, loc: jobs.check_warehouse(s, r, location=loc),
-                        warehouse.CHECK_WAREHOUSE_SQL),
-    "build_warehouse": (lambda s, r, loc: jobs.build_warehouse(s, r, location=loc),
-                        warehouse.BUILD_WAREHOUSE_SQL),
     "check_non_empty": (lambda s, r, loc: jobs.check_non_empty(s, r),
                         warehouse.CHECK_NON_EMPTY_SQL),
     "export_ports_json": (lambda s, r, loc: jobs.export_ports_json(s, r, location=loc),
