@@ -67,7 +67,8 @@ def phrase_places(tokens: Column, phrase: str) -> Column:
 
 def matching_lines(candidates: DataFrame, frequency: dict[str, int],
                    templates: list[tuple[str, str, int, list[str]]]) -> DataFrame:
-    """The join: ``row``, ``line`` (from 0), ``template``, ``label`` and ``containment``.
+    """The join: ``row``, ``line`` (from 0), ``template``, ``label``, the ``shared`` words and
+    ``containment``, their share of the template's.
 
     ``candidates`` has ``row`` and ``text``; each template its label, text, the number of its
     words that must be met, and its distinct words.
@@ -89,10 +90,28 @@ def matching_lines(candidates: DataFrame, frequency: dict[str, int],
     return (tokens.join(F.broadcast(prefixes), "token")
             .where((F.size("known") >= F.col("need"))
                    & (F.least("left", F.size("known") - F.col("at")) >= F.col("need")))
-            .withColumn("shared", F.size(F.array_intersect("known", "tokens")))
-            .where("shared >= need")
-            .select("row", "line", "template", "label",
-                    (F.col("shared") / F.col("size")).alias("containment")).distinct())
+            .withColumn("shared", F.array_intersect("known", "tokens"))
+            .where(F.size("shared") >= F.col("need"))
+            .select("row", "line", "template", "label", "shared",
+                    (F.size("shared") / F.col("size")).alias("containment")).distinct())
+
+
+def most_specific(matches: DataFrame) -> DataFrame:
+    """``row``, ``label`` and ``containment`` of matches that no other on their line outdoes.
+
+    A match is outdone by one that shares all its words and more of them, or the same words but
+    a larger part of its template: "CC BY-NC" also holds the words of "CC BY". There are at most
+    as many matches on a line as templates.
+    """
+    lines = matches.groupBy("row", "line").agg(
+        F.collect_list(F.struct("label", "shared", "containment")).alias("found"))
+
+    def outdone(a: Column) -> Column:
+        return F.exists("found", lambda b: (
+            (F.size(F.array_except(a["shared"], b["shared"])) == 0)
+            & ((F.size(b["shared"]) > F.size(a["shared"])) | (b["containment"] > a["containment"]))))
+
+    return lines.select("row", F.inline(F.filter("found", lambda a: ~outdone(a)))).drop("shared")
 
 
 def find_licenses(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
@@ -101,7 +120,8 @@ def find_licenses(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                   min_containment: float = 0.8) -> DataFrame:
     """One row for each document: ``doc_id``, ``n_words``, ``places`` (where each phrase begins:
     array of ``at``, ``label``), ``labels`` of the templates that some line holds to at least
-    ``min_containment``, and ``containment``, the highest share reached.
+    ``min_containment`` (the most specific ones of each line), and ``containment``, the highest
+    share reached.
 
     Case of A-Z and punctuation do not matter. Null texts count as empty; documents without a
     licence have empty arrays and containment 0; repeated rows each get their own row.
@@ -130,7 +150,7 @@ def find_licenses(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         r.token: r.n for r in rows.select(F.explode("known").alias("token")).groupBy("token")
         .agg(F.count("*").alias("n")).collect()}
     candidates = rows.where("text is not null").select("row", "text")
-    found = (matching_lines(candidates, frequency, known).groupBy("row")
+    found = (most_specific(matching_lines(candidates, frequency, known)).groupBy("row")
              .agg(F.collect_set("label").alias("labels"), F.max("containment").alias("containment")))
     def labelled(phrase: str, label: str) -> Column:
         return F.transform(phrase_places(F.col("words"), phrase), lambda i: F.struct(
