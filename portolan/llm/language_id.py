@@ -24,6 +24,8 @@ PROBES = 3
 UNKNOWN = "und"
 #: Characters whose n-grams are held in memory at once.
 CHUNK = 1 << 18
+#: N-grams that a training task gathers before it counts them.
+COUNTED_AT_ONCE = 1 << 21
 #: Odd multipliers that mix the characters of an n-gram, and that derive the slots from it.
 MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9,
                 0x27D4EB2F165667C5], np.uint64)
@@ -109,13 +111,22 @@ def train(labelled: DataFrame, text: str = "text", lang: str = "lang",
     share = max_texts / max(max_texts, rows.count())
     sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
 
+    def counted(name: str, parts: list[np.ndarray]) -> pd.DataFrame:
+        grams, n = np.unique(np.concatenate(parts), return_counts=True)
+        return pd.DataFrame({"lang": name, "gram": grams.view(np.int64), "n": n})
+
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for name, texts in batch.groupby("lang").text:
-                parts = [g for t in texts for g in ngrams(t)]
+                parts, held = [], 0
+                for grams in (g for t in texts for g in ngrams(t)):
+                    parts.append(grams)
+                    held += len(grams)
+                    if held >= COUNTED_AT_ONCE:
+                        yield counted(name, parts)
+                        parts, held = [], 0
                 if parts:
-                    grams, n = np.unique(np.concatenate(parts), return_counts=True)
-                    yield pd.DataFrame({"lang": name, "gram": grams.view(np.int64), "n": n})
+                    yield counted(name, parts)
 
     counts = (sample.mapInPandas(count, "lang string, gram long, n long")
               .groupBy("lang", "gram").agg(F.sum("n").alias("n")).where(F.col("n") > 1))
