@@ -164,6 +164,13 @@ def admission_overstays(spark: SparkSession, root: str) -> DataFrame:
     return facts.admission_overstays(read_table(spark, root, "arrivals"))
 
 
+def overstay_rate_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Overstays as a share of admissions with a limit, per visa class and stored month, with
+    the class's change per month; departures reported later count."""
+    return facts.overstay_rate_trend(read_table(spark, root, "arrivals"),
+                                     read_table(spark, root, "exit_reports"))
+
+
 def overstays_by_country(spark: SparkSession, root: str) -> DataFrame:
     """Admissions, overstays and the longest overstay per country of residence, with its
     name."""
@@ -504,3 +511,25 @@ def publish_summaries(spark: SparkSession, root: str, location: str | None = Non
     load_everything(spark, root, join_path(where, "warehouse"))
     return summaries.publish_summaries(spark, join_path(where, "warehouse"),
                                        join_path(where, "summaries"))
+
+
+#: Which countries send students to which states: counted by code first, then named.
+STUDENT_FLOWS = """
+with flows as (select immigrant_country, destination_state, count(*) as n
+               from immigration_data where visa_type = 3 group by all)
+select country.country, state.state_name, sum(flows.n) as students
+from flows
+join country on country.code = flows.immigrant_country
+join state on state.state_code = flows.destination_state
+group by all
+"""
+
+
+def warehouse_sql(spark: SparkSession, root: str, query: str = STUDENT_FLOWS,
+                  location: str | None = None) -> DataFrame:
+    """Builds the warehouse over every month the records cover and answers an SQL query over its
+    tables by name; by default, how many students each country sends to each state."""
+    where = join_path(_location(spark, "warehouse_sql", location), "warehouse")
+    load_everything(spark, root, where)
+    warehouse.register_views(spark, where)
+    return spark.sql(query)

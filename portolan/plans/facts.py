@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from portolan.functions import (file_name_for, file_period, sas_date, to_int, to_long)
@@ -111,6 +111,32 @@ def admission_overstays(raw: DataFrame) -> DataFrame:
                  F.max(F.when(over, F.datediff(departure, limit))).alias("longest_overstay")))
 
 
+def overstay_rate_trend(raw: DataFrame, exit_reports: DataFrame) -> DataFrame:
+    """Per visa class and stored month: admissions with an admitted-until date, how many of them
+    left after it, their share, and the class's change of that share per month.
+
+    A record left on the latest date that it or any of its exit reports names; without one it is
+    no overstay. The change is the slope of the least-squares line through the class's monthly
+    shares, each month weighing alike; null for a class with one month.
+    """
+    reported = (exit_reports.where(F.col("exitdate").isNotNull())
+                .groupBy("file_name", F.col("cicid").cast("double").alias("cicid"))
+                .agg(F.max(sas_date("exitdate")).alias("reported")))
+    limited = raw.select("file_name", "cicid", "visatype", "i94yr", "i94mon", "depdate",
+                         admitted_until().alias("until")).where(F.col("until").isNotNull())
+    left = F.greatest(sas_date("depdate"), F.col("reported"))
+    months = (limited.join(reported, ["file_name", "cicid"], "left")
+              .groupBy(F.col("visatype").alias("visa_classification"),
+                       to_int("i94yr").alias("arrival_year"),
+                       to_int("i94mon").alias("arrival_month"))
+              .agg(F.count("*").alias("with_limit"),
+                   F.count_if(left > F.col("until")).alias("overstays"))
+              .withColumn("overstay_rate", F.col("overstays") / F.col("with_limit")))
+    month = (F.col("arrival_year") * 12 + F.col("arrival_month")).cast("double")
+    return months.withColumn("monthly_trend", F.regr_slope("overstay_rate", month).over(
+        Window.partitionBy("visa_classification")))
+
+
 def overstays_by_country(raw: DataFrame, country: DataFrame) -> DataFrame:
     """Per country of residence (with its name from the country dimension; codes without
     one keep a null name): admissions, those with an admitted-until date, overstays and the
