@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from portolan import schemas
 from portolan.functions import file_period
 from portolan.plans import (analytics, cleaning, dimensions, estimates, facts, forecast,
-                            summaries, warehouse)
+                            summaries, upkeep, warehouse)
 from portolan.sources import files, roundtrip, sinks
 from portolan.sources.tables import read_table, table_path
 from portolan.storage import join_path, new_run_folder
@@ -339,10 +339,19 @@ def orphan_fact_keys(spark: SparkSession, root: str) -> DataFrame:
 
 
 def denormalized_arrivals(spark: SparkSession, root: str) -> DataFrame:
-    """The fact with country, state, city, carrier and airport names attached."""
-    return analytics.denormalized_arrivals(fact(spark, root), country(spark, root),
-                                           state(spark, root), city(spark, root),
-                                           airlines(spark, root), airports(spark, root))
+    """The fact with country, state, city, carrier and airport names attached. The dimensions are
+    stored first, since each is read twice: for its size and for the join."""
+    where = new_run_folder(spark, "denormalized_arrivals")
+    warehouse.load_dimensions(spark, _raw_inputs(spark, root), where)
+    dims = warehouse.read_tables(spark, where, warehouse.DIMENSION_TABLES)
+    return analytics.denormalized_arrivals(fact(spark, root), dims["country"], dims["state"],
+                                           dims["city"], dims["airlines"], dims["airports"])
+
+
+def visitors_present_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Travellers present per calendar day and destination state, to plan for the visitors that
+    each state hosts."""
+    return analytics.visitors_present_by_day(fact(spark, root))
 
 
 # Estimates and forecasts ------------------------------------------------------------------
@@ -454,6 +463,27 @@ def load_everything(spark: SparkSession, root: str, where: str) -> None:
         warehouse.load_arrival_periods(spark, inputs["arrivals"], where, *span)
 
 
+def apply_exit_reports(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+    """Loads every month the records cover, then merges the departures reported later into the
+    stored fact table and returns its rows."""
+    where = _location(spark, "apply_exit_reports", location)
+    raw = read_table(spark, root, "arrivals")
+    span = loaded_period_range(raw)
+    if span is not None:
+        warehouse.load_arrival_periods(spark, raw, where, *span)
+    return upkeep.apply_exit_reports(spark, raw, spark.read.parquet(
+        table_path(root, "exit_reports")), where)
+
+
+def load_clean_arrivals(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+    """Stores the arrivals whose codes and dates are usable, sets the others aside with the names
+    of their faulty columns, and returns both."""
+    return upkeep.load_clean_arrivals(
+        spark, fact(spark, root), country(spark, root), ports(spark, root),
+        read_table(spark, root, "state_codes"), airlines(spark, root),
+        _location(spark, "load_clean_arrivals", location))
+
+
 def check_warehouse(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
     """Loads the dimensions and every month the records cover, then checks the warehouse."""
     where = _location(spark, "check_warehouse", location)

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,34 +28,14 @@ def approx_stay_quantiles_by_visa(fact: DataFrame, accuracy: int = 10_000) -> Da
                     F.col("q")[1].cast("int").alias("p90_stay")))
 
 
-def _frequent_items(column: str, capacity: int):
-    """Misra-Gries summary of one partition: at most ``capacity`` counters, each a lower
-    bound of its key's count that is short by at most rows / (capacity + 1)."""
-
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary: dict[str, int] = {}
-        for batch in batches:
-            for key, n in batch[column].dropna().value_counts().items():
-                summary[key] = summary.get(key, 0) + int(n)
-            if len(summary) > capacity:
-                cut = sorted(summary.values(), reverse=True)[capacity]
-                summary = {key: n - cut for key, n in summary.items() if n > cut}
-        if summary:
-            yield pd.DataFrame({column: list(summary), "n": list(summary.values())})
-
-    return summarize
-
-
-def approx_top_ports(fact: DataFrame, k: int = 10, capacity: int = 2_000) -> DataFrame:
+def approx_top_ports(fact: DataFrame, k: int = 10, capacity: int = 10_000) -> DataFrame:
     """Estimated ``k`` busiest ports of entry and their arrival counts.
 
-    Each task keeps a Misra-Gries summary of at most ``capacity`` counters (memory bounded
-    whatever the number of ports), the summaries are added per port in one small shuffle,
-    and the ``k`` largest are returned. Every estimate is at most N / (capacity + 1) below
-    the exact count, N the number of rows, so with the default every port clearly above the
-    k-th is listed.
+    Each task keeps a frequent-items sketch of at most ``capacity`` ports, and the sketches are
+    merged: memory is bounded whatever the number of ports. Estimates are exact with fewer
+    ports than that, and else off by at most 3.5 / ``capacity`` of all rows.
     """
-    summaries = fact.select("arrival_port").mapInPandas(
-        _frequent_items("arrival_port", capacity), "arrival_port string, n long")
-    merged = summaries.groupBy("arrival_port").agg(F.sum("n").cast("bigint").alias("visitors"))
-    return merged.orderBy(F.col("visitors").desc(), F.col("arrival_port")).limit(k)
+    top = fact.where(F.col("arrival_port").isNotNull()).agg(
+        F.call_function("approx_top_k", F.col("arrival_port"), F.lit(k), F.lit(capacity))
+        .alias("top"))
+    return top.select(F.inline("top").alias("arrival_port", "visitors"))

@@ -111,6 +111,14 @@ def admission_overstays(raw: DataFrame) -> DataFrame:
                  F.max(F.when(over, F.datediff(departure, limit))).alias("longest_overstay")))
 
 
+def latest_exits(exit_reports: DataFrame) -> DataFrame:
+    """The latest departure (``reported``) that exit reports name for each record: one row per
+    ``file_name`` and ``cicid``; reports without a date don't count."""
+    return (exit_reports.where(F.col("exitdate").isNotNull())
+            .groupBy("file_name", F.col("cicid").cast("double").alias("cicid"))
+            .agg(F.max(sas_date("exitdate")).alias("reported")))
+
+
 def overstay_rate_trend(raw: DataFrame, exit_reports: DataFrame) -> DataFrame:
     """Per visa class and stored month: admissions with an admitted-until date, how many of them
     left after it, their share, and the class's change of that share per month.
@@ -119,9 +127,7 @@ def overstay_rate_trend(raw: DataFrame, exit_reports: DataFrame) -> DataFrame:
     no overstay. The change is the slope of the least-squares line through the class's monthly
     shares, each month weighing alike; null for a class with one month.
     """
-    reported = (exit_reports.where(F.col("exitdate").isNotNull())
-                .groupBy("file_name", F.col("cicid").cast("double").alias("cicid"))
-                .agg(F.max(sas_date("exitdate")).alias("reported")))
+    reported = latest_exits(exit_reports)
     limited = raw.select("file_name", "cicid", "visatype", "i94yr", "i94mon", "depdate",
                          admitted_until().alias("until")).where(F.col("until").isNotNull())
     left = F.greatest(sas_date("depdate"), F.col("reported"))

@@ -19,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from portolan.storage import new_run_folder
+
 
 def monthly_port_counts(fact: DataFrame) -> DataFrame:
     """Arrivals per port and stored month, with ``t`` the month's running index."""
@@ -28,12 +30,25 @@ def monthly_port_counts(fact: DataFrame) -> DataFrame:
             .withColumn("t", F.col("arrival_year") * 12 + F.col("arrival_month") - 1))
 
 
+def stored_port_counts(fact: DataFrame) -> DataFrame:
+    """:func:`monthly_port_counts` written once below the shared folder: the forecast uses the
+    counts many times, and the records are read only here."""
+    counts = monthly_port_counts(fact)
+    path = new_run_folder(fact.sparkSession, "port_counts")
+    counts.write.parquet(path)
+    return fact.sparkSession.read.schema(counts.schema).parquet(path)
+
+
 def forecast_port_arrivals(fact: DataFrame, horizon: int = 3, history: int = 12) -> DataFrame:
     """Forecast arrivals per port for the ``horizon`` months after the last stored month.
 
     Columns: arrival_port, year, month, forecast_visitors, level, seasonal_index.
     """
-    monthly = monthly_port_counts(fact)
+    return forecast_from_counts(stored_port_counts(fact), horizon, history)
+
+
+def forecast_from_counts(monthly: DataFrame, horizon: int, history: int) -> DataFrame:
+    """:func:`forecast_port_arrivals` from the counts of :func:`monthly_port_counts`."""
     months = monthly.select("t", "arrival_month").distinct()
     last_t = months.select(F.max("t")).scalar()
     n_months = months.select(F.count(F.lit(1))).scalar()
@@ -80,14 +95,14 @@ def backtest_port_forecast(fact: DataFrame, holdout: int = 3, history: int = 12
     same for a forecast of the recent level without seasons. A port missing on either side
     counts as zero there.
     """
-    monthly = monthly_port_counts(fact)
+    monthly = stored_port_counts(fact)
     months = [r[0] for r in monthly.select("t").distinct().orderBy(F.desc("t"))
               .limit(holdout + 1).collect()]
     if len(months) <= holdout:
         raise ValueError("not enough stored months to hold out")
     first_hidden, last_seen, last = months[holdout - 1], months[holdout], months[0]
-    t = F.col("arrival_year") * 12 + F.col("arrival_month") - 1
-    predicted = forecast_port_arrivals(fact.where(t <= last_seen), last - last_seen, history)
+    predicted = forecast_from_counts(monthly.where(F.col("t") <= last_seen), last - last_seen,
+                                     history)
     predicted = predicted.withColumn("t", F.col("year") * 12 + F.col("month") - 1) \
         .where(F.col("t") >= first_hidden)
     actual = monthly.where(F.col("t") >= first_hidden).select("arrival_port", "t", "n")

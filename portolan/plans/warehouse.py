@@ -19,6 +19,7 @@ from portolan import schemas
 from portolan.functions import file_name_for, period_file_name, to_int
 from portolan.plans import cleaning, dimensions
 from portolan.plans.facts import FACT_ARRIVALS_SQL, fact_arrivals, read_arrival_month
+from portolan.sources.roundtrip import LOOKUP_DIALECTS, read_lookup
 from portolan.sources.sinks import write_partitioned, write_snapshot
 from portolan.storage import is_complete_table, join_path, list_folder, path_exists
 
@@ -193,9 +194,12 @@ def append_arrival_month(spark: SparkSession, raw: DataFrame, warehouse: str, ye
 
 def dimension_builders(inputs: Mapping[str, DataFrame]
                        ) -> list[tuple[str, Callable[[], DataFrame]]]:
-    """The five dimensions in load order, each as a builder over the raw inputs."""
+    """The five dimensions in load order, each as a builder over the raw inputs; the ports are
+    ``clean_ports`` where given, else cleaned from ``port_labels``."""
     def city() -> DataFrame:
-        ports = cleaning.clean_ports(cleaning.parse_port_labels(inputs["port_labels"]))
+        ports = inputs.get("clean_ports")
+        if ports is None:
+            ports = cleaning.clean_ports(cleaning.parse_port_labels(inputs["port_labels"]))
         return dimensions.dim_city(ports,
                                    dimensions.seasonal_temperatures(inputs["temperatures"]),
                                    dimensions.city_population(inputs["demographics"]))
@@ -229,6 +233,37 @@ def load_dimensions(spark: SparkSession, inputs: Mapping[str, DataFrame], wareho
     return reduce(DataFrame.unionByName, parts)
 
 
+#: Lookup files that the dimensions are built from, with the columns that are read.
+SOURCE_FILES = {
+    "airlines": schemas.AIRLINES, "country_codes": schemas.COUNTRY_CODES,
+    "state_codes": schemas.STATE_CODES, "state_gdp": schemas.STATE_GDP,
+    "temperatures": schemas.TEMPERATURES, "demographics": schemas.DEMOGRAPHICS,
+    "airports": schemas.AIRPORTS, "clean_ports": schemas.PORTS,
+}
+
+
+def read_source_files(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The lookup files below ``folder``, each in its own format (``LOOKUP_DIALECTS``), by name.
+    Columns are found by header; an empty value in a separated file is null."""
+    tables = {}
+    for name, schema in SOURCE_FILES.items():
+        table = read_lookup(spark, join_path(folder, name), schema, LOOKUP_DIALECTS[name])
+        if not LOOKUP_DIALECTS[name].json:
+            table = table.select(*[F.nullif(c, F.lit("")).alias(c) for c in table.columns])
+        tables[name] = table
+    return tables
+
+
+def load_dimensions_from_files(spark: SparkSession, folder: str, warehouse: str) -> DataFrame:
+    """Builds and stores the dimensions from the source files below ``folder`` alone. Returns all
+    stored rows: ``table_name`` and every dimension's columns, null where a table lacks one."""
+    load_dimensions(spark, read_source_files(spark, folder), warehouse, refresh=True)
+    stored = read_tables(spark, warehouse, DIMENSION_TABLES)
+    named = [stored[name].select(F.lit(name).alias("table_name"), "*")
+             for name in DIMENSION_TABLES]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), named)
+
+
 # Views ------------------------------------------------------------------------------------
 
 def read_tables(spark: SparkSession, warehouse: str,

@@ -7,6 +7,8 @@ would silently fill the wrong fields. Declared types are then applied with ``try
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
@@ -14,10 +16,16 @@ from pyspark.sql.types import StringType, StructType
 from portolan.plans.cleaning import parse_port_labels
 
 
+def header_key(name: str) -> str:
+    """A header name as it is compared: ``Total Population`` names ``total_population``."""
+    return re.sub("[^0-9a-z]+", "_", name.strip().lower())
+
+
 def scan_delimited(spark: SparkSession, path: str, schema: StructType, sep: str = ",",
                    quote: str = '"', escape: str | None = None,
                    multi_line: bool = False) -> DataFrame:
-    """Delimited text with a header line, columns matched by header name.
+    """Delimited text with a header line, columns matched by header name, whatever its
+    case and whether spaces or underscores part its words.
 
     ``escape`` defaults to the quote character (a doubled quote inside a quoted value).
     Leading and trailing spaces of values are kept. Raises when a declared column is
@@ -28,13 +36,13 @@ def scan_delimited(spark: SparkSession, path: str, schema: StructType, sep: str
            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
            .option("multiLine", multi_line).option("mode", "PERMISSIVE")
            .csv(path))
-    present = {c.lower(): c for c in raw.columns}
-    missing = [f.name for f in schema.fields if f.name.lower() not in present]
+    present = {header_key(c): c for c in raw.columns}
+    missing = [f.name for f in schema.fields if header_key(f.name) not in present]
     if missing:
         raise ValueError(f"{path}: header lacks columns {missing}")
     cols = []
     for f in schema.fields:
-        c = F.col(f"`{present[f.name.lower()]}`")
+        c = F.col(f"`{present[header_key(f.name)]}`")
         cols.append((c if isinstance(f.dataType, StringType) else c.try_cast(f.dataType))
                     .alias(f.name))
     return raw.select(*cols)
