@@ -16,17 +16,19 @@ def write_snapshot(df: DataFrame, path: str) -> None:
 
 
 def write_partitioned(df: DataFrame, path: str, by: Sequence[str], mode: str = "append",
-                      compression: str | None = None) -> None:
+                      compression: str | None = None, max_rows: int | None = None) -> None:
     """Writes a partitioned Parquet table.
 
     ``mode="append"`` adds files and changes nothing stored; ``mode="replace"`` replaces
     only the partitions that ``df`` has rows for (dynamic partition overwrite), leaving all
     others as they were. ``compression`` names the Parquet codec (Spark's default when
-    None).
+    None). A file holds at most ``max_rows`` rows (None: any number).
     """
     writer = df.write.partitionBy(*by)
     if compression:
         writer = writer.option("compression", compression)
+    if max_rows:
+        writer = writer.option("maxRecordsPerFile", max_rows)
     if mode == "append":
         writer.mode("append").parquet(path)
     elif mode == "replace":
