@@ -73,7 +73,9 @@ def blocks(page: str) -> tuple[list[tuple], list[tuple[int, str, bool, bool]]]:
         if tag in INLINE:
             if tag == "br":
                 parts.append(" ")
-            if not m[4] or m[2] or tag in VOID or not _names(m[4]) & OTHER_NAMES:
+            # Followed only from one that serves other ends until that one is closed.
+            if tag in VOID or not any(e[0] == tag for e in stack) and (
+                    m[2] or not _names(m[4]) & OTHER_NAMES):
                 continue
         close()
         if m[2]:
@@ -81,7 +83,7 @@ def blocks(page: str) -> tuple[list[tuple], list[tuple[int, str, bool, bool]]]:
             if depth:
                 del stack[depth:]
         elif tag not in VOID and not m[4].endswith("/"):
-            if tag in ("p", "li", "dt", "dd", "tr", "td", "th", "option") and stack[-1][0] == tag:
+            if tag in ("p", "li", "dt", "dd", "tr", "td", "th", "option", "a") and stack[-1][0] == tag:
                 stack.pop()
             _, article, other = stack[-1]
             named = tag not in MAIN and tag not in ("html", "body") and _names(m[4]) & OTHER_NAMES
