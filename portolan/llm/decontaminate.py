@@ -190,12 +190,10 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, doc_id: str =
     return out
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id",
-                      text: str = "text", min_score: float = MIN_SCORE) -> DataFrame:
-    """``docs`` without the documents that hold a benchmark item; all columns stay.
-
-    Rows that repeat a doc_id stay or go together.
-    """
-    hits = stored(find_benchmark_passages(docs, benchmark, doc_id, text, min_score)
-                  .select(F.col("doc_id").alias("leaked_id")).distinct(), "leaks")
-    return join_checked(docs, hits, docs[doc_id].eqNullSafe(hits.leaked_id), "left_anti")
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text",
+                      min_score: float = MIN_SCORE) -> DataFrame:
+    """``docs`` without the rows whose text holds a benchmark item; all columns stay."""
+    texts = docs.select(F.xxhash64(text).alias("text_hash"), F.col(text).alias("text"))
+    hits = stored(find_benchmark_passages(texts, benchmark, "text_hash", "text", min_score)
+                  .select(F.col("doc_id").alias("leaked")).distinct(), "leaks")
+    return join_checked(docs, hits, F.xxhash64(docs[text]) == hits.leaked, "left_anti")

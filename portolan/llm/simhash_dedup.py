@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from portolan.llm.tables import join_checked, stored
+from portolan.llm.tables import join_checked, packed, stored, unpacked
 
 MAX_BITS = 2
 #: Shingles whose bits are summed at once, which bounds the memory for a long text.
@@ -135,6 +135,22 @@ def components(links: DataFrame) -> DataFrame:
     return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
 
 
+def _first_rows(docs: DataFrame, doc_id: str, text: str, words: int, max_bits: int) -> DataFrame:
+    """``doc_id``, ``text_hash`` and ``fp`` of each row, and ``first``, the same of the row that
+    comes first in its group: by doc_id, null ones last, then by the text's hash."""
+    prints = stored(docs.select(F.col(doc_id).alias("doc_id"),
+                                F.xxhash64(text).alias("text_hash"),
+                                fingerprints(F.col(text), words).alias("fp")), "fingerprints")
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
+    distinct = stored(prints.groupBy("fp").agg(F.min(place).alias("first")), "distinct")
+    roots = components(linked_fingerprints(distinct.select("fp"), max_bits))
+    named = (distinct.join(roots, distinct.fp == roots.node, "left")
+             .select("fp", "first", F.coalesce("root", "fp").alias("root")))
+    least = named.groupBy("root").agg(F.min("first").alias("first"))
+    groups = stored(named.drop("first").join(least, "root").select("fp", "first"), "groups")
+    return join_checked(prints, groups, "fp")
+
+
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                     words: int = 3, max_bits: int = MAX_BITS) -> DataFrame:
     """``doc_id``, ``fp`` (long) and ``component``, the smallest doc_id that links reach.
@@ -144,28 +160,28 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     and are linked like any other. A null doc_id takes part and is named only where its group
     has no other; rows that repeat a doc_id each get the group of their own text.
     """
-    prints = stored(docs.select(F.col(doc_id).alias("doc_id"),
-                                fingerprints(F.col(text), words).alias("fp")), "fingerprints")
-    distinct = stored(prints.groupBy("fp").agg(F.min("doc_id").alias("first")), "distinct")
-    roots = components(linked_fingerprints(distinct.select("fp"), max_bits))
-    named = (distinct.join(roots, distinct.fp == roots.node, "left")
-             .select("fp", "first", F.coalesce("root", "fp").alias("root")))
-    least = named.groupBy("root").agg(F.min("first").alias("component"))
-    groups = stored(named.join(least, "root").select("fp", "component"), "groups")
-    return join_checked(prints, groups, "fp").select("doc_id", "fp", "component")
+    return _first_rows(docs, doc_id, text, words, max_bits).select(
+        "doc_id", "fp", F.col("first.doc_id").alias("component"))
 
 
 def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                          words: int = 3, max_bits: int = MAX_BITS) -> DataFrame:
-    """``docs`` with one document of each near-duplicate group, that with the smallest id.
+    """``docs`` with one row of each near-duplicate group, that with the smallest id.
 
-    Of rows that repeat an id one stays. All columns stay as they are.
+    Rows are told apart by id and text, so different texts stay though they share an id or have
+    none. All columns stay as they are.
     """
-    groups = near_duplicates(docs, doc_id, text, words, max_bits)
-    first = F.col("doc_id").eqNullSafe(F.col("component"))
-    ids = groups.groupBy("doc_id").agg(F.max(first).alias("stays"), F.count("*").alias("times"))
-    ids = stored(ids.where(~F.col("stays") | (F.col("times") > 1)), "duplicate-ids")
-    gone = ids.where(~F.col("stays")).select(F.col("doc_id").alias("gone_id"))
-    out = join_checked(docs, gone, docs[doc_id].eqNullSafe(gone.gone_id), "left_anti")
-    repeats = ids.where("stays").limit(1).count() > 0
-    return out.dropDuplicates([doc_id]) if repeats else out
+    rows = _first_rows(docs, doc_id, text, words, max_bits)
+    first = (F.col("doc_id").eqNullSafe(F.col("first.doc_id"))
+             & (F.col("text_hash") == F.col("first.text_hash")))
+    keys = rows.groupBy(F.col("doc_id").alias("key_id"), F.col("text_hash").alias("key_hash")).agg(
+        F.max(first).alias("stays"), F.count("*").alias("times"))
+    keys = stored(keys.where(~F.col("stays") | (F.col("times") > 1)), "duplicate-rows")
+    keyed = packed(docs, id=docs[doc_id], hash=F.xxhash64(docs[text]))
+    same = keyed.id.eqNullSafe(keys.key_id) & (keyed.hash == keys.key_hash)
+    out = unpacked(join_checked(keyed, keys, same, "left_anti"))
+    repeated = keys.where("stays")
+    if repeated.isEmpty():
+        return out
+    once = join_checked(keyed, repeated, same, "left_semi").dropDuplicates(["id", "hash"])
+    return out.union(unpacked(once))
