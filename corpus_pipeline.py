@@ -23,7 +23,7 @@ def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def without_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cuts the lines that over a tenth of a source's pages share; all documents stay, and
+    """Cuts the lines that over 6% of a source's pages share; all documents stay, and
     ``n_chars`` follows the text."""
     cut = line_dedup.drop_boilerplate(docs, host="source")
     return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))

@@ -13,7 +13,7 @@ from portolan.storage import new_run_folder
 
 
 def without_boilerplate(spark: SparkSession, root: str) -> DataFrame:
-    """Documents without the lines that over a tenth of their source's pages share:
+    """Documents without the lines that over 6% of their source's pages share:
     ``doc_id``, ``text`` that stays, ``n_lines_cut``."""
     docs = read(spark, root, "documents").select("doc_id", "source", "text",
                                                  F.col("text").alias("before"))
