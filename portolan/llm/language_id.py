@@ -102,14 +102,19 @@ def train(labelled: DataFrame, text: str = "text", lang: str = "lang",
           least_share: float = 0.25) -> LanguageFilters:
     """Learns filters from rows that have both a text and a language.
 
-    Fits on about ``max_texts`` rows, drawn by a hash of the text so that reruns agree. A
+    Fits on about ``max_texts`` rows of each language, so that rare ones are learned however many
+    rows there are; they are drawn by a hash of the text so that reruns agree. A
     language's filter gets its ``max_grams`` most frequent n-grams, but none that is used over
     1 / ``least_share`` times as much in another language, since quotations carry those in.
     """
     rows = labelled.where(F.col(lang).isNotNull() & F.col(text).isNotNull()).select(
         F.col(lang).alias("lang"), F.col(text).alias("text"))
-    share = max_texts / max(max_texts, rows.count())
-    sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
+    sizes = {r.lang: r["count"] for r in rows.groupBy("lang").count().collect()}
+    if not sizes:
+        return LanguageFilters.build({})
+    share = F.create_map(*[F.lit(x) for name, n in sizes.items()
+                           for x in (name, max_texts / max(max_texts, n))])
+    sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 40)) < share[F.col("lang")] * (1 << 40))
 
     def counted(name: str, parts: list[np.ndarray]) -> pd.DataFrame:
         grams, n = np.unique(np.concatenate(parts), return_counts=True)
