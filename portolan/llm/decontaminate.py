@@ -1,9 +1,11 @@
 """Finds benchmark passages in training texts, paraphrased or edited copies included.
 
-Every five-word sequence of a benchmark item is a possible seed. How many documents hold each
-sequence is counted over the whole corpus, and those much more common than the item's rarest
-are stock phrases and dropped. A document that holds a seed is aligned with the item around it
-(Smith-Waterman over words), and the share of the item that the alignment covers is the score.
+Every pair of neighbouring words of a benchmark item is a possible seed. An alignment of M equal
+words and E edits keeps at least M - E - 1 pairs whole, so a copy that reaches the least score has
+a known number of the item's pairs. Some of them are then among the item's rarest, which serve as
+seeds; how many documents hold each pair is counted over the whole corpus. A document that holds a
+seed and enough other pairs close by is aligned with the item there (Smith-Waterman over words),
+and the share of the item that the alignment covers is the score.
 
 Texts are read twice and never exchanged; only counts and matches are.
 """
@@ -11,6 +13,7 @@ Texts are read twice and never exchanged; only counts and matches are.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import ceil
 
 import numpy as np
 import pandas as pd
@@ -20,7 +23,7 @@ from pyspark.sql import functions as F
 
 from portolan.llm.tables import join_checked, stored
 
-SEED_WORDS = 5
+SEED_WORDS = 2
 MIN_SCORE = 0.5
 #: Benchmark items that one pass over the texts looks for; more items take more passes.
 ITEMS_PER_PASS = 50_000
@@ -48,28 +51,37 @@ def sequence_hashes(words: np.ndarray, n: int = SEED_WORDS) -> np.ndarray:
 
 
 class Seeds:
-    """Sequences of benchmark items, for fast lookup in texts.
+    """Word pairs of benchmark items, for fast lookup in texts.
 
-    ``grams`` are distinct and sorted; ``sources[i]`` lists (item, place in the item) of each.
+    ``grams`` are distinct and sorted; ``parts[k]`` has the number of the pair at each place of item
+    k, of which a copy holds at least ``least[k]``. ``holders`` lists the items that each seed
+    stands for: an item's seeds are so many of its rarest pairs, by ``counts``, that a copy cannot
+    do without all of them.
     """
 
     BITS = 22
 
-    def __init__(self, items: list[np.ndarray], allowed: set[int] | None = None):
-        self.items = items
-        places: dict[int, list[tuple[int, int]]] = {}
-        for k, words in enumerate(items):
-            for at, gram in enumerate(sequence_hashes(words).tolist()):
-                if allowed is None or (k, gram) in allowed:
-                    places.setdefault(gram, []).append((k, at))
-        self.grams = np.array(sorted(places), np.uint64)
-        self.sources = [places[g] for g in self.grams.tolist()]
+    def __init__(self, items: list[np.ndarray], min_score: float = MIN_SCORE,
+                 counts: np.ndarray | None = None):
+        self.items, self.min_score = items, min_score
+        grams = [sequence_hashes(words) for words in items]
+        self.grams = np.unique(np.concatenate([np.zeros(0, np.uint64), *grams]))
+        self.parts = [np.searchsorted(self.grams, g) for g in grams]
+        self.least = [max(1, ceil(min_score * len(words) - 1e-9) - 1) for words in items]
+        counts = np.zeros(len(self.grams), np.int64) if counts is None else counts
+        self.holders: dict[int, list[int]] = {}
+        for k, (part, least) in enumerate(zip(self.parts, self.least)):
+            rarest = part[np.argsort(counts[part], kind="stable")][:len(part) - least + 1]
+            for seed in set(rarest.tolist()):
+                self.holders.setdefault(seed, []).append(k)
+        self.is_seed = np.zeros(len(self.grams), bool)
+        self.is_seed[list(self.holders)] = True
         self.short = sorted({len(w) for w in items if 0 < len(w) < SEED_WORDS})
         self.maybe = np.zeros(1 << self.BITS, bool)
         self.maybe[self.grams >> np.uint64(64 - self.BITS)] = True
 
     def found(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Places in ``words`` where a seed stands, and the seeds' numbers."""
+        """Places in ``words`` where a pair of some item stands, and the pairs' numbers."""
         at, number = [], []
         for n in [*self.short, SEED_WORDS]:
             if len(words) < n or not len(self.grams):
@@ -101,17 +113,37 @@ def align(item: np.ndarray, words: np.ndarray) -> tuple[int, int]:
     return best, end
 
 
+def _near_copies(at: np.ndarray, number: np.ndarray, seeds: Seeds, item: int,
+                 slack: int) -> list[int]:
+    """Where copies of an item may begin: places, less those in the item, of its pairs that have
+    enough others within ``slack``. ``number`` is sorted."""
+    part, least = seeds.parts[item], seeds.least[item]
+    low, high = np.searchsorted(number, part), np.searchsorted(number, part, "right")
+    begins = np.sort(np.concatenate([at[a:b] - k for k, (a, b) in enumerate(
+        zip(low.tolist(), high.tolist()))]))
+    until = np.searchsorted(begins, begins + slack, "right")
+    first = np.flatnonzero(until - np.arange(len(begins)) >= least)
+    change = np.zeros(len(begins) + 1, np.int64)
+    np.add.at(change, first, 1)
+    np.add.at(change, until[first], -1)
+    return np.unique(begins[np.cumsum(change[:-1]) > 0]).tolist()
+
+
 def matches(words: np.ndarray, seeds: Seeds) -> Iterator[tuple[int, float, int]]:
-    """(item, score, end word) of every item that has a seed in a text; its best place only."""
+    """(item, score, end word) of every item that may have a copy in a text; its best place only."""
     at, number = seeds.found(words)
-    starts: dict[int, list[int]] = {}
-    for place, seed in zip(at.tolist(), number.tolist()):
-        for item, offset in seeds.sources[seed]:
-            starts.setdefault(item, []).append(place - offset)
-    for item, diagonals in sorted(starts.items()):
+    order = np.argsort(number, kind="stable")
+    at, number = at[order], number[order]
+    held = np.zeros(len(seeds.grams), bool)
+    held[number] = True
+    items = {k for seed in np.unique(number[seeds.is_seed[number]]).tolist()
+             for k in seeds.holders[seed]}
+    for item in sorted(items):
+        if np.count_nonzero(held[seeds.parts[item]]) < seeds.least[item]:
+            continue
         target = seeds.items[item]
-        slack, best, end = len(target) // 2 + 1, 0, 0
-        diagonals, first = sorted(set(diagonals)), None
+        slack, best, end = int((1 - seeds.min_score) * len(target)) + 1, 0, 0
+        diagonals, first = _near_copies(at, number, seeds, item, slack), None
         for k, d in enumerate(diagonals):
             first = d if first is None else first
             if k + 1 < len(diagonals) and diagonals[k + 1] - d <= slack:
@@ -121,11 +153,12 @@ def matches(words: np.ndarray, seeds: Seeds) -> Iterator[tuple[int, float, int]]
             if score > best:
                 best, end = score, low + stop
             first = None
-        yield item, best / len(target), end
+        if best:
+            yield item, best / len(target), end
 
 
-def _rare(docs: DataFrame, items: list[np.ndarray], factor: float, slack: int) -> set:
-    """(item, sequence) pairs that are not much more common than the item's rarest."""
+def _counts(docs: DataFrame, items: list[np.ndarray]) -> np.ndarray:
+    """How many documents hold each word pair of some items."""
     seeds = Seeds(items)
 
     def held(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -139,12 +172,7 @@ def _rare(docs: DataFrame, items: list[np.ndarray], factor: float, slack: int) -
     for row in (docs.mapInPandas(held, "seed long, n long").groupBy("seed")
                 .agg(F.sum("n").alias("n")).toLocalIterator()):
         counts[row.seed] = row.n
-    uses: dict[int, list[tuple[int, int]]] = {}
-    for gram, n, sources in zip(seeds.grams.tolist(), counts.tolist(), seeds.sources):
-        for item in {k for k, _ in sources}:
-            uses.setdefault(item, []).append((n, gram))
-    return {(item, gram) for item, found in uses.items() for n, gram in found
-            if n <= factor * min(m for m, _ in found) + slack}
+    return counts
 
 
 def _search(seeds: Seeds, names: list, min_score: float, kind: str):
@@ -159,14 +187,13 @@ def _search(seeds: Seeds, names: list, min_score: float, kind: str):
 
 def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id",
                             text: str = "text", min_score: float = MIN_SCORE,
-                            rare_factor: float = 20.0, rare_slack: int = 1000,
                             items_per_pass: int = ITEMS_PER_PASS) -> DataFrame:
     """One row for each document and benchmark item that it holds.
 
     Returns ``doc_id``, ``item_id``, ``score`` (aligned matches less edits, divided by the
-    item's words; at least ``min_score``) and ``end_word``, where the passage ends. A sequence
-    is a seed if at most ``rare_factor`` times as many documents hold it as the item's rarest
-    one, plus ``rare_slack``. ``benchmark`` has ``item_id`` and ``text``; it is read in parts of
+    item's words; at least ``min_score``) and ``end_word``, where the passage ends. Every copy
+    that reaches ``min_score`` is found, however many documents hold it; of an item of two words,
+    both must stand together. ``benchmark`` has ``item_id`` and ``text``; it is read in parts of
     ``items_per_pass`` items, so that what each executor holds stays bounded. Items and texts
     that are null or have no words match nothing; repeated rows each get their own matches.
     """
@@ -182,8 +209,7 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, doc_id: str =
             parts[-1].append((item.item_id, words))
     for part in parts:
         names, items = [p[0] for p in part], [p[1] for p in part]
-        seeds = Seeds(items, _rare(rows.select("text"), items, rare_factor, rare_slack)
-                      if items else None)
+        seeds = Seeds(items, min_score, _counts(rows.select("text"), items) if items else None)
 
         some = rows.select("doc_id", F.inline(_search(seeds, names, min_score, kind)("text")))
         out = some if out is None else out.union(some)
