@@ -1,6 +1,7 @@
 """Finds licence statements in texts by an exact set-similarity join with templates.
 
-A line states a licence if it holds at least a given share of a template's words. Words are
+A line states a licence if it holds at least a given share of a template's words, among them
+those that name the licence. Words are
 ordered by how many documents hold them, rarest first. If a line and a template share enough
 words, one of the template's few rarest words must be among them, so lines and templates are
 joined on those only; the number of words on either side, and of those that follow a shared
@@ -33,6 +34,8 @@ TEMPLATES = [
             "are permitted provided that the following conditions are met"),
     ("mpl", "subject to the terms of the Mozilla Public License"),
 ]
+#: Words that tell licences apart: a statement must hold all of these that its template has.
+NAMES = frozenset("mit apache bsd general mozilla cc by sa nc noncommercial".split())
 #: Names that state a licence wherever their words stand side by side.
 PHRASES = [("mit license", "mit"), ("apache license", "apache"),
            ("general public license", "gpl")]
@@ -78,11 +81,12 @@ def matching_lines(candidates: DataFrame, frequency: dict[str, int],
     index = []
     for number, (label, _, need, tokens) in enumerate(templates):
         tokens = sorted(tokens, key=rank.get)
-        index += [(t, number, label, len(tokens), need, len(tokens) - i, tokens)
+        index += [(t, number, label, len(tokens), need, len(tokens) - i, tokens,
+                   [n for n in tokens if n in NAMES])
                   for i, t in enumerate(tokens[:len(tokens) - need + 1])]
     prefixes = candidates.sparkSession.createDataFrame(
         index, "token string, template int, label string, size int, need int, left int, "
-               "tokens array<string>")
+               "tokens array<string>, names array<string>")
     lines = candidates.select("row", F.posexplode(F.split("text", "\n")).alias("line", "part"))
     known = lines.select("row", "line", F.array_intersect(_literal(order), words(F.col("part")))
                          .alias("known")).where(F.size("known") > 0)
@@ -91,7 +95,8 @@ def matching_lines(candidates: DataFrame, frequency: dict[str, int],
             .where((F.size("known") >= F.col("need"))
                    & (F.least("left", F.size("known") - F.col("at")) >= F.col("need")))
             .withColumn("shared", F.array_intersect("known", "tokens"))
-            .where(F.size("shared") >= F.col("need"))
+            .where((F.size("shared") >= F.col("need"))
+                   & (F.size(F.array_except("names", "shared")) == 0))
             .select("row", "line", "template", "label", "shared",
                     (F.size("shared") / F.col("size")).alias("containment")).distinct())
 
@@ -120,7 +125,7 @@ def find_licenses(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                   min_containment: float = 0.8) -> DataFrame:
     """One row for each document: ``doc_id``, ``n_words``, ``places`` (where each phrase begins:
     array of ``at``, ``label``), ``labels`` of the templates that some line holds to at least
-    ``min_containment`` (the most specific ones of each line), and ``containment``, the highest
+    ``min_containment``, naming words included (the most specific ones of each line), and ``containment``, the highest
     share reached.
 
     Case of A-Z and punctuation do not matter. Null texts count as empty; documents without a
@@ -138,7 +143,9 @@ def find_licenses(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     read = read.select("*", F.array_intersect("words", _literal(vocabulary)).alias("known"))
     possible = F.lit(False)
     for *_, need, tokens in known:
-        possible = possible | (F.size(F.array_intersect("known", _literal(tokens))) >= need)
+        names = _literal([t for t in tokens if t in NAMES])
+        possible = possible | ((F.size(F.array_intersect("known", _literal(tokens))) >= need)
+                               & (F.size(F.array_except(names, "known")) == 0))
     for phrase, _ in phrases:
         possible = possible | F.forall(_literal(phrase.split()),
                                        lambda t: F.array_contains("words", t))
