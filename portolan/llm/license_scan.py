@@ -6,6 +6,9 @@ ordered by how many documents hold them, rarest first. If a line and a template
 words, one of the template's few rarest words must be among them, so lines and templates are
 joined on those only; the number of words on either side, and of those that follow a shared
 one, rule out most pairs before the exact count. Only DataFrame functions are used.
+
+A statement that is wrapped over several lines crosses a line end. So the words around each line
+end, as many as the template has on either side, are compared like a line.
 """
 
 from __future__ import annotations
@@ -40,13 +43,15 @@ NAMES = frozenset("mit apache bsd general mozilla cc by sa nc noncommercial".spl
 PHRASES = [("mit license", "mit"), ("apache license", "apache"),
            ("general public license", "gpl")]
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+#: The same, but with each line end as a word of its own.
+BETWEEN_WORDS_AND_ENDS = r"[\x00-\x09\x0B-\x2F\x3A-\x60\x7B-\x7F]+|(?<=\n)|(?=\n)"
 
 
-def words(text: Column) -> Column:
+def words(text: Column, between: str = BETWEEN_WORDS) -> Column:
     """Words of a text in order: runs of digits, a-z (A-Z lower-cased) and non-ASCII
     characters."""
     lower = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-    return F.array_remove(F.split(lower, BETWEEN_WORDS), "")
+    return F.array_remove(F.split(lower, between), "")
 
 
 def _literal(tokens) -> Column:
@@ -68,33 +73,57 @@ def phrase_places(tokens: Column, phrase: str) -> Column:
                       F.array().cast("array<int>"))
 
 
+def line_ends(texts: DataFrame, reach: int) -> DataFrame:
+    """``row``, ``line`` (from -1 down) and the words ``around`` each line end of ``text`` that has
+    words on both sides: ``reach`` before it, empty ones where the text begins, and up to
+    ``reach`` after it."""
+    marked = texts.select("row", words(F.col("text"), BETWEEN_WORDS_AND_ENDS).alias("marked"))
+    ends = F.array_compact(F.transform("marked", lambda w, i: F.when(w == "\n", i)))
+    before = F.array_distinct(F.transform(ends, lambda at, i: at - i))
+    padded = F.concat(F.array_repeat(F.lit(""), reach), F.array_remove("marked", "\n"))
+    return (marked.select("row", padded.alias("padded"), F.explode(before).alias("before"))
+            .where((F.col("before") > 0) & (F.col("before") < F.size("padded") - reach))
+            .select("row", (-F.col("before")).alias("line"),
+                    F.slice("padded", F.col("before") + 1, F.lit(2 * reach)).alias("around")))
+
+
 def matching_lines(candidates: DataFrame, frequency: dict[str, int],
-                   templates: list[tuple[str, str, int, list[str]]]) -> DataFrame:
-    """The join: ``row``, ``line`` (from 0), ``template``, ``label``, the ``shared`` words and
-    ``containment``, their share of the template's.
+                   templates: list[tuple[str, int, int, list[str]]]) -> DataFrame:
+    """The join: ``row``, ``line`` (from 0; line ends below), ``template``, ``label``, the
+    ``shared`` words and ``containment``, their share of the template's.
 
-    ``candidates`` has ``row`` and ``text``; each template its label, text, the number of its
-    words that must be met, and its distinct words.
+    ``candidates`` has ``row`` and ``text``; each template its label, its length in words, the
+    number of its words that must be met, and its distinct words.
     """
     order = sorted(frequency, key=lambda t: (frequency[t], t))
     rank = {t: i for i, t in enumerate(order)}
     index = []
-    for number, (label, _, need, tokens) in enumerate(templates):
+    for number, (label, length, need, tokens) in enumerate(templates):
         tokens = sorted(tokens, key=rank.get)
-        index += [(t, number, label, len(tokens), need, len(tokens) - i, tokens,
+        index += [(t, number, label, length, len(tokens), need, len(tokens) - i, tokens,
                    [n for n in tokens if n in NAMES])
                   for i, t in enumerate(tokens[:len(tokens) - need + 1])]
     prefixes = candidates.sparkSession.createDataFrame(
-        index, "token string, template int, label string, size int, need int, left int, "
+        index, "token string, template int, label string, length int, size int, need int, left int, "
                "tokens array<string>, names array<string>")
     lines = candidates.select("row", F.posexplode(F.split("text", "\n")).alias("line", "part"))
-    known = lines.select("row", "line", F.array_intersect(_literal(order), words(F.col("part")))
-                         .alias("known")).where(F.size("known") > 0)
-    tokens = known.select("row", "line", "known", F.posexplode("known").alias("at", "token"))
+    reach = max((length for _, length, *_ in templates), default=1)
+    lines = lines.select("row", "line", words(F.col("part")).alias("words"),
+                         F.lit(None).cast("array<string>").alias("around"))
+    ends = line_ends(candidates, reach).select("row", "line", F.col("around").alias("words"),
+                                               "around")
+    known = lines.union(ends).select(
+        "row", "line", "around", F.array_intersect(_literal(order), "words").alias("known")
+    ).where(F.size("known") >= min((need for _, _, need, _ in templates), default=1))
+    tokens = known.select("row", "line", "around", "known",
+                          F.posexplode("known").alias("at", "token"))
+    shared = F.array_intersect("known", "tokens")
+    near = F.slice("around", F.lit(reach + 1) - F.col("length"), 2 * F.col("length"))
     return (tokens.join(F.broadcast(prefixes), "token")
             .where((F.size("known") >= F.col("need"))
                    & (F.least("left", F.size("known") - F.col("at")) >= F.col("need")))
-            .withColumn("shared", F.array_intersect("known", "tokens"))
+            .withColumn("shared", F.when(F.col("around").isNull(), shared)
+                        .otherwise(F.array_intersect(shared, near)))
             .where((F.size("shared") >= F.col("need"))
                    & (F.size(F.array_except("names", "shared")) == 0))
             .select("row", "line", "template", "label", "shared",
@@ -124,7 +153,7 @@ def find_licenses(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                   phrases: list[tuple[str, str]] = PHRASES,
                   min_containment: float = 0.8) -> DataFrame:
     """One row for each document: ``doc_id``, ``n_words``, ``places`` (where each phrase begins:
-    array of ``at``, ``label``), ``labels`` of the templates that some line holds to at least
+    array of ``at``, ``label``), ``labels`` of the templates that some line, or the words around a line end, hold to at least
     ``min_containment``, naming words included (the most specific ones of each line), and ``containment``, the highest
     share reached.
 
@@ -135,8 +164,8 @@ def find_licenses(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     known = []
     for label, statement in templates:
         tokens = session.range(1).select(words(F.lit(statement)).alias("w")).first().w
-        tokens = list(dict.fromkeys(tokens))
-        known.append((label, statement, ceil(min_containment * len(tokens) - 1e-9), tokens))
+        length, tokens = len(tokens), list(dict.fromkeys(tokens))
+        known.append((label, length, ceil(min_containment * len(tokens) - 1e-9), tokens))
     vocabulary = sorted({t for *_, tokens in known for t in tokens})
     read = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(text, F.lit("")).alias("text"))
     read = read.select("*", words(F.col("text")).alias("words"))
