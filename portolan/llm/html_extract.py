@@ -136,13 +136,16 @@ def template(pages: list[list[tuple]]) -> set[tuple]:
 def main_texts(pages: list[str], min_pages: int = 4) -> list[str]:
     """Main text of each of some pages of one site.
 
-    Pages that share half of their article's blocks with an earlier one are copies, which teach
-    nothing about the template; without ``min_pages`` others no text is taken for template.
+    Pages that share half of their own blocks with an earlier one are copies, which teach nothing
+    about the template; without ``min_pages`` others no text is taken for template. Blocks that most
+    pages have are nobody's own.
     """
     parsed = [blocks(p) for p in pages]
+    texts = [{text for _, text, _, other in found if not other} for _, found in parsed]
+    holders = Counter(text for page in texts for text in page)
     learned, seen = [], []
-    for tokens, found in parsed:
-        own = {text for _, text, _, other in found if not other}
+    for (tokens, _), page in zip(parsed, texts):
+        own = {text for text in page if 2 * holders[text] <= len(pages)}
         if own and all(2 * len(own & s) < min(len(own), len(s)) for s in seen):
             seen.append(own)
             learned.append(tokens)
