@@ -3,11 +3,14 @@
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from portolan.llm import (decontaminate, html_extract, language_id, license_scan, line_dedup,
-                          mixing, quality_rules, secret_scan, simhash_dedup, warc)
+from portolan.llm import (clustering, decontaminate, html_extract, language_id, license_scan,
+                          line_dedup, mixing, quality_rules, secret_scan, simhash_dedup,
+                          url_filter, vector_codes, warc)
 from portolan.llm.tables import join_checked, read, stored
 from portolan.storage import new_run_folder
 
@@ -152,3 +155,42 @@ def document_licenses(spark: SparkSession, root: str) -> DataFrame:
         F.array_join(F.sort_array(named), ",").alias("base_labels"),
         F.array_join(F.sort_array(F.array_union(named, "labels")), ",").alias("labels"),
         F.when(F.size("places") > 0, 1.0).otherwise(F.col("containment")).alias("score"))
+
+
+def embedding_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Cluster of each usable embedding: ``vec_id``, ``cluster``, squared ``distance`` to its
+    centroid, that distance summed over the cluster (``cluster_inertia``) and over all
+    (``inertia``; both null beyond 64 bits), and ``centroid_sha256``, which names the centroid."""
+    found, centroids = clustering.cluster(read(spark, root, "embeddings"))
+    inertia = found.groupBy("cluster").agg(F.try_sum("distance").alias("d")).collect()
+    sums = {r.cluster: r.d for r in inertia}
+    total = None if None in sums.values() else sum(sums.values())
+    rows = [(number, sums[number], total if total is None or total < 1 << 63 else None,
+             sha256(",".join(map(str, centroids[number])).encode()).hexdigest())
+            for number in sorted(sums)]
+    named = spark.createDataFrame(
+        rows, "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
+    return found.join(F.broadcast(named), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def embedding_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Short code of each usable embedding: ``vec_id``, ``code``, its squared ``error``, the errors
+    summed over all vectors with the same label (``label_error``; null beyond 64 bits), and
+    ``codebooks_sha256``, which names the codebooks that decode it."""
+    found, books = vector_codes.encode(read(spark, root, "embeddings"))
+    by_label = stored(found.groupBy(F.col("label").alias("of_label")).agg(
+        F.try_sum("error").alias("label_error")), "label-errors")
+    return join_checked(found, by_label, found.label.eqNullSafe(by_label.of_label)).select(
+        "vec_id", "code", "error", "label_error",
+        F.lit(sha256(",".join(map(str, books.ravel())).encode()).hexdigest())
+        .alias("codebooks_sha256"))
+
+
+def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each page's address is allowed: ``page_id``, ``host``, ``path``, the site ``rule``
+    that decides (null: none does) and the ``verdict``, allow or block."""
+    url = F.col("url")
+    return (read(spark, root, "pages").select("page_id", "url", url_filter.judge(url).alias("found"))
+            .select("page_id", url_filter.host(url).alias("host"), url_filter.path(url).alias("path"),
+                    "found.rule", "found.verdict"))
