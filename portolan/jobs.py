@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from portolan import schemas
 from portolan.functions import file_period
-from portolan.plans import (analytics, cleaning, dimensions, estimates, facts, forecast,
-                            summaries, upkeep, warehouse)
+from portolan.plans import (aliases, analytics, cleaning, cube, dimensions, estimates, facts,
+                            forecast, stations, stays, summaries, unusual, upkeep, warehouse)
 from portolan.sources import files, roundtrip, sinks
 from portolan.sources.tables import read_table, table_path
 from portolan.storage import join_path, new_run_folder
@@ -85,6 +85,12 @@ def seasonal_temperatures(spark: SparkSession, root: str) -> DataFrame:
     return dimensions.seasonal_temperatures(read_table(spark, root, "temperatures"))
 
 
+def nearest_station_temperatures(spark: SparkSession, root: str) -> DataFrame:
+    """Seasonal temperatures of each home airport, from the nearest weather station."""
+    return stations.nearest_station_temperatures(read_table(spark, root, "airports"),
+                                                 read_table(spark, root, "temperatures"))
+
+
 def city_population(spark: SparkSession, root: str) -> DataFrame:
     """Population per (city, state code) from the demographics rows."""
     return dimensions.city_population(read_table(spark, root, "demographics"))
@@ -112,6 +118,13 @@ def dim_state_all_codes(spark: SparkSession, root: str) -> DataFrame:
                                           read_table(spark, root, "state_gdp"))
 
 
+def suggest_state_aliases(spark: SparkSession, root: str) -> DataFrame:
+    """For states whose abbreviated or misspelt names find no product figures, the product-table
+    name that each most resembles; :func:`dim_state_all_codes` takes them as aliases."""
+    return aliases.suggest_state_aliases(read_table(spark, root, "state_codes"),
+                                         read_table(spark, root, "state_gdp"))
+
+
 def dim_country(spark: SparkSession, root: str) -> DataFrame:
     """The country dimension."""
     return country(spark, root)
@@ -229,6 +242,20 @@ def average_stay_by_visa(spark: SparkSession, root: str) -> DataFrame:
     return analytics.average_stay_by_visa(fact(spark, root))
 
 
+def stay_survival_by_visa(spark: SparkSession, root: str) -> DataFrame:
+    """Per visa category and length of stay, the share of travellers who stay longer, and the
+    median stay; those who have not left yet count as well."""
+    return stays.stay_survival_by_visa(read_table(spark, root, "arrivals"), spark.read.parquet(
+        table_path(root, "exit_reports")))
+
+
+def unusual_port_days(spark: SparkSession, root: str, weeks: int = 4, threshold: float = 3
+                      ) -> DataFrame:
+    """Days on which a port had far more or far fewer arrivals than on the same weekday in the
+    weeks around."""
+    return unusual.unusual_port_days(fact(spark, root), weeks, threshold)
+
+
 def passengers_by_airline(spark: SparkSession, root: str) -> DataFrame:
     """Passengers per carrier code and name."""
     return analytics.passengers_by_airline(fact(spark, root), airlines(spark, root))
@@ -543,6 +570,15 @@ def publish_summaries(spark: SparkSession, root: str, location: str | None = Non
                                        join_path(where, "summaries"))
 
 
+def arrivals_cube(spark: SparkSession, root: str, least: int = 10, location: str | None = None
+                  ) -> DataFrame:
+    """Stores and returns the arrivals for every combination of port, state, visa category and
+    season that at least ``least`` share, totals included."""
+    path = join_path(_location(spark, "arrivals_cube", location), "arrivals_cube")
+    sinks.write_snapshot(cube.arrivals_cube(fact(spark, root), least), path)
+    return spark.read.parquet(path)
+
+
 #: Which countries send students to which states: counted by code first, then named.
 STUDENT_FLOWS = """
 with flows as (select immigrant_country, destination_state, count(*) as n

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def join_path(root: str, *parts: str) -> str:
@@ -63,3 +63,11 @@ def shared_folder(spark: SparkSession) -> str:
 def new_run_folder(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder below the shared folder for one run of a job."""
     return join_path(shared_folder(spark), "portolan", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Writes ``df`` below the shared folder and returns the written table, so that what follows
+    does not compute it again and outlives any executor."""
+    path = new_run_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
