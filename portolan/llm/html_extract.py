@@ -13,6 +13,7 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter, defaultdict
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -22,48 +23,89 @@ from portolan.llm.tables import join_checked, stored
 
 #: Pages and characters of html that are compared at once, on average.
 GROUP_PAGES, GROUP_CHARS = 32, 16 << 20
+#: Markup. What is not closed ends with the page, and a tag at the next ``<`` at the latest, so that
+#: no part of a page is read again for each tag before it.
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|title|textarea|noscript|template|svg|iframe|select)\b"
-    r"[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",
-    re.DOTALL | re.IGNORECASE)
+    r"[^>]*+(?:>.*?(?:</\1\s*+>|\Z)|\Z)|<[!?][^>]*+>?"
+    r"|<(/?)([a-zA-Z][\w:-]*+)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*+[\"']?)>?", re.DOTALL | re.IGNORECASE)
 ROLE = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo br cite code data del dfn em font i img ins kbd mark q s samp "
                    "small span strong sub sup time tt u var wbr".split())
 #: Elements that never hold main text, and names of classes, ids and roles that say the same.
-OTHER_ENDS = frozenset("nav footer aside form button dialog menu head".split())
+OTHER_ENDS = frozenset("nav footer aside button dialog menu head".split())
 OTHER_NAMES = frozenset(
     "ad ads adv advert adverts advertisement advertising sponsored sponsor promo promotion banner "
     "nav navbar navigation menu breadcrumb breadcrumbs pagination pager header masthead footer "
     "contentinfo complementary search sidebar aside widget notice notices cookie cookies consent "
     "gdpr alert popup modal overlay newsletter subscribe subscription signup login comment "
     "comments respond reply replies disqus share sharing social related recommended".split())
+ADVERTS = frozenset("ad ads adv advert adverts advertisement sponsored".split())
+#: First words of names that tell what an element has beside its text.
+BESIDE = frozenset("has with without no not is hide show".split())
 MAIN = frozenset(["article", "main"])
+#: Headings stay in an article though all articles of a site have them.
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 
-def _names(attributes: str) -> set[str]:
-    """Single words of an element's class, id and role."""
-    return {w.lower() for m in ROLE.finditer(attributes)
-            for w in re.findall(r"[A-Za-z][a-z]*|[A-Z]+(?![a-z])", " ".join(filter(None, m.groups())))}
+def _serves_other_ends(attributes: str, article: bool) -> bool:
+    """Whether an element's class, id or role says that it holds no main text.
+
+    A name tells by its first or last word (``cookie-notice``, ``left-sidebar``), or by one for
+    adverts anywhere. ``has-sidebar`` and the like say what stands beside, and the header of an
+    article belongs to it.
+    """
+    for m in ROLE.finditer(attributes):
+        for name in " ".join(filter(None, m.groups())).split():
+            words = [w.lower() for w in re.findall(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])", name)]
+            if not words or words[0] in BESIDE:
+                continue
+            told = {words[0], words[-1], "".join(words)} & OTHER_NAMES | ADVERTS.intersection(words)
+            if told - ({"header", "masthead"} if article else set()):
+                return True
+    return False
+
+
+class Element(NamedTuple):
+    """An open element: whether it lies in an article, and serves other ends within the article or
+    around it; and the number of the form around it, from 1."""
+
+    tag: str
+    article: bool = False
+    other: bool = False
+    around: bool = False
+    form: int = 0
+
+
+class Block(NamedTuple):
+    """A text block: its token's number, its text, and what its element says."""
+
+    token: int
+    text: str
+    article: bool
+    other: bool
+    around: bool
 
 
-def blocks(page: str) -> tuple[list[tuple], list[tuple[int, str, bool, bool]]]:
-    """Tokens of a page, and its text blocks: (token number, text, in the article, other ends).
+def blocks(page: str) -> tuple[list[tuple], list[Block]]:
+    """Tokens of a page, and its text blocks.
 
     A block ends at tags other than inline ones. Character references are decoded and white
-    space becomes single spaces.
+    space becomes single spaces. A form serves other ends unless it holds a title or an article:
+    then it is a frame around the page.
     """
     tokens, found, parts = [], [], []
-    stack: list[tuple[str, bool, bool]] = [("", False, False)]
+    stack, opened, frames = [Element("")], Counter(), {0}
 
     def close():
         text = " ".join(html.unescape("".join(parts)).split())
         parts.clear()
         if text:
-            tokens.append((stack[-1][0], text))
-            found.append((len(tokens) - 1, text, stack[-1][1], stack[-1][2]))
+            tokens.append((stack[-1].tag, text))
+            found.append((len(tokens) - 1, text, stack[-1]))
 
-    at = 0
+    at, forms = 0, 0
     for m in MARKUP.finditer(page):
         parts.append(page[at:m.start()])
         at = m.end()
@@ -74,25 +116,37 @@ def blocks(page: str) -> tuple[list[tuple], list[tuple[int, str, bool, bool]]]:
             if tag == "br":
                 parts.append(" ")
             # Followed only from one that serves other ends until that one is closed.
-            if tag in VOID or not any(e[0] == tag for e in stack) and (
-                    m[2] or not _names(m[4]) & OTHER_NAMES):
+            if tag in VOID or not opened[tag] and (
+                    m[2] or not _serves_other_ends(m[4], stack[-1].article)):
                 continue
         close()
         if m[2]:
-            depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag), 0)
-            if depth:
-                del stack[depth:]
+            while opened[tag]:
+                last = stack.pop().tag
+                opened[last] -= 1
+                if last == tag:
+                    break
         elif tag not in VOID and not m[4].endswith("/"):
-            if tag in ("p", "li", "dt", "dd", "tr", "td", "th", "option", "a") and stack[-1][0] == tag:
-                stack.pop()
-            _, article, other = stack[-1]
-            named = tag not in MAIN and tag not in ("html", "body") and _names(m[4]) & OTHER_NAMES
-            stack.append((tag, article or tag in MAIN, other or bool(named) or tag in OTHER_ENDS
-                          or tag == "header" and not article))
-        tokens.append((stack[-1][0], "/" + tag if m[2] else "<" + tag))
+            if tag in ("p", "li", "dt", "dd", "tr", "td", "th", "option", "a") and stack[-1].tag == tag:
+                opened[stack.pop().tag] -= 1
+            _, article, other, around, form = stack[-1]
+            if tag == "form":
+                forms += 1
+                form = forms
+            if tag in MAIN or tag == "h1":
+                frames.add(form)
+            if tag in MAIN and not article:
+                article, other, around = True, False, around or other
+            elif tag not in MAIN and tag not in ("html", "body"):
+                other = (other or tag in OTHER_ENDS or tag == "header" and not article
+                         or _serves_other_ends(m[4], article))
+            stack.append(Element(tag, article, other, around, form))
+            opened[tag] += 1
+        tokens.append((stack[-1].tag, "/" + tag if m[2] else "<" + tag))
     parts.append(page[at:])
     close()
-    return tokens, found
+    return tokens, [Block(n, text, e.article, e.other or e.form not in frames, e.around)
+                    for n, text, e in found]
 
 
 def template(pages: list[list[tuple]]) -> set[tuple]:
@@ -141,7 +195,7 @@ def main_texts(pages: list[str], min_pages: int = 4) -> list[str]:
     pages have are nobody's own.
     """
     parsed = [blocks(p) for p in pages]
-    texts = [{text for _, text, _, other in found if not other} for _, found in parsed]
+    texts = [{b.text for b in found if not b.other and not b.around} for _, found in parsed]
     holders = Counter(text for page in texts for text in page)
     learned, seen = [], []
     for (tokens, _), page in zip(parsed, texts):
@@ -152,10 +206,14 @@ def main_texts(pages: list[str], min_pages: int = 4) -> list[str]:
     constant = template(learned) if len(learned) >= min_pages else set()
     out = []
     for tokens, found in parsed:
-        slots = [f for f in found if tokens[f[0]] not in constant and not f[3]]
-        article = [f for f in slots if f[2]]
-        whole = any(t[1] in ("<article", "<main") for t in tokens)
-        out.append("\n".join(f[1] for f in (article if whole else slots)))
+        slots = [b for b in found if not b.other and (
+            tokens[b.token] not in constant or b.article and tokens[b.token][0] in HEADINGS)]
+        main = [b for b in slots if b.article and not b.around]
+        if not main:
+            # Either there is no article, or all stand in elements that serve other ends.
+            main = max([b for b in slots if not b.around and not b.article],
+                       [b for b in slots if b.article], key=lambda x: sum(len(b.text) for b in x))
+        out.append("\n".join(b.text for b in main))
     return out
 
 
