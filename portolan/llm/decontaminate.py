@@ -25,6 +25,9 @@ from portolan.llm.tables import join_checked, stored
 
 SEED_WORDS = 2
 MIN_SCORE = 0.5
+#: Words, less edits, that a copy keeps at least. Shorter items match only as a whole: half of a short
+#: question stands in ordinary text.
+MIN_WORDS = 6
 #: Benchmark items that one pass over the texts looks for; more items take more passes.
 ITEMS_PER_PASS = 50_000
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -63,11 +66,13 @@ class Seeds:
 
     def __init__(self, items: list[np.ndarray], min_score: float = MIN_SCORE,
                  counts: np.ndarray | None = None):
-        self.items, self.min_score = items, min_score
+        self.items = items
         grams = [sequence_hashes(words) for words in items]
         self.grams = np.unique(np.concatenate([np.zeros(0, np.uint64), *grams]))
         self.parts = [np.searchsorted(self.grams, g) for g in grams]
-        self.least = [max(1, ceil(min_score * len(words) - 1e-9) - 1) for words in items]
+        self.needed = [min(1.0, max(min_score, MIN_WORDS / max(len(words), 1))) for words in items]
+        self.least = [max(1, ceil(needed * len(words) - 1e-9) - 1)
+                      for needed, words in zip(self.needed, items)]
         counts = np.zeros(len(self.grams), np.int64) if counts is None else counts
         self.holders: dict[int, list[int]] = {}
         for k, (part, least) in enumerate(zip(self.parts, self.least)):
@@ -142,7 +147,7 @@ def matches(words: np.ndarray, seeds: Seeds) -> Iterator[tuple[int, float, int]]
         if np.count_nonzero(held[seeds.parts[item]]) < seeds.least[item]:
             continue
         target = seeds.items[item]
-        slack, best, end = int((1 - seeds.min_score) * len(target)) + 1, 0, 0
+        slack, best, end = int((1 - seeds.needed[item]) * len(target)) + 1, 0, 0
         diagonals, first = _near_copies(at, number, seeds, item, slack), None
         for k, d in enumerate(diagonals):
             first = d if first is None else first
@@ -175,13 +180,13 @@ def _counts(docs: DataFrame, items: list[np.ndarray]) -> np.ndarray:
     return counts
 
 
-def _search(seeds: Seeds, names: list, min_score: float, kind: str):
+def _search(seeds: Seeds, names: list, kind: str):
     """A function of texts that gives each one's matches."""
     @F.pandas_udf(kind)
     def search(texts: pd.Series) -> pd.Series:
         return pd.Series([[{"item_id": names[item], "score": score, "end_word": end}
                            for item, score, end in matches(word_hashes(t), seeds)
-                           if score >= min_score] for t in texts], dtype=object)
+                           if score >= seeds.needed[item]] for t in texts], dtype=object)
     return search
 
 
@@ -192,28 +197,30 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, doc_id: str =
 
     Returns ``doc_id``, ``item_id``, ``score`` (aligned matches less edits, divided by the
     item's words; at least ``min_score``) and ``end_word``, where the passage ends. Every copy
-    that reaches ``min_score`` is found, however many documents hold it; of an item of two words,
-    both must stand together. ``benchmark`` has ``item_id`` and ``text``; it is read in parts of
-    ``items_per_pass`` items, so that what each executor holds stays bounded. Items and texts
+    that reaches ``min_score`` and keeps ``MIN_WORDS`` words is found, however many documents hold
+    it; items of up to so many words must stand there whole. ``benchmark`` has ``item_id`` and
+    ``text``; it is read in parts of ``items_per_pass`` items, each searched for before the next is
+    read, so that what the driver and each executor hold stays bounded. Items and texts
     that are null or have no words match nothing; repeated rows each get their own matches.
     """
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).where(
         F.col("text").isNotNull())
     kind = (f"array<struct<item_id:{benchmark.schema['item_id'].dataType.simpleString()},"
             "score:double,end_word:bigint>>")
-    parts, out = [[]], None
-    for item in benchmark.select("item_id", "text").toLocalIterator():
-        if len(words := word_hashes(item.text)):
-            if len(parts[-1]) >= items_per_pass:
-                parts.append([])
-            parts[-1].append((item.item_id, words))
-    for part in parts:
+    def search(part: list[tuple]) -> DataFrame:
         names, items = [p[0] for p in part], [p[1] for p in part]
         seeds = Seeds(items, min_score, _counts(rows.select("text"), items) if items else None)
+        return rows.select("doc_id", F.inline(_search(seeds, names, kind)("text")))
 
-        some = rows.select("doc_id", F.inline(_search(seeds, names, min_score, kind)("text")))
-        out = some if out is None else out.union(some)
-    return out
+    part, out = [], None
+    for item in benchmark.select("item_id", "text").toLocalIterator():
+        if len(words := word_hashes(item.text)):
+            if len(part) >= items_per_pass:
+                found = stored(search(part), "passages")
+                out, part = found if out is None else out.union(found), []
+            part.append((item.item_id, words))
+    last = search(part)
+    return last if out is None else out.union(last)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text",

@@ -57,7 +57,7 @@ def _slots(grams: np.ndarray, bits: int) -> list[np.ndarray]:
 
 @dataclass
 class LanguageFilters:
-    """``masks[slot]`` has bit i set where the filter of ``languages[i]`` is set."""
+    """Bit i % 64 of ``masks[slot, i // 64]`` is set where the filter of ``languages[i]`` is set."""
 
     languages: list[str]
     masks: np.ndarray
@@ -66,21 +66,23 @@ class LanguageFilters:
     def build(cls, grams: dict[str, np.ndarray], spare: int = 10) -> LanguageFilters:
         """Filters of each language's n-grams, with ``spare`` slots for each n-gram."""
         languages = sorted(grams)
-        if len(languages) > 64:
-            raise ValueError("a mask has room for 64 languages")
         most = max((len(g) for g in grams.values()), default=1)
-        masks = np.zeros(1 << max(10, int(most * spare - 1).bit_length()), np.uint64)
+        masks = np.zeros((1 << max(10, int(most * spare - 1).bit_length()),
+                          max(1, -(-len(languages) // 64))), np.uint64)
         for i, name in enumerate(languages):
             for slots in _slots(grams[name], len(masks).bit_length() - 1):
-                masks[slots] |= np.uint64(1 << i)
+                masks[slots, i // 64] |= np.uint64(1 << i % 64)
         return cls(languages, masks)
 
     def false_positives(self) -> np.ndarray:
         """For each language, the chance that a foreign n-gram passes its filter."""
-        one = np.uint64(1)
-        return np.array([np.mean(self.masks >> np.uint64(i) & one) ** PROBES
+        return np.array([np.mean(self._holds(self.masks, i)) ** PROBES
                          for i in range(len(self.languages))])
 
+    @staticmethod
+    def _holds(masks: np.ndarray, i: int) -> np.ndarray:
+        return masks[:, i // 64] & np.uint64(1 << i % 64) != 0
+
     def shares(self, text: str, false_positives: np.ndarray) -> np.ndarray | None:
         """Corrected share of the text's n-grams in each language; None without letters."""
         hits, total = np.zeros(len(self.languages)), 0
@@ -89,8 +91,7 @@ class LanguageFilters:
             found = self.masks[first]
             for slots in rest:
                 found &= self.masks[slots]
-            hits += [np.count_nonzero(found & np.uint64(1 << i))
-                     for i in range(len(self.languages))]
+            hits += [np.count_nonzero(self._holds(found, i)) for i in range(len(self.languages))]
             total += len(grams)
         if not total:
             return None

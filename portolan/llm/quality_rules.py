@@ -15,6 +15,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from portolan.llm.tables import stored
+
 SYMBOLS = b"#*$%&|<>"
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_distinct",
           "n_upper")
@@ -137,13 +139,17 @@ class QualityModel:
 def train(labelled: DataFrame, max_rows: int = 50_000, max_loss: float = 0.005) -> QualityModel:
     """Fits forest and threshold on about ``max_rows`` rows of ``COUNTS`` and ``good``.
 
-    Give it rows that pass the fixed rules. They are drawn by a hash of their counts. The threshold is the one that best separates
-    bad from good rows among those that reject at most ``max_loss`` of the good ones. Without
-    good and bad rows nothing is rejected.
+    Give it rows that pass the fixed rules. Equal rows are counted and drawn together, each as often
+    as its share of the sample, so repeats neither crowd the sample nor fall out of it. The
+    threshold is the one that best separates bad from good rows among those that reject at most
+    ``max_loss`` of the good ones. Without good and bad rows nothing is rejected.
     """
-    share = max_rows / max(max_rows, labelled.count())
-    rows = labelled.where(F.pmod(F.xxhash64(*COUNTS), F.lit(1_000_000)) < share * 1_000_000)
-    rows = rows.orderBy(*COUNTS, "good").toPandas()
+    equal = stored(labelled.groupBy(*COUNTS, "good").agg(F.count("*").alias("n")), "labelled-rows")
+    share = max_rows / max(max_rows, equal.agg(F.sum("n")).first()[0] or 0)
+    chance = F.pmod(F.xxhash64(*COUNTS, "good"), F.lit(1_000_000)) / 1_000_000
+    rows = (equal.withColumn("n", F.floor(F.col("n") * share + (chance if share < 1 else 0)))
+            .where("n > 0").toPandas().sort_values([*COUNTS, "good"]))
+    rows = rows.loc[rows.index.repeat(rows.n)]
     good = rows.good.to_numpy(bool)
     if good.all() or not good.any():
         return QualityModel(None, None, 1.0)

@@ -20,10 +20,12 @@ def without_boilerplate(spark: SparkSession, root: str) -> DataFrame:
     ``doc_id``, ``text`` that stays, ``n_lines_cut``."""
     docs = read(spark, root, "documents").select("doc_id", "source", "text",
                                                  F.col("text").alias("before"))
-    lines = [F.coalesce(F.size(F.split(c, "\n")), F.lit(0)) for c in ("before", "text")]
+    before, after = [F.size(F.split(c, "\n")) for c in ("before", "text")]
+    # An empty text is what is left of nothing but boilerplate, or of that and one empty line.
+    written = F.size(F.array_compact(line_dedup.line_hashes(F.col("before"))))
     return line_dedup.drop_boilerplate(docs, host="source").select(
-        "doc_id", "text", F.when(F.col("text") == "", F.size(F.split("before", "\n")))
-        .otherwise(lines[0] - lines[1]).cast("long").alias("n_lines_cut"))
+        "doc_id", "text", F.coalesce(F.when(F.col("text") == "", written).otherwise(before - after),
+                                     F.lit(0)).cast("long").alias("n_lines_cut"))
 
 
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:

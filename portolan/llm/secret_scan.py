@@ -30,6 +30,9 @@ def _table(characters: bytes) -> np.ndarray:
 
 
 LETTERS = b"abcdefghijklmnopqrstuvwxyz"
+DIGITS = b"0123456789"
+#: Letters and digits that touch.
+CHANGE = re.compile(rb"(?<=[A-Za-z])(?=[0-9])|(?<=[0-9])(?=[A-Za-z])")
 HEX = _table(b"0123456789abcdef")
 #: Characters of the strings that the models judge.
 STRING = _table(LETTERS + LETTERS.upper() + b"0123456789+/_=-")
@@ -59,11 +62,17 @@ class RandomnessModel:
         return np.log(np.maximum(smooth / smooth.sum(1, keepdims=True), 1e-9))
 
     @classmethod
-    def fit(cls, secret: list[bytes], ordinary: list[bytes],
-            false_alarms: float = 1e-4) -> RandomnessModel:
+    def fit(cls, secret: list[bytes], ordinary: list[bytes], false_alarms: float = 1e-4,
+            least_digits: int = 1000) -> RandomnessModel:
         """Learns from samples of both kinds. The threshold is the ratio that at most
-        ``false_alarms`` of the ordinary samples exceed, and never below even odds."""
+        ``false_alarms`` of the ordinary samples exceed, and never below even odds.
+
+        Where the ordinary samples hold fewer than ``least_digits`` digits, they cannot tell how
+        identifiers use them, and digits count for neither side.
+        """
         model = cls(cls._pairs(secret) - cls._pairs(ordinary), 0.0)
+        if sum(s.count(d) for s in ordinary for d in DIGITS) < least_digits:
+            model.ratio[list(DIGITS)] = model.ratio[:, list(DIGITS)] = 0
         if not secret or not ordinary:
             model.threshold = float("inf")
             return model
@@ -102,7 +111,7 @@ def spans(text: str | None, model: RandomnessModel | None, least: int = 20) -> l
     if model is not None:
         for a, b in long_runs(raw, STRING, least):
             string = data[a:b]
-            if (not any(s < b and a < e for s, e, _ in found) and any(c in string for c in b"0123456789")
+            if (not any(s < b and a < e for s, e, _ in found) and any(c in string for c in DIGITS)
                     and model.score(string) > model.threshold):
                 found.append((a, b, 3))
     if found and not data.isascii():
@@ -112,38 +121,46 @@ def spans(text: str | None, model: RandomnessModel | None, least: int = 20) -> l
             sorted(found, key=lambda x: (x[0], x[2]))]
 
 
-def labelled_strings(texts: DataFrame, text: str = "text", max_texts: int = 20_000) -> DataFrame:
-    """Samples to learn from: ``value`` (binary) and ``secret``.
+def samples(text: str) -> list[tuple[bytes, bool]]:
+    """Strings of 12 or more characters to learn from, and whether each is a secret.
 
-    Secrets are the values that the rules find; ordinary strings are the other runs of 12 or
-    more characters. They come from about ``max_texts`` texts, drawn by a hash of the text.
+    Secrets are the values that the rules find, without the keyword of an assignment. Ordinary are
+    the other strings in which letters and digits touch twice at most: identifiers and addresses set
+    their numbers apart, random strings mix them.
     """
+    data = text.encode("utf-8", "surrogatepass")
+    raw = np.frombuffer(data, np.uint8)
+    found = rule_spans(data, raw)
+    out = []
+    for a, b, kind in found:
+        value = ASSIGN.match(data, a)[2] if kind == 0 else data[a:b]
+        out.append((value, True))
+    return out + [(data[a:b], False) for a, b in long_runs(raw, STRING, 12)
+                  if not any(s < b and a < e for s, e, _ in found)
+                  and len(CHANGE.findall(data[a:b])) <= 2]
+
+
+def labelled_strings(texts: DataFrame, text: str = "text", max_texts: int = 20_000) -> DataFrame:
+    """``value`` (binary) and ``secret`` of the samples in about ``max_texts`` texts, which are drawn
+    by a hash of the text."""
     rows = texts.where(F.col(text).isNotNull()).select(F.col(text).alias("text"))
     share = max_texts / max(max_texts, rows.count())
 
     def label(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            out = []
-            for t in batch.text:
-                data = t.encode("utf-8", "surrogatepass")
-                raw = np.frombuffer(data, np.uint8)
-                found = rule_spans(data, raw)
-                for a, b in long_runs(raw, STRING, 12):
-                    hit = any(s < b and a < e for s, e, _ in found)
-                    if hit or not any(c in data[a:b] for c in b"0123456789"):
-                        out.append((data[a:b], hit))
-            yield pd.DataFrame(out, columns=["value", "secret"])
+            yield pd.DataFrame([x for t in batch.text for x in samples(t)],
+                               columns=["value", "secret"])
 
     return (rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
             .mapInPandas(label, "value binary, secret boolean"))
 
 
-def train(samples: DataFrame, max_samples: int = 100_000) -> RandomnessModel:
+def train(strings: DataFrame, max_samples: int = 100_000) -> RandomnessModel:
     """Fits the models on about ``max_samples`` distinct samples of each kind, ``value`` and
     ``secret``, drawn by their hashes."""
     kinds = []
     for secret in (True, False):
-        some = (samples.where(F.col("secret") == secret).select("value").distinct()
+        some = (strings.where(F.col("secret") == secret).select("value").distinct()
                 .orderBy(F.xxhash64("value"), "value").limit(max_samples).collect())
         kinds.append([bytes(r.value) for r in some])
     return RandomnessModel.fit(*kinds)
