@@ -63,21 +63,24 @@ class RandomnessModel:
 
     @classmethod
     def fit(cls, secret: list[bytes], ordinary: list[bytes], false_alarms: float = 1e-4,
-            least_digits: int = 1000) -> RandomnessModel:
-        """Learns from samples of both kinds. The threshold is the ratio that at most
-        ``false_alarms`` of the ordinary samples exceed, and never below even odds.
+            missed: float = 0.05, least_seen: int = 1000) -> RandomnessModel:
+        """Learns from samples of both kinds. A string counts as random if its ratio exceeds even
+        odds, that of all but ``false_alarms`` of the ordinary samples, and that of ``missed`` of the
+        secret ones: samples never hold every kind of identifier.
 
-        Where the ordinary samples hold fewer than ``least_digits`` digits, they cannot tell how
-        identifiers use them, and digits count for neither side.
+        Characters that the ordinary samples hold fewer than ``least_seen`` times, such as digits in
+        plain prose, say nothing about identifiers and count for neither side.
         """
         model = cls(cls._pairs(secret) - cls._pairs(ordinary), 0.0)
-        if sum(s.count(d) for s in ordinary for d in DIGITS) < least_digits:
-            model.ratio[list(DIGITS)] = model.ratio[:, list(DIGITS)] = 0
+        seen = np.bincount(np.frombuffer(b"".join(ordinary), np.uint8), minlength=256)
+        rare = (seen < least_seen) & STRING
+        model.ratio[rare] = model.ratio[:, rare] = 0
         if not secret or not ordinary:
             model.threshold = float("inf")
             return model
-        scores = [model.score(s) for s in ordinary]
-        model.threshold = max(0.0, float(np.quantile(scores, 1 - false_alarms)))
+        scores = [[model.score(s) for s in strings] for strings in (ordinary, secret)]
+        model.threshold = max(0.0, float(np.quantile(scores[0], 1 - false_alarms)),
+                              float(np.quantile(scores[1], missed)))
         return model
 
     def score(self, string: bytes) -> float:
