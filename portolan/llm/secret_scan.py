@@ -63,22 +63,24 @@ class RandomnessModel:
 
     @classmethod
     def fit(cls, secret: list[bytes], ordinary: list[bytes], false_alarms: float = 1e-4,
-            missed: float = 0.05, least_seen: int = 1000) -> RandomnessModel:
+            missed: float = 0.01, least_seen: int = 1000) -> RandomnessModel:
         """Learns from samples of both kinds. A string counts as random if its ratio exceeds even
         odds, that of all but ``false_alarms`` of the ordinary samples, and that of ``missed`` of the
-        secret ones: samples never hold every kind of identifier.
+        secret ones: samples never hold every kind of identifier. Every fourth sample is kept for
+        this and not learned from.
 
-        Characters that the ordinary samples hold fewer than ``least_seen`` times, such as digits in
-        plain prose, say nothing about identifiers and count for neither side.
+        Digits and signs that the ordinary samples hold fewer than ``least_seen`` times, as in plain
+        prose, say nothing about identifiers and count for neither side.
         """
-        model = cls(cls._pairs(secret) - cls._pairs(ordinary), 0.0)
+        kept = [[s for i, s in enumerate(x) if i % 4] for x in (secret, ordinary)]
+        model = cls(cls._pairs(kept[0]) - cls._pairs(kept[1]), 0.0)
         seen = np.bincount(np.frombuffer(b"".join(ordinary), np.uint8), minlength=256)
-        rare = (seen < least_seen) & STRING
+        rare = (seen < least_seen) & STRING & ~_table(LETTERS + LETTERS.upper())
         model.ratio[rare] = model.ratio[:, rare] = 0
         if not secret or not ordinary:
             model.threshold = float("inf")
             return model
-        scores = [[model.score(s) for s in strings] for strings in (ordinary, secret)]
+        scores = [[model.score(s) for s in strings[::4]] for strings in (ordinary, secret)]
         model.threshold = max(0.0, float(np.quantile(scores[0], 1 - false_alarms)),
                               float(np.quantile(scores[1], missed)))
         return model
