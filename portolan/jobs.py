@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from portolan import schemas
 from portolan.functions import file_period
 from portolan.plans import (aliases, analytics, cleaning, cube, dimensions, estimates, facts,
-                            forecast, stations, stays, summaries, unusual, upkeep, warehouse)
+                            forecast, release, stations, stays, summaries, unusual, upkeep,
+                            warehouse)
 from portolan.sources import files, roundtrip, sinks
 from portolan.sources.tables import read_table, table_path
 from portolan.storage import join_path, new_run_folder
@@ -358,6 +359,12 @@ def weather_visit_correlation(spark: SparkSession, root: str) -> DataFrame:
     return analytics.weather_visit_correlation(fact(spark, root), city(spark, root))
 
 
+def anonymous_arrivals(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """Arrival records for release: every traveller shares age range, countries and states with at
+    least ``k`` - 1 others."""
+    return release.anonymous_arrivals(fact(spark, root), k)
+
+
 def orphan_fact_keys(spark: SparkSession, root: str) -> DataFrame:
     """Per foreign key of the fact: rows with a null key, rows whose key matches no dimension row
     exactly, and the number of such keys."""
