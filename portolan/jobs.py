@@ -9,6 +9,8 @@ location is given.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +21,7 @@ from portolan.plans import (aliases, analytics, cleaning, cube, dimensions, esti
                             warehouse)
 from portolan.sources import files, roundtrip, sinks
 from portolan.sources.tables import read_table, table_path
-from portolan.storage import join_path, new_run_folder
+from portolan.storage import join_path, new_run_folder, stored
 
 
 # Inputs derived from the raw tables -------------------------------------------------------
@@ -373,13 +375,20 @@ def orphan_fact_keys(spark: SparkSession, root: str) -> DataFrame:
 
 
 def denormalized_arrivals(spark: SparkSession, root: str) -> DataFrame:
-    """The fact with country, state, city, carrier and airport names attached. The dimensions are
-    stored first, since each is read twice: for its size and for the join."""
-    where = new_run_folder(spark, "denormalized_arrivals")
-    warehouse.load_dimensions(spark, _raw_inputs(spark, root), where)
-    dims = warehouse.read_tables(spark, where, warehouse.DIMENSION_TABLES)
-    return analytics.denormalized_arrivals(fact(spark, root), dims["country"], dims["state"],
-                                           dims["city"], dims["airlines"], dims["airports"])
+    """The fact with country, state, city, carrier and airport names attached. The names are stored
+    first, in one job, since they are read twice: for their number and for the join."""
+    names = {"country": (country(spark, root), "code", "country"),
+             "state": (state(spark, root), "state_code", "state_name"),
+             "city": (city(spark, root), "city_code", "city"),
+             "airlines": (airlines(spark, root), "iata_code", "airline"),
+             "airports": (airports(spark, root), "iata_code", "airport_name")}
+    every = stored(reduce(DataFrame.unionAll, [
+        table.select(F.lit(dim).alias("dim"), F.col(key).cast("string").alias("key"),
+                     F.col(name).alias("name")) for dim, (table, key, name) in names.items()]), "names")
+    dims = [every.where(F.col("dim") == dim).select(
+        F.col("key").cast(table.schema[key].dataType).alias(key), F.col("name").alias(name))
+        for dim, (table, key, name) in names.items()]
+    return analytics.denormalized_arrivals(fact(spark, root), *dims)
 
 
 def visitors_present_by_day(spark: SparkSession, root: str) -> DataFrame:

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from portolan import schemas
+from portolan.functions import file_name_for
 from portolan.operators.joins import bounded_broadcast_all
 from portolan.plans.facts import fact_arrivals, latest_exits
 from portolan.plans.warehouse import (FACT_COMPRESSION, FACT_PARTITIONS, FACT_TABLE, read_tables,
-                                      require_layout)
+                                      require_layout, stored_months)
 from portolan.sources.sinks import write_partitioned
 from portolan.storage import join_path, path_exists
 
@@ -31,12 +32,15 @@ def apply_exit_reports(spark: SparkSession, raw: DataFrame, exit_reports: DataFr
     and returns all its rows.
 
     A row's departure becomes the latest date that its record or any of the record's reports
-    names. Months without a matching report stay as they are stored. The others are made anew
-    from their records and all reports so far, so a run can be repeated or stopped at any
-    point; ``exit_reports`` must therefore hold the earlier reports too.
+    names. Months without a matching report stay as they are stored, and months that are not
+    stored stay out. The others are made anew from their records and all reports so far, so a run
+    can be repeated or stopped at any point; ``exit_reports`` must therefore hold the earlier
+    reports too.
     """
     exits = latest_exits(exit_reports)
-    months = [r.file_name for r in raw.select("file_name", "cicid")
+    loaded = [file_name_for(*month)
+              for month in stored_months(spark, join_path(warehouse, FACT_TABLE))]
+    months = [r.file_name for r in raw.where(F.col("file_name").isin(loaded)).select("file_name", "cicid")
               .join(exits, ["file_name", "cicid"], "left_semi")
               .select("file_name").distinct().collect()]
     if months:
@@ -86,13 +90,21 @@ def load_clean_arrivals(spark: SparkSession, fact: DataFrame, country: DataFrame
     others, with their reasons, in ``quarantine``; returns the rows of both.
 
     Both tables are replaced month by month, so that a second run changes nothing. A month that
-    has no row for one of the tables leaves that table's month as it was.
+    no longer has rows for one of the tables is emptied there, as when all its faults were mended.
     """
     checked = check_codes(fact, country, ports, state_codes, airlines)
     table, aside = join_path(warehouse, FACT_TABLE), join_path(warehouse, QUARANTINE_TABLE)
     faultless = F.size("reasons") == 0
     _replace_months(spark, checked.where(faultless).drop("reasons"), table)
     _replace_months(spark, checked.where(~faultless), aside)
+    months = checked.groupBy(*FACT_PARTITIONS).agg(
+        F.count_if(faultless).alias("good"), F.count_if(~faultless).alias("bad")).collect()
+    for path, rows, kind in ((table, "good", schemas.FACT), (aside, "bad", QUARANTINE)):
+        there = stored_months(spark, path)
+        for month in months:
+            if not month[rows] and (month.arrival_year, month.arrival_month) in there:
+                spark.createDataFrame([], kind).drop(*FACT_PARTITIONS).write.mode("overwrite").parquet(
+                    join_path(path, *[f"{c}={month[c]}" for c in FACT_PARTITIONS]))
     out = spark.createDataFrame([], QUARANTINE)
     for name, rows in read_tables(spark, warehouse, [FACT_TABLE]).items():
         out = out.unionByName(rows.withColumn("reasons", F.array().cast("array<string>")))

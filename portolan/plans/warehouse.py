@@ -164,6 +164,14 @@ def load_arrival_periods(spark: SparkSession, raw: DataFrame, warehouse: str,
     return spark.createDataFrame(rows, schemas.PERIOD_REPORT)
 
 
+def stored_months(spark: SparkSession, table: str) -> set[tuple[int, int]]:
+    """Year and month of each partition of a fact table that holds files."""
+    return {(int(y.split("=")[1]), int(m.split("=")[1]))
+            for y in list_folder(spark, table) if y.startswith("arrival_year=") and y[13:].isdigit()
+            for m in list_folder(spark, join_path(table, y))
+            if m.startswith("arrival_month=") and m[14:].isdigit()}
+
+
 def _stored_counts(spark: SparkSession, table: str, months: Sequence[tuple[int, int]]
                    ) -> dict[tuple[int, int], int]:
     """Rows stored per month, for the given months only (partition pruning; Parquet row
@@ -365,11 +373,10 @@ def check_non_empty(spark: SparkSession, tables: Mapping[str, str]) -> DataFrame
 
 def build_warehouse(spark: SparkSession, inputs: Mapping[str, DataFrame], warehouse: str,
                     start: tuple[int, int] = (2016, 1), end: tuple[int, int] = (2016, 2),
-                    rebalance: bool = False) -> DataFrame:
+                    rebalance: bool = True) -> DataFrame:
     """Builds missing dimensions, loads the available months of the range, then checks the
-    warehouse; returns the check report. Running it twice gives the same warehouse.
-    ``inputs["arrivals"]`` may be a record table or records scanned from SAS files (then pass
-    ``rebalance=True``, see :func:`load_arrival_periods`)."""
+    warehouse; returns the check report. Running it twice gives the same warehouse. For
+    ``rebalance`` see :func:`load_arrival_periods`."""
     load_dimensions(spark, inputs, warehouse, refresh=False)
     load_arrival_periods(spark, inputs["arrivals"], warehouse, start, end, rebalance)
     return check_warehouse(spark, warehouse)

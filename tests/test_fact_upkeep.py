@@ -74,6 +74,26 @@ def test_unusable_records_are_set_aside_with_reasons(spark, scratch):
         assert stored.count() == 3
 
 
+def test_mended_records_leave_quarantine(spark, scratch):
+    """The port is missing from the lookup table at first."""
+    fact = facts_of(spark, [month_record(2016, 1, 1), month_record(2016, 2, 2, i94port=None)])
+    country = spark.createDataFrame([(101,)], "code int")
+    codes = [spark.createDataFrame([], f"{c} string") for c in ("state_code", "iata_code")]
+    for known, reasons in (("ZZZ", [[], ["arrival_port"]]), ("AAA", [[], []])):
+        ports = spark.createDataFrame([(known,)], "city_code string")
+        out = upkeep.load_clean_arrivals(spark, fact, country, ports, *codes, scratch)
+        assert sorted(r.reasons for r in out.collect()) == reasons
+
+
+def test_reports_for_months_that_are_not_stored_change_nothing(spark, scratch):
+    raw = arrivals_frame(spark, [month_record(2016, 1, 1), month_record(2016, 2, 1)])
+    warehouse.load_arrival_periods(spark, raw, scratch, (2016, 1), (2016, 1))
+    reports = spark.createDataFrame([("i94_feb16_sub.sas7bdat", 1, day(2016, 2, 9))],
+                                    "file_name string, cicid long, exitdate double")
+    assert [r.arrival_month for r in upkeep.apply_exit_reports(
+        spark, raw, reports, scratch).collect()] == [1]
+
+
 def test_reconciling_pairs_repeated_rows_one_to_one(spark):
     one, other, late = (month_record(2016, 1, 1), month_record(2016, 1, 2),
                         month_record(2016, 2, 1))
