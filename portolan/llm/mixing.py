@@ -10,6 +10,7 @@ Blocks and slots are then joined by source and block number. The same input give
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from functools import lru_cache
 from itertools import cycle
 
 import numpy as np
@@ -130,27 +131,30 @@ def permuted(index: np.ndarray, n: np.ndarray, key: np.ndarray) -> np.ndarray:
 
 
 def _draws(sources: pd.DataFrame, shards: int, slots: int, seed: int):
-    """For each shard, multinomial counts of slots by source.
+    """For each shard, multinomial counts of slots by source; sources without slots give no row.
 
     The whole part of each source's expected count is certain and the rest is drawn, which
     keeps every shard and the total near the targets.
     """
-    expected = (sources.slots / sources.slots.sum()).to_numpy()
+    total = sources.slots.sum()
+    share = (sources.slots / total).to_numpy()
     numbers = sources.number.to_numpy()
 
     def draw(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        @lru_cache(maxsize=2)
+        def split(wanted: int) -> tuple[np.ndarray, np.ndarray]:
+            sure = np.floor(wanted * share).astype(np.int64)
+            return np.repeat(np.arange(len(sure)), sure), np.cumsum(wanted * share - sure)
+
         for batch in batches:
-            out = []
             for shard in batch.id:
-                wanted = round(min(slots, sources.slots.sum() - shard * slots))
-                sure = np.floor(wanted * expected).astype(np.int64)
-                rest = wanted * expected - sure
-                count = sure + (np.random.default_rng([seed, shard]).multinomial(
-                    wanted - sure.sum(), rest / rest.sum()) if rest.sum() > 0 else 0)
-                out.append(pd.DataFrame({"number": numbers, "shard": shard, "blocks": count,
-                                         "at": np.cumsum(count) - count, "shard_blocks": wanted}))
-            if out:
-                yield pd.concat(out)
+                wanted = round(min(slots, total - shard * slots))
+                sure, edges = split(wanted)
+                at = np.random.default_rng([seed, shard]).random(wanted - len(sure)) * edges[-1]
+                drawn = np.minimum(np.searchsorted(edges, at, side="right"), len(edges) - 1)
+                picked, count = np.unique(np.concatenate([sure, drawn]), return_counts=True)
+                yield pd.DataFrame({"number": numbers[picked], "shard": shard, "blocks": count,
+                                    "at": np.cumsum(count) - count, "shard_blocks": wanted})
     return draw
 
 
@@ -170,7 +174,7 @@ def draw_slots(spark, sources: pd.DataFrame, block_words: int = BLOCK_WORDS,
         _draws(sources, shards, shard_blocks, seed),
         "number long, shard long, blocks long, at long, shard_blocks long")
     width = int(shards ** 0.5) + 1
-    drawn = stored(drawn.where("blocks > 0").withColumn(
+    drawn = stored(drawn.withColumn(
         "bucket", F.floor(F.col("shard") / width)), "draws")
     drawn = _starts(drawn, drawn, "number", "bucket", ["shard"], "blocks")
 

@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 import zstandard
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -152,10 +153,10 @@ def _files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """All records of the bundles in ``path``: where they are (``bundle``, ``frame``,
-    ``offset`` in the decompressed frame), ``page_id``, ``url``, ``record_type``,
+    """All records of the bundles in ``path``: where they are (``bundle``, ``frame``, the frame's
+    ``frame_start`` and ``frame_bytes``, ``offset`` in the decompressed frame), ``page_id``, ``url``, ``record_type``,
     ``payload_bytes`` and ``payload_digest`` of the full payload, ``refers_to``, and
-    ``payload`` (empty for revisits). Without the payload this is the index of ``path``."""
+    ``payload`` (empty for revisits)."""
     def unpack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         decompress = zstandard.ZstdDecompressor().decompress
         for batch in batches:
@@ -165,14 +166,15 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
                     for offset, head, payload in parse_records(decompress(bundle[at:at + packed])):
                         refers = head.get("WARC-Refers-To")
                         rows.append((
-                            name, number, offset, head["WARC-Record-ID"][10:-1] or None,
+                            name, number, at, packed, offset, head["WARC-Record-ID"][10:-1] or None,
                             head.get("WARC-Target-URI"), head["WARC-Type"],
                             int(head["X-Payload-Length"]), head["WARC-Payload-Digest"][7:],
                             refers and refers[10:-1], payload))
                     yield pd.DataFrame(rows, columns=names)
 
-    kinds = ("bundle string, frame long, offset long, page_id string, url string, record_type "
-             "string, payload_bytes long, payload_digest string, refers_to string, payload binary")
+    kinds = ("bundle string, frame long, frame_start long, frame_bytes long, offset long, page_id "
+             "string, url string, record_type string, payload_bytes long, payload_digest string, "
+             "refers_to string, payload binary")
     names = [k.split()[0] for k in kinds.split(", ")]
     if not _has_files(spark, path):
         return spark.createDataFrame([], kinds)
@@ -183,27 +185,35 @@ def _has_files(spark: SparkSession, path: str) -> bool:
     return any(n.startswith("part-") for n in list_folder(spark, path))
 
 
-def fetch(spark: SparkSession, index: DataFrame, page_ids: list[str]) -> DataFrame:
-    """Payloads of some records, decompressing only the frames that hold them: ``page_id``,
-    ``payload``. ``index`` comes from ``read_records``; a revisit gives what it refers to."""
-    wanted = index.where(F.col("page_id").isin(page_ids)).select(
+def write_index(spark: SparkSession, path: str, index: str) -> None:
+    """Stores where each record of the bundles in ``path`` lies, as the new table ``index``."""
+    read_records(spark, path).drop("payload").write.parquet(index)
+
+
+def fetch(spark: SparkSession, index: str, page_ids: list[str]) -> DataFrame:
+    """Payloads of some records: ``page_id``, ``payload``.
+
+    ``index`` comes from ``write_index``. Only the frames that hold the records are read, so the
+    bundles must lie where Arrow can open files: on a local disk, HDFS, S3 or the like. A revisit
+    gives what it refers to; an unknown id gives no row.
+    """
+    records = spark.read.parquet(index)
+    wanted = records.where(F.col("page_id").isin(page_ids)).select(
         "page_id", F.coalesce("refers_to", "page_id").alias("held_by"))
-    places = (index.where("record_type = 'response'")
-              .select(F.col("page_id").alias("held_by"), "bundle", "frame", "offset")
+    places = (records.where("record_type = 'response'")
+              .withColumnRenamed("page_id", "held_by")
               .join(wanted, "held_by").dropDuplicates(["page_id"]))
-    bundles = [r.bundle for r in places.select("bundle").distinct().collect()]
-    if not bundles:
-        return spark.createDataFrame([], "page_id string, payload binary")
 
     @F.pandas_udf("binary")
-    def cut(contents: pd.Series, frames: pd.Series, offsets: pd.Series) -> pd.Series:
+    def cut(bundles: pd.Series, starts: pd.Series, sizes: pd.Series,
+            offsets: pd.Series) -> pd.Series:
         out = []
-        for bundle, frame, offset in zip(contents, frames, offsets):
-            at, packed, _ = read_seek_table(bundle)[frame]
-            data = zstandard.ZstdDecompressor().decompress(bundle[at:at + packed])
+        for bundle, start, size, offset in zip(bundles, starts, sizes, offsets):
+            files, name = fs.FileSystem.from_uri(bundle)
+            with files.open_input_file(name) as file:
+                data = zstandard.ZstdDecompressor().decompress(file.read_at(size, start))
             out.append(next(parse_records(data[offset:]))[2])
         return pd.Series(out, dtype=object)
 
-    files = spark.read.format("binaryFile").load(bundles).select("path", "content")
-    return places.join(files, places.bundle == files.path).select(
-        "page_id", cut("content", "frame", "offset").alias("payload"))
+    return places.select(
+        "page_id", cut("bundle", "frame_start", "frame_bytes", "offset").alias("payload"))
