@@ -8,8 +8,10 @@
 
 ``build`` builds missing dimensions, loads the months and checks the warehouse;
 ``publish`` writes the dashboard summary tables from a stored warehouse; ``load-months``
-(re)loads months; ``load-dimensions`` builds dimensions (``--refresh`` to rebuild);
-``check`` checks a warehouse; ``query`` runs a named query over the raw tables (or, with
+(re)loads months; ``load-dimensions`` builds dimensions (``--refresh`` to rebuild, ``--files``
+to read the source files themselves); ``exit-reports`` merges departures reported later;
+``compact`` rewrites months in many small files; ``migrate`` takes over an old fact table that is
+partitioned by year alone; ``check`` checks a warehouse; ``query`` runs a named query over the raw tables (or, with
 ``--warehouse``, a dashboard summary over a range of stored months) and writes its result
 as Parquet (or shows it without ``--out``). Exit status is non-zero when a
 check fails.
@@ -20,7 +22,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _is_query(job) -> bool:
@@ -32,6 +34,11 @@ def _is_query(job) -> bool:
     return names == ["spark", "root"]
 
 
+def _rows_by_month(fact: DataFrame) -> DataFrame:
+    return fact.groupBy("arrival_year", "arrival_month").count().orderBy(
+        "arrival_year", "arrival_month")
+
+
 def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="portolan")
     sub = p.add_subparsers(dest="command", required=True)
@@ -42,11 +49,19 @@ def _parser() -> argparse.ArgumentParser:
         c.add_argument("--start", required=True, help="first month, yyyy-mm")
         c.add_argument("--end", required=True, help="last month, yyyy-mm")
     d = sub.add_parser("load-dimensions")
-    d.add_argument("--root", required=True)
+    lists = d.add_mutually_exclusive_group(required=True)
+    lists.add_argument("--root", help="folder of the raw tables")
+    lists.add_argument("--files", help="folder of the lookup source files")
     d.add_argument("--warehouse", required=True)
     d.add_argument("--refresh", action="store_true")
-    k = sub.add_parser("check")
-    k.add_argument("--warehouse", required=True)
+    for name in ("check", "compact"):
+        sub.add_parser(name).add_argument("--warehouse", required=True)
+    e = sub.add_parser("exit-reports")
+    e.add_argument("--root", required=True, help="folder of the raw tables, exit_reports among them")
+    e.add_argument("--warehouse", required=True)
+    m = sub.add_parser("migrate")
+    m.add_argument("--old", required=True, help="the old fact table; it stays as it is")
+    m.add_argument("--warehouse", required=True)
     u = sub.add_parser("publish")
     u.add_argument("--warehouse", required=True)
     u.add_argument("--out", required=True, help="folder of the summary tables")
@@ -63,8 +78,9 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> int:
     from portolan import jobs
-    from portolan.plans import warehouse
+    from portolan.plans import compaction, upkeep, warehouse
     from portolan.plans.warehouse import CheckFailed
+    from portolan.sources.tables import read_table, table_path
 
     args = _parser().parse_args(argv)
     spark = spark or SparkSession.builder.appName(f"portolan {args.command}").getOrCreate()
@@ -75,6 +91,18 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
         elif args.command == "load-months":
             report = jobs.load_arrival_periods(spark, args.root, args.start, args.end,
                                                location=args.warehouse)
+        elif args.command == "load-dimensions" and args.files:
+            report = warehouse.load_dimensions(
+                spark, warehouse.read_source_files(spark, args.files), args.warehouse, args.refresh)
+        elif args.command == "compact":
+            report = compaction.compact_fact_table(spark, args.warehouse)
+        elif args.command == "exit-reports":
+            merged = upkeep.apply_exit_reports(
+                spark, read_table(spark, args.root, "arrivals"),
+                spark.read.parquet(table_path(args.root, "exit_reports")), args.warehouse)
+            report = _rows_by_month(merged)
+        elif args.command == "migrate":
+            report = _rows_by_month(upkeep.migrate_fact_table(spark, args.old, args.warehouse))
         elif args.command == "load-dimensions":
             report = jobs.load_dimensions(spark, args.root, args.refresh,
                                           location=args.warehouse)

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from portolan import schemas
 from portolan.functions import file_period
 from portolan.plans import (aliases, analytics, cleaning, cube, dimensions, estimates, facts,
-                            forecast, release, stations, stays, summaries, unusual, upkeep,
-                            warehouse)
+                            forecast, places, reconciled, release, stations, stays, summaries,
+                            unusual, upkeep, warehouse)
 from portolan.sources import files, roundtrip, sinks
 from portolan.sources.tables import read_table, table_path
 from portolan.storage import join_path, new_run_folder, stored
@@ -438,6 +438,18 @@ def _location(spark: SparkSession, name: str, location: str | None) -> str:
     return location or new_run_folder(spark, name)
 
 
+def match_ports_to_airports(spark: SparkSession, root: str) -> DataFrame:
+    """The largest airports at the place of each port, and the port's arrivals by air."""
+    return places.match_ports_to_airports(fact(spark, root), ports(spark, root),
+                                          read_table(spark, root, "airports"))
+
+
+def reconciled_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Arrivals forecast per port, state and nation for the next three months, so that ports add up
+    to states and states to the nation."""
+    return reconciled.reconciled_forecast(fact(spark, root), ports(spark, root))
+
+
 def parse_month(text: str) -> tuple[int, int]:
     """'yyyy-mm' as (year, month)."""
     y, m = text.split("-")

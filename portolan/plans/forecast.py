@@ -77,8 +77,8 @@ def forecast_from_counts(monthly: DataFrame, horizon: int, history: int) -> Data
     known_month = per_calendar.select(F.col("cal_month").alias("known_month"))
     joined = joined.join(known_month, joined["month"] == known_month["known_month"], "left")
     index = (F.when(F.col("known_month").isNull(), F.lit(1.0))
-             .otherwise(F.try_divide(F.coalesce(F.col("cal_total"), F.lit(0))
-                                     / F.col("cal_months"), F.col("mean_all"))))
+             .otherwise(F.try_divide(F.coalesce(F.col("cal_total") / F.col("cal_months"),
+                                                F.lit(0.0)), F.col("mean_all"))))
     return joined.select(ahead["arrival_port"], "year", "month",
                          F.round(F.col("level") * index, 1).alias("forecast_visitors"),
                          F.round("level", 3).alias("level"),

@@ -2,22 +2,31 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
+from pyspark.sql.types import (ArrayType, DoubleType, NumericType, StringType, StructField,
+                               StructType)
 
 from portolan import schemas
 from portolan.functions import file_name_for
-from portolan.operators.joins import bounded_broadcast_all
+from portolan.operators.joins import bounded_broadcast, bounded_broadcast_all
 from portolan.plans.facts import fact_arrivals, latest_exits
 from portolan.plans.warehouse import (FACT_COMPRESSION, FACT_PARTITIONS, FACT_TABLE, read_tables,
                                       require_layout, stored_months)
 from portolan.sources.sinks import write_partitioned
-from portolan.storage import join_path, path_exists
+from portolan.storage import join_path, path_exists, stored
 
 QUARANTINE_TABLE = "quarantine"
 QUARANTINE = StructType(schemas.FACT.fields + [StructField("reasons", ArrayType(StringType()))])
 
+#: The fact table as the old monthly job stored it: every number a double.
+OLD_FACT = StructType([StructField(f.name, DoubleType() if isinstance(f.dataType, NumericType)
+                                   else f.dataType) for f in schemas.FACT])
+#: A row that stands there more often is written in pieces of this many copies.
+COPIES_AT_ONCE = 100_000
+
 
 def _replace_months(spark: SparkSession, rows: DataFrame, table: str) -> None:
     """Replaces the months that ``rows`` has rows for, all when the job commits."""
@@ -50,8 +59,52 @@ def apply_exit_reports(spark: SparkSession, raw: DataFrame, exit_reports: DataFr
         merged = fact_arrivals(records.withColumn("depdate", F.greatest(
             "depdate", F.datediff("reported", F.lit("1960-01-01").cast("date")).cast("double"))))
         _replace_months(spark, merged.select(*keyed), join_path(warehouse, FACT_TABLE))
-    stored = read_tables(spark, warehouse, [FACT_TABLE])
-    return stored.get(FACT_TABLE, spark.createDataFrame([], schemas.FACT))
+    return _fact_rows(spark, warehouse)
+
+
+def _fact_rows(spark: SparkSession, warehouse: str) -> DataFrame:
+    return read_tables(spark, warehouse, [FACT_TABLE]).get(
+        FACT_TABLE, spark.createDataFrame([], schemas.FACT))
+
+
+def without_repeated_loads(fact: DataFrame) -> DataFrame:
+    """Fact rows without the months that were appended again; repeated records stay.
+
+    A month was loaded n times if n is the greatest number that divides the copies of each of its
+    distinct rows. One nth of each row's copies stays.
+    """
+    @F.pandas_udf("long")
+    def common_divisor(copies: pd.Series) -> pd.Series:
+        return copies.map(np.gcd.reduce)
+
+    counted = stored(fact.groupBy(*fact.columns).agg(F.count(F.lit(1)).alias("copies")),
+                     "counted_rows")
+    year, month = FACT_PARTITIONS
+    loads = (counted.groupBy(F.col(year).alias("y"), F.col(month).alias("m"))
+             .agg(F.collect_set("copies").alias("copies"))
+             .select("y", "m", common_divisor("copies").alias("loads")))
+    kept = (counted.join(bounded_broadcast(stored(loads, "loads")),
+                         F.col(year).eqNullSafe(F.col("y")) & F.col(month).eqNullSafe(F.col("m")))
+            .select(*fact.columns, F.expr("copies div loads").alias("left")))
+    pieces = kept.withColumn("left", F.explode(F.expr(
+        f"transform(sequence(0, (left - 1) div {COPIES_AT_ONCE}),"
+        f" i -> int(least(left - i * {COPIES_AT_ONCE}, {COPIES_AT_ONCE})))")))
+    return pieces.withColumn("left", F.explode(F.array_repeat(F.lit(True), F.col("left")))) \
+        .drop("left")
+
+
+def migrate_fact_table(spark: SparkSession, old_table: str, warehouse: str) -> DataFrame:
+    """Stores the rows of an old fact table (numbers as doubles, partitioned by year alone, months
+    appended again by reruns) in the fact table of ``warehouse``, and returns that table's rows.
+
+    The old table stays as it is. Months are replaced when the job commits, so a run can be stopped
+    or repeated without losing or doubling a row.
+    """
+    old = spark.read.schema(OLD_FACT).parquet(old_table)
+    rows = without_repeated_loads(old.select(*[F.col(f.name).cast(f.dataType).alias(f.name)
+                                               for f in schemas.FACT]))
+    _replace_months(spark, rows, join_path(warehouse, FACT_TABLE))
+    return _fact_rows(spark, warehouse)
 
 
 def _tidy(code: str) -> Column:

@@ -84,6 +84,14 @@ def test_forecast_follows_a_seasonal_pattern(spark):
     assert abs(out[(2017, 6)].forecast_visitors - 20.0) < 0.11
 
 
+def test_a_month_in_which_a_port_never_has_arrivals_is_forecast_as_zero(spark):
+    rows = [month_record(2016, month, n, i94port=port) for month in range(1, 13)
+            for n, port in enumerate(["AAA"] + ["BBB"] * (month > 6))]
+    fact = fact_arrivals(arrivals_frame(spark, rows))
+    out = forecast.forecast_port_arrivals(fact, horizon=1).collect()
+    assert {(r.arrival_port, r.forecast_visitors) for r in out} == {("AAA", 1.0), ("BBB", 0.0)}
+
+
 def test_backtest_scores_the_seasonal_model_against_a_naive_level(spark):
     rows, n = [], 0
     for year in (2015, 2016):

@@ -121,3 +121,16 @@ def test_port_trend_compares_with_the_year_before(spark):
     got = {tuple(r) for r in analytics.port_monthly_trend(facts_of(spark, rows)).collect()}
     assert got == {("AAA", 2015, 1, 2, None, None), ("AAA", 2015, 2, 1, None, None),
                    ("AAA", 2016, 1, 3, 2, 0.5), ("AAA", 2016, 3, 1, None, None)}
+
+
+def test_repeated_loads_go_and_repeated_records_stay(spark, monkeypatch):
+    """January was loaded three times and holds one record twice; in February every record stands
+    there once, but for one that stands there five times."""
+    monkeypatch.setattr(upkeep, "COPIES_AT_ONCE", 2)
+    january = [month_record(2016, 1, 1)] * 2 + [month_record(2016, 1, 2, i94port=None)]
+    february = [month_record(2016, 2, 1)] * 5 + [month_record(2016, 2, 2)]
+    fact = fact_arrivals(arrivals_frame(spark, january * 3 + february))
+    once = fact_arrivals(arrivals_frame(spark, january + february))
+    got = upkeep.without_repeated_loads(fact)
+    assert got.schema.names == fact.schema.names
+    assert sorted(map(str, got.collect())) == sorted(map(str, once.collect()))
