@@ -1,4 +1,4 @@
-"""Aggregates, ranks and statistics used by the analytics."""
+"""Ranks, first rows and correlations used by the analytics."""
 
 from __future__ import annotations
 
@@ -35,55 +35,3 @@ def pearson(x: Column | str, y: Column | str) -> Column:
     denominator = F.stddev_samp(xs) * F.stddev_samp(ys)
     return F.when(F.count(xs) >= 2,
                   F.try_divide(F.covar_samp(xs, ys), F.when(denominator > 0, denominator)))
-
-
-def conditional_avg(value: Column, condition: Column) -> Column:
-    """Mean of ``value`` over the rows where ``condition`` holds; null when none do."""
-    return F.avg(F.when(condition, value))
-
-
-def agg_count(df: DataFrame, keys: Sequence[str | Column], name: str = "n") -> DataFrame:
-    """Rows per group; a null key is a group of its own."""
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
-
-
-def agg_sum(df: DataFrame, keys: Sequence[str | Column], column: str, name: str) -> DataFrame:
-    """Sum per group of a column that may hold text: values are read as doubles, and
-    unparseable ones are ignored (null when none parse)."""
-    return df.groupBy(*keys).agg(F.sum(F.col(column).try_cast("double")).alias(name))
-
-
-def agg_avg(df: DataFrame, keys: Sequence[str | Column], value: str | Column, name: str
-            ) -> DataFrame:
-    """Mean per group, ignoring nulls."""
-    v = F.col(value) if isinstance(value, str) else value
-    return df.groupBy(*keys).agg(F.avg(v).alias(name))
-
-
-def agg_conditional_avg(df: DataFrame, keys: Sequence[str | Column], value: Column,
-                        buckets: Sequence[tuple[str, Column]]) -> DataFrame:
-    """One mean column per named bucket condition, all in one pass; an empty bucket is
-    null."""
-    return df.groupBy(*keys).agg(*[conditional_avg(value, cond).alias(name)
-                                   for name, cond in buckets])
-
-
-def agg_by_expression(df: DataFrame, expression: Column, name: str, count_name: str = "n"
-                      ) -> DataFrame:
-    """Rows per value of an expression (for example a CASE label)."""
-    return df.groupBy(expression.alias(name)).agg(F.count(F.lit(1)).alias(count_name))
-
-
-def agg_row_count(df: DataFrame, name: str = "row_count") -> DataFrame:
-    """The whole table's row count as a one-row frame."""
-    return df.agg(F.count(F.lit(1)).alias(name))
-
-
-def sort_by(df: DataFrame, order: Sequence[Column]) -> DataFrame:
-    """Rows in the given order (a range-partitioned sort)."""
-    return df.orderBy(*order)
-
-
-def is_empty(df: DataFrame) -> bool:
-    """True when ``df`` has no row; reads at most one row."""
-    return df.isEmpty()

@@ -44,31 +44,6 @@ def bounded_broadcast_all(dfs: Sequence[DataFrame], limit: int = BROADCAST_ROW_L
     return [F.broadcast(df) if sizes.get(i, 0) <= limit else df for i, df in enumerate(dfs)]
 
 
-def join_normalized(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
-                    how: str = "inner") -> DataFrame:
-    """Join where only the right key is trimmed of spaces and upper-cased."""
-    return left.join(right, left[left_key] == F.upper(F.trim(right[right_key])), how)
-
-
-def join_left_ci(left: DataFrame, right: DataFrame, pairs: Sequence[tuple[str, str]]
-                 ) -> DataFrame:
-    """Left outer join on one or more key pairs, each compared upper-cased, not trimmed."""
-    cond = None
-    for lk, rk in pairs:
-        c = F.upper(left[lk]) == F.upper(right[rk])
-        cond = c if cond is None else cond & c
-    return left.join(right, cond, "left")
-
-
-def join_dimension(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
-                   how: str = "inner", limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Star join of a fact to a dimension on exact key equality. Null keys never match and a
-    repeated dimension key repeats the fact row. The dimension is broadcast when its size is
-    proven small."""
-    d = bounded_broadcast(dim, limit)
-    return fact.join(d, fact[fact_key] == d[dim_key], how)
-
-
 def count_then_join(fact: DataFrame, fact_key: str, dim: DataFrame, dim_key: str,
                     extra_keys: Sequence[str | Column] = (), how: str = "inner",
                     count_name: str = "n") -> DataFrame:

@@ -9,10 +9,11 @@ from portolan.functions import (file_name_for, file_period, sas_date, to_int, to
 from portolan.schemas import ARRIVALS
 
 
-def fact_arrivals(raw: DataFrame) -> DataFrame:
+def fact_arrivals(raw: DataFrame, *others: str) -> DataFrame:
     """One fact row per raw arrival record: warehouse column names, integer codes, decoded
     dates. Nothing is filtered or deduplicated, text is unchanged. A single projection, so
-    it fuses with the scan and with whatever follows."""
+    it fuses with the scan and with whatever follows. Columns of ``raw`` named in ``others``
+    stay beside the fact's own."""
     c = F.col
     return raw.select(
         to_long("admnum").alias("immigration_id"),
@@ -31,6 +32,7 @@ def fact_arrivals(raw: DataFrame) -> DataFrame:
         c("fltno").alias("flightnum"),
         to_int("i94mon").alias("arrival_month"),
         to_int("i94yr").alias("arrival_year"),
+        *others,
     )
 
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -44,7 +47,8 @@ def apply_exit_reports(spark: SparkSession, raw: DataFrame, exit_reports: DataFr
     names. Months without a matching report stay as they are stored, and months that are not
     stored stay out. The others are made anew from their records and all reports so far, so a run
     can be repeated or stopped at any point; ``exit_reports`` must therefore hold the earlier
-    reports too.
+    reports too. Where :func:`load_clean_arrivals` filled the warehouse, the rows that it set aside
+    stay aside, and codes are tidied as it does.
     """
     exits = latest_exits(exit_reports)
     loaded = [file_name_for(*month)
@@ -53,15 +57,24 @@ def apply_exit_reports(spark: SparkSession, raw: DataFrame, exit_reports: DataFr
               .join(exits, ["file_name", "cicid"], "left_semi")
               .select("file_name").distinct().collect()]
     if months:
-        keyed = fact_arrivals(raw).columns
-        records = raw.where(F.col("file_name").isin(months)).join(
-            exits, ["file_name", "cicid"], "left")
-        merged = fact_arrivals(records.withColumn("depdate", F.greatest(
-            "depdate", F.datediff("reported", F.lit("1960-01-01").cast("date")).cast("double"))))
-        _replace_months(spark, merged.select(*keyed), join_path(warehouse, FACT_TABLE))
+        rows = fact_arrivals(raw.where(F.col("file_name").isin(months)).join(
+            exits, ["file_name", "cicid"], "left"), "reported")
+        aside = join_path(warehouse, QUARANTINE_TABLE)
+        if path_exists(spark, aside):
+            rows = _not_set_aside(rows, spark.read.schema(QUARANTINE).parquet(aside))
+        merged = rows.withColumn("departure_date", F.greatest("departure_date", "reported"))
+        _replace_months(spark, merged.drop("reported"), join_path(warehouse, FACT_TABLE))
     return _fact_rows(spark, warehouse)
 
 
+def _not_set_aside(rows: DataFrame, quarantine: DataFrame) -> DataFrame:
+    """Fact rows with tidied codes, without those that ``quarantine`` holds. Equal rows have equal
+    faults, so they are all there or none is."""
+    known = quarantine.select(*[F.col(c).alias(f"aside_{c}") for c in schemas.FACT.names]).distinct()
+    same = [F.col(c).eqNullSafe(F.col(f"aside_{c}")) for c in schemas.FACT.names]
+    return _tidied(rows).join(known, reduce(and_, same), "left_anti")
+
+
 def _fact_rows(spark: SparkSession, warehouse: str) -> DataFrame:
     return read_tables(spark, warehouse, [FACT_TABLE]).get(
         FACT_TABLE, spark.createDataFrame([], schemas.FACT))
@@ -111,13 +124,16 @@ def _tidy(code: str) -> Column:
     return F.upper(F.trim(F.col(code)))
 
 
+def _tidied(fact: DataFrame) -> DataFrame:
+    return fact.withColumns({c: _tidy(c) for c in ("arrival_port", "destination_state", "airline")})
+
+
 def check_codes(fact: DataFrame, country: DataFrame, ports: DataFrame, state_codes: DataFrame,
                 airlines: DataFrame) -> DataFrame:
     """Fact rows with tidied port, state and carrier codes, and ``reasons``: the names of the
     columns whose value is in no lookup table, is no known category, or is a departure before
     the arrival. Null is never a fault."""
-    rows = fact.withColumns({c: _tidy(c) for c in
-                             ("arrival_port", "destination_state", "airline")})
+    rows = _tidied(fact)
     known = {
         "immigrant_country": country.select(F.col("code").alias("known_immigrant_country")),
         "arrival_port": ports.select(_tidy("city_code").alias("known_arrival_port")),

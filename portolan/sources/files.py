@@ -62,15 +62,6 @@ def scan_json(spark: SparkSession, path: str, schema: StructType,
     return spark.read.schema(schema).option("multiLine", multi_line).json(path)
 
 
-def scan_parquet(spark: SparkSession, path: str, base_path: str | None = None) -> DataFrame:
-    """A Parquet table, or one partition folder of it with ``base_path`` so that the
-    partition columns are kept."""
-    reader = spark.read
-    if base_path:
-        reader = reader.option("basePath", base_path)
-    return reader.parquet(path)
-
-
 def scan_code_labels(spark: SparkSession, path: str) -> DataFrame:
     """``'CODE' = 'LABEL'`` lines of a code-label program as (port_code, label)."""
     return parse_port_labels(spark.read.text(path))

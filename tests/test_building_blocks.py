@@ -1,13 +1,12 @@
-"""Generic building blocks: projections, filters with SQL null rules, joins, aggregates,
-ordering and SQL over views, including Spark SQL over a stored warehouse."""
+"""Size checks, counts before joins, first rows, and Spark SQL over a stored warehouse."""
 
 from __future__ import annotations
 
 import pytest
 from pyspark.sql import functions as F
 
-from portolan.operators import aggregates as agg
-from portolan.operators import joins, relational as rel
+from portolan.operators import joins
+from portolan.operators.aggregates import top_k
 from portolan.plans import analytics, quality, warehouse
 from portolan.sources.tables import read_table
 from tests.compare import spark_rows
@@ -21,52 +20,12 @@ def people(spark):
         "id int, name string, state string, `Total Population` string")
 
 
-def test_projection_and_filters(people):
-    renamed = rel.project_rename(people, {"Total Population": "pop", "id": "key"})
-    assert renamed.columns == ["pop", "key"]
-    assert rel.project_literal(people, "country", "USA").where("country = 'USA'").count() == 5
-    assert rel.filter_equals(people, "name", "Kaka").count() == 3
-    assert rel.filter_not_null(people, "state").count() == 4
-    assert rel.filter_in(people, "state", ["CA", "ca"]).count() == 3
-    assert rel.filter_like(people, "name", "NOTREPORTED%").count() == 1
-    # NOT LIKE drops nulls too, as in SQL.
-    assert rel.filter_like(people, "name", "NOTREPORTED%", negate=True).count() == 3
-    updated = rel.update_where(people, "name", F.lit("UNAVAILABLE"),
-                               F.col("name").like("NOTREPORTED%"))
-    assert sorted(r.name or "" for r in updated.collect()) == [
-        "", "Kaka", "Kaka", "Kaka", "UNAVAILABLE"]
-
-
-def test_joins(spark, people):
-    codes = spark.createDataFrame([("CA",), ("NY",)], "code string")
-    raw = spark.createDataFrame([(" ca ",), ("ny ",), ("tx",)], "raw string")
-    assert joins.join_normalized(codes, raw, "code", "raw").count() == 2
-    ci = joins.join_left_ci(people, codes, [("state", "code")])
-    # 'ny ' keeps its space, so only the 'CA' and 'ca' rows match.
-    assert ci.where(F.col("code").isNotNull()).count() == 3
-    assert ci.count() == 5
-    dims = spark.createDataFrame([(4, "x"), (4, "y")], "k int, v string")
-    assert joins.join_dimension(people, dims, "id", "k").count() == 4
-    assert joins.row_count_at_most(dims, 2) and not joins.row_count_at_most(dims, 1)
-
-
-def test_aggregates_and_ordering(spark, people):
-    assert {tuple(r) for r in agg.agg_count(people, ["name"]).collect()} == {
-        ("NOTREPORTED x", 1), ("Kaka", 3), (None, 1)}
-    sums = {r.name: r.p for r in agg.agg_sum(people, ["name"], "Total Population", "p")
-            .collect()}
-    assert sums == {"NOTREPORTED x": 10.0, "Kaka": None, None: 4.0}
-    assert agg.agg_avg(people, [], "id", "a").first().a == 2.8
-    buckets = [("low", F.col("id") <= 2), ("high", F.col("id") > 2), ("none", F.lit(False))]
-    row = agg.agg_conditional_avg(people, [], F.col("id"), buckets).first()
-    assert (row.low, row.high, row.none) == (1.5, 11 / 3, None)
-    by = agg.agg_by_expression(people, F.when(F.col("id") > 2, "big").otherwise("small"), "k")
-    assert {tuple(r) for r in by.collect()} == {("big", 3), ("small", 2)}
-    assert agg.agg_row_count(people).first().row_count == 5
-    assert [r.id for r in agg.sort_by(people, [F.col("id").desc()]).collect()] == [
-        4, 4, 3, 2, 1]
-    assert [r.id for r in agg.top_k(people, 2, [F.col("id").asc()]).collect()] == [1, 2]
-    assert agg.is_empty(people.where("id > 9"))
+def test_small_tables_are_told_by_their_rows(people):
+    assert joins.row_count_at_most(people, 5) and not joins.row_count_at_most(people, 4)
+
+
+def test_first_rows_in_order(people):
+    assert [r.id for r in top_k(people, 2, [F.col("id").asc()]).collect()] == [1, 2]
 
 
 def test_check_non_empty(spark, people):
@@ -91,16 +50,7 @@ def test_sql_over_a_stored_warehouse(spark, scratch, small_root):
     counts = fact.groupBy("immigrant_country").count().collect()
     assert spark_rows(spark.sql(COUNTRIES_WITHOUT_NAME)) == sorted(
         (r[0], r[1]) for r in counts if r[0] is not None and r[0] not in known)
-    via_helper = rel.sql_over_views(spark, {"f": fact}, "select count(*) from f")
-    assert via_helper.first()[0] == inputs["arrivals"].count()
-
-
-def test_and_or_filters_drop_unknown_rows(people):
-    a, b = F.col("state") == "CA", F.col("name") == "Kaka"
-    assert rel.filter_and_or(people, [a, b]).count() == 0
-    # The row with a null name and state 'CA' passes OR but would be unknown for AND.
-    assert rel.filter_and_or(people, [a, b], how="or").count() == 4
-    assert rel.filter_and_or(people, []).count() == 5
+    assert fact.count() == inputs["arrivals"].count()
 
 
 def test_count_then_join_equals_counting_joined_pairs(spark):

@@ -94,6 +94,23 @@ def test_reports_for_months_that_are_not_stored_change_nothing(spark, scratch):
         spark, raw, reports, scratch).collect()] == [1]
 
 
+def test_reports_leave_rows_in_quarantine(spark, scratch):
+    """Two records have an unknown port; one of them and one usable record get a report."""
+    rows = [month_record(2016, 1, 1, i94port="aaa "), month_record(2016, 1, 2, i94port="ZZZ"),
+            month_record(2016, 1, 3, i94port="ZZZ", gender=None), month_record(2016, 1, 4)]
+    raw = arrivals_frame(spark, rows)
+    country = spark.createDataFrame([(101,)], "code int")
+    codes = [spark.createDataFrame(c, f"{n} string") for n, c in
+             (("city_code", [("AAA",)]), ("state_code", []), ("iata_code", []))]
+    upkeep.load_clean_arrivals(spark, fact_arrivals(raw), country, *codes, scratch)
+    reports = spark.createDataFrame([(JANUARY, 1, day(2016, 1, 9)), (JANUARY, 2, day(2016, 1, 9))],
+                                    "file_name string, cicid long, exitdate double")
+    for _ in range(2):
+        got = upkeep.apply_exit_reports(spark, raw, reports, scratch).collect()
+        assert sorted((r.immigration_id % 100, r.arrival_port, str(r.departure_date)) for r in got) == [
+            (1, "AAA", "2016-01-09"), (4, "AAA", "None")]
+
+
 def test_reconciling_pairs_repeated_rows_one_to_one(spark):
     one, other, late = (month_record(2016, 1, 1), month_record(2016, 1, 2),
                         month_record(2016, 2, 1))
