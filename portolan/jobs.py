@@ -450,6 +450,12 @@ def reconciled_forecast(spark: SparkSession, root: str) -> DataFrame:
     return reconciled.reconciled_forecast(fact(spark, root), ports(spark, root))
 
 
+def backtest_reconciled_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Held-out accuracy of :func:`reconciled_forecast` per level, beside forecasts that don't add
+    up."""
+    return reconciled.backtest_reconciled_forecast(fact(spark, root), ports(spark, root))
+
+
 def parse_month(text: str) -> tuple[int, int]:
     """'yyyy-mm' as (year, month)."""
     y, m = text.split("-")

@@ -85,6 +85,16 @@ def forecast_from_counts(monthly: DataFrame, horizon: int, history: int) -> Data
                          F.round(index, 4).alias("seasonal_index"))
 
 
+def last_months(monthly: DataFrame, holdout: int) -> list[int]:
+    """Running indexes ``t`` of the last ``holdout`` stored months, and of the one before them as
+    the first of the list."""
+    months = [r[0] for r in monthly.select("t").distinct().orderBy(F.desc("t"))
+              .limit(holdout + 1).collect()]
+    if len(months) <= holdout:
+        raise ValueError("not enough stored months to hold out")
+    return months[::-1]
+
+
 def backtest_port_forecast(fact: DataFrame, holdout: int = 3, history: int = 12
                            ) -> DataFrame:
     """Held-out accuracy of :func:`forecast_port_arrivals`.
@@ -96,11 +106,8 @@ def backtest_port_forecast(fact: DataFrame, holdout: int = 3, history: int = 12
     counts as zero there.
     """
     monthly = stored_port_counts(fact)
-    months = [r[0] for r in monthly.select("t").distinct().orderBy(F.desc("t"))
-              .limit(holdout + 1).collect()]
-    if len(months) <= holdout:
-        raise ValueError("not enough stored months to hold out")
-    first_hidden, last_seen, last = months[holdout - 1], months[holdout], months[0]
+    months = last_months(monthly, holdout)
+    last_seen, first_hidden, last = months[0], months[1], months[-1]
     predicted = forecast_from_counts(monthly.where(F.col("t") <= last_seen), last - last_seen,
                                      history)
     predicted = predicted.withColumn("t", F.col("year") * 12 + F.col("month") - 1) \

@@ -8,7 +8,9 @@ import numpy as np
 import pytest
 
 from portolan import jobs
-from portolan.plans.reconciled import reconcile
+from portolan.plans.facts import fact_arrivals
+from portolan.plans.reconciled import backtest_reconciled_forecast, reconcile
+from tests.rows import arrivals_frame, month_record
 
 
 def test_equals_weighted_least_squares(spark):
@@ -51,3 +53,14 @@ def test_levels_add_up_over_the_tables(spark, small_root):
         assert totals["port", *month] == pytest.approx(totals["nation", *month])
         for state in {r.state for r in rows if r.level == "state"}:
             assert totals["port", state, *month] == pytest.approx(totals["state", state, *month])
+
+
+def test_errors_of_hidden_months(spark):
+    """Port AAA has four arrivals in each month but six in the last; BBB opens in the last month."""
+    ports = spark.createDataFrame([("AAA", "QA"), ("BBB", "QB")], "city_code string, state string")
+    rows = [month_record(2016, m, i) for m in (1, 2, 3, 4) for i in range(6 if m == 4 else 4)]
+    rows += [month_record(2016, 4, 9, i94port="BBB")] * 2
+    got = {tuple(r) for r in backtest_reconciled_forecast(
+        fact_arrivals(arrivals_frame(spark, rows)), ports, holdout=1).collect()}
+    assert got == {(level, groups, 8, 0.5, 0.5)
+                   for level, groups in (("port", 2), ("state", 2), ("nation", 1))}
