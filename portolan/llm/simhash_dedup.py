@@ -89,7 +89,10 @@ def anchors_in_reach(half: Column) -> Column:
 
 def linked_fingerprints(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     """Pairs ``a`` < ``b`` of distinct fingerprints (column ``fp``) at most ``max_bits`` bits
-    apart. A fingerprint has at most 2,080 such neighbours, however large the table is."""
+    apart. A fingerprint has at most 2,080 such neighbours, however large the table is.
+
+    Spark takes the anchors in reach for as few rows as the fingerprints that they are made from,
+    so the join is told to shuffle them: broadcast, they would fill the driver."""
     if not 0 <= max_bits <= 3:
         raise ValueError("the halves' anchors reach pairs of at most 3 differing bits")
     halves = distinct.select("fp", F.posexplode(F.array(
@@ -98,7 +101,7 @@ def linked_fingerprints(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFr
     homes = halves.select(F.col("fp").alias("a"), "part", home_anchor(F.col("half")).alias("at"))
     others = halves.select(F.col("fp").alias("b"), "part",
                            F.explode(anchors_in_reach(F.col("half"))).alias("at"))
-    return (homes.join(others, ["part", "at"])
+    return (homes.join(others.hint("merge"), ["part", "at"])
             .where((F.col("a") < F.col("b"))
                    & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits))
             .select("a", "b").distinct())
