@@ -42,15 +42,22 @@ LOOKUP_DIALECTS = {
 }
 
 
+#: Rows of a separated file. Values may hold line breaks, so one task reads a whole file.
+ROWS_PER_FILE = 1_000_000
+
+
 def _text_schema(df: DataFrame) -> StructType:
     return StructType([StructField(c, StringType(), True) for c in df.columns])
 
 
-def write_lookup(df: DataFrame, path: str, dialect: Dialect) -> None:
+def write_lookup(df: DataFrame, path: str, dialect: Dialect,
+                 rows_per_file: int = ROWS_PER_FILE) -> None:
+    """Writes a table in its source dialect; large separated tables become several files, each
+    with the header."""
     if dialect.json:
         export_json_array(df, path)
     else:
-        export_delimited(df, path, sep=dialect.sep, quote=dialect.quote)
+        export_delimited(df, path, sep=dialect.sep, quote=dialect.quote, max_rows=rows_per_file)
 
 
 def read_lookup(spark: SparkSession, path: str, schema: StructType, dialect: Dialect

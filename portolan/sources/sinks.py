@@ -67,11 +67,13 @@ def export_json_array(df: DataFrame, path: str) -> None:
 
 
 def export_delimited(df: DataFrame, path: str, sep: str = ",", quote: str = '"',
-                     escape: str | None = None) -> None:
+                     escape: str | None = None, max_rows: int = 0) -> None:
     """Delimited text with a header line. Values holding the separator or quote are quoted,
     a quote inside is doubled, leading or trailing spaces are kept, and an empty value is
-    written as two quote characters (a null as nothing)."""
+    written as two quote characters (a null as nothing). A file holds at most ``max_rows`` rows
+    (0: any number)."""
     (df.write.mode("overwrite").option("header", True).option("sep", sep)
+     .option("maxRecordsPerFile", max_rows)
      .option("quote", quote).option("escape", escape if escape is not None else quote)
      .option("emptyValue", quote * 2)
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
