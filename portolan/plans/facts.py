@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from portolan.functions import (file_name_for, file_period, sas_date, to_int, to_long)
 from portolan.schemas import ARRIVALS
@@ -42,18 +43,46 @@ def read_arrival_month(raw: DataFrame, year: int, month: int) -> DataFrame:
     return raw.where(F.col("file_name") == F.lit(file_name_for(year, month)))
 
 
+#: Bits of the maps that mark repeated records: 16 MB, however many records there are.
+MARKS = 1 << 27
+
+
+def _by_repetition(raw: DataFrame, marks: int = MARKS) -> tuple[DataFrame, DataFrame]:
+    """The records that surely occur once, and the others: all copies of repeated records and the
+    few whose mark is also that of a repeated one.
+
+    Only hashes are shuffled to find the repeated records. Their marks are then sent to all tasks,
+    so that records that occur once, nearly all of them, need no shuffle to be known.
+    """
+    # Adding zero makes -0.0 and 0.0, which are equal, the same value in all rows.
+    rows = raw.select(*[(F.col(f.name) + F.lit(0.0)).alias(f.name) if f.dataType == DoubleType()
+                        else f.name for f in ARRIVALS.fields])
+    record = F.xxhash64(*rows.columns)
+    mark = F.pmod("hash", F.lit(marks))
+    maps = (rows.groupBy(record.alias("hash")).count().where("count > 1")
+            .groupBy(F.bitmap_bucket_number(mark).alias("map"))
+            .agg(F.bitmap_construct_agg(F.bitmap_bit_position(mark)).alias("bits")))
+    byte = F.conv(F.hex(F.expr("substring(bits, int(at div 8) + 1, 1)")), 16, 10).cast("int")
+    marked = F.coalesce(F.getbit(byte, (F.col("at") % 8).cast("int")) == 1, F.lit(False))
+    hashed = rows.withColumn("hash", record).withColumns(
+        {"map": F.bitmap_bucket_number(mark), "at": F.bitmap_bit_position(mark)})
+    known = hashed.join(F.broadcast(maps), "map", "left").withColumn("marked", marked)
+    return (known.where(~F.col("marked")).select(*rows.columns),
+            known.where("marked").select(*rows.columns))
+
+
 def dedupe_arrivals(raw: DataFrame) -> DataFrame:
     """Fact rows of the distinct raw records: rows equal in every source column (nulls equal)
-    are kept once; records that merely share an admission number all stay. Spark collapses
-    copies in a partial aggregate before the shuffle, so a heavily repeated record costs one
-    row per task."""
-    return fact_arrivals(raw.select(*[f.name for f in ARRIVALS.fields]).dropDuplicates())
+    are kept once; records that merely share an admission number all stay. Only records that may
+    be repeated are shuffled, and Spark collapses their copies in a partial aggregate before."""
+    single, others = _by_repetition(raw)
+    return fact_arrivals(single.unionAll(others.dropDuplicates()))
 
 
 def duplicate_arrival_records(raw: DataFrame) -> DataFrame:
     """Records delivered more than once as identical rows, with their number of copies."""
-    cols = [f.name for f in ARRIVALS.fields]
-    return (raw.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
+    _, others = _by_repetition(raw)
+    return (others.groupBy(*others.columns).agg(F.count(F.lit(1)).alias("copies"))
             .where(F.col("copies") > 1)
             .select("file_name", "cicid", "admnum", "copies"))
 
