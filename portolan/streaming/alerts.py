@@ -61,7 +61,7 @@ def start_overstay_alerts(spark: SparkSession, arrivals: str, reports: str, stor
             df.write.mode("overwrite").partitionBy("file_name").parquet(
                 join_path(store, name, f"batch={number}"))
 
-        write(batch.distinct().repartition("file_name"), "events")
+        write(batch.distinct().hint("rebalance", "file_name"), "events")
         events = spark.read.schema(EVENTS).parquet(join_path(store, "events"))
         touched = [r.file_name for r in events.where(F.col("batch") == number)
                    .select("file_name").distinct().collect()]
