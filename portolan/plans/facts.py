@@ -43,10 +43,30 @@ def read_arrival_month(raw: DataFrame, year: int, month: int) -> DataFrame:
     return raw.where(F.col("file_name") == F.lit(file_name_for(year, month)))
 
 
-#: Bits of the maps that mark repeated records: 16 MB, however many records there are.
+#: Bits of the maps that mark records: 16 MB, however many records there are.
 MARKS = 1 << 27
 
 
+def mark_maps(hashes: DataFrame, marks: int = MARKS) -> DataFrame:
+    """Bit maps in which the values of the column ``hash`` are marked, small enough for all tasks."""
+    mark = F.pmod("hash", F.lit(marks))
+    return (hashes.groupBy(F.bitmap_bucket_number(mark).alias("map"))
+            .agg(F.bitmap_construct_agg(F.bitmap_bit_position(mark)).alias("bits")))
+
+
+def by_mark(rows: DataFrame, record: Column, maps: DataFrame, marks: int = MARKS
+            ) -> tuple[DataFrame, DataFrame]:
+    """The rows whose hash ``record`` is surely not in ``maps``, and the others. No row is shuffled."""
+    mark = F.pmod("hash", F.lit(marks))
+    byte = F.conv(F.hex(F.expr("substring(bits, int(at div 8) + 1, 1)")), 16, 10).cast("int")
+    marked = F.coalesce(F.getbit(byte, (F.col("at") % 8).cast("int")) == 1, F.lit(False))
+    hashed = rows.withColumn("hash", record).withColumns(
+        {"map": F.bitmap_bucket_number(mark), "at": F.bitmap_bit_position(mark)})
+    known = hashed.join(F.broadcast(maps), "map", "left").withColumn("marked", marked)
+    return (known.where(~F.col("marked")).select(*rows.columns),
+            known.where("marked").select(*rows.columns))
+
+
 def _by_repetition(raw: DataFrame, marks: int = MARKS) -> tuple[DataFrame, DataFrame]:
     """The records that surely occur once, and the others: all copies of repeated records and the
     few whose mark is also that of a repeated one.
@@ -58,17 +78,8 @@ def _by_repetition(raw: DataFrame, marks: int = MARKS) -> tuple[DataFrame, DataF
     rows = raw.select(*[(F.col(f.name) + F.lit(0.0)).alias(f.name) if f.dataType == DoubleType()
                         else f.name for f in ARRIVALS.fields])
     record = F.xxhash64(*rows.columns)
-    mark = F.pmod("hash", F.lit(marks))
-    maps = (rows.groupBy(record.alias("hash")).count().where("count > 1")
-            .groupBy(F.bitmap_bucket_number(mark).alias("map"))
-            .agg(F.bitmap_construct_agg(F.bitmap_bit_position(mark)).alias("bits")))
-    byte = F.conv(F.hex(F.expr("substring(bits, int(at div 8) + 1, 1)")), 16, 10).cast("int")
-    marked = F.coalesce(F.getbit(byte, (F.col("at") % 8).cast("int")) == 1, F.lit(False))
-    hashed = rows.withColumn("hash", record).withColumns(
-        {"map": F.bitmap_bucket_number(mark), "at": F.bitmap_bit_position(mark)})
-    known = hashed.join(F.broadcast(maps), "map", "left").withColumn("marked", marked)
-    return (known.where(~F.col("marked")).select(*rows.columns),
-            known.where("marked").select(*rows.columns))
+    repeated = rows.groupBy(record.alias("hash")).count().where("count > 1")
+    return by_mark(rows, record, mark_maps(repeated, marks), marks)
 
 
 def dedupe_arrivals(raw: DataFrame) -> DataFrame:

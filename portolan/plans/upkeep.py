@@ -15,7 +15,7 @@ from pyspark.sql.types import (ArrayType, DoubleType, NumericType, StringType, S
 from portolan import schemas
 from portolan.functions import file_name_for
 from portolan.operators.joins import bounded_broadcast, bounded_broadcast_all
-from portolan.plans.facts import fact_arrivals, latest_exits
+from portolan.plans.facts import by_mark, fact_arrivals, latest_exits, mark_maps
 from portolan.plans.warehouse import (FACT_COMPRESSION, FACT_PARTITIONS, FACT_TABLE, read_tables,
                                       require_layout, stored_months)
 from portolan.sources.sinks import write_partitioned
@@ -38,6 +38,15 @@ def _replace_months(spark: SparkSession, rows: DataFrame, table: str) -> None:
                       FACT_COMPRESSION)
 
 
+def _by_report(raw: DataFrame, exit_reports: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The records that surely have no exit report, and the others: those that have one and the few
+    that share their mark. Only the others need a shuffle to meet their reports."""
+    # Adding zero gives -0.0 and 0.0, which are equal, the same hash.
+    record = F.xxhash64("file_name", F.col("cicid").cast("double") + F.lit(0.0))
+    maps = stored(mark_maps(exit_reports.select(record.alias("hash"))), "reported_records")
+    return by_mark(raw, record, maps)
+
+
 def apply_exit_reports(spark: SparkSession, raw: DataFrame, exit_reports: DataFrame,
                        warehouse: str) -> DataFrame:
     """Merges departures that were reported after the monthly files into the stored fact table,
@@ -53,12 +62,14 @@ def apply_exit_reports(spark: SparkSession, raw: DataFrame, exit_reports: DataFr
     exits = latest_exits(exit_reports)
     loaded = [file_name_for(*month)
               for month in stored_months(spark, join_path(warehouse, FACT_TABLE))]
-    months = [r.file_name for r in raw.where(F.col("file_name").isin(loaded)).select("file_name", "cicid")
+    silent, others = _by_report(raw.where(F.col("file_name").isin(loaded)), exit_reports)
+    months = [r.file_name for r in others.select("file_name", "cicid")
               .join(exits, ["file_name", "cicid"], "left_semi")
               .select("file_name").distinct().collect()]
     if months:
-        rows = fact_arrivals(raw.where(F.col("file_name").isin(months)).join(
-            exits, ["file_name", "cicid"], "left"), "reported")
+        records = others.join(exits, ["file_name", "cicid"], "left").unionByName(
+            silent.withColumn("reported", F.lit(None).cast("date")))
+        rows = fact_arrivals(records.where(F.col("file_name").isin(months)), "reported")
         aside = join_path(warehouse, QUARANTINE_TABLE)
         if path_exists(spark, aside):
             rows = _not_set_aside(rows, spark.read.schema(QUARANTINE).parquet(aside))

@@ -54,6 +54,16 @@ def test_exit_reports_fill_in_departures_and_merge_once(spark, scratch):
                        (1, 3, "None"), (2, 1, "None")]
 
 
+def test_records_without_an_exit_report_need_no_shuffle(spark):
+    raw = arrivals_frame(spark, [month_record(2016, 1, i) for i in range(60)])
+    reports = spark.createDataFrame([(JANUARY, i, day(2016, 1, 9)) for i in (0, 7, 7, 99)],
+                                    "file_name string, cicid long, exitdate double")
+    silent, others = upkeep._by_report(raw, reports)
+    assert sorted(r.cicid for r in others.collect()) == [0.0, 7.0]
+    assert silent.count() == 58
+    assert "Exchange hashpartitioning" not in silent._jdf.queryExecution().executedPlan().toString()
+
+
 def test_unusable_records_are_set_aside_with_reasons(spark, scratch):
     good = dict(i94port=" aaa", i94addr="ny ", airline="aa", i94mode=1.0, i94visa=2.0)
     rows = [month_record(2016, 1, 1, **good), month_record(2016, 1, 1, **good),
