@@ -5,7 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterable
 from functools import reduce
-from operator import or_
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -62,9 +62,21 @@ def _copy_rows(spark: SparkSession, table: str, months: Iterable[tuple], run: st
 
 def _replace_from_copy(spark: SparkSession, run: str, months: Iterable[tuple], table: str,
                        rows_per_file: int) -> None:
-    """Replaces the months' files by files of ``rows_per_file`` rows from the copy."""
-    rows = (spark.read.parquet(join_path(run, "rows")).where(_among(months))
-            .repartition(*FACT_PARTITIONS, "part").drop("part")
+    """Replaces the months' files by files of ``rows_per_file`` rows from the copy.
+
+    Each new file has a task of its own, so no task sorts more rows than a file holds.
+    """
+    copied = spark.read.parquet(join_path(run, "rows")).where(_among(months))
+    starts, files = [], 0
+    for year, month, last in copied.groupBy(*FACT_PARTITIONS).agg(F.max("part")).collect():
+        starts.append((year, month, files))
+        files += last + 1
+    start = spark.createDataFrame(starts, "year int, month int, start long")
+    same_month = reduce(and_, (F.col(c).eqNullSafe(F.col(s))
+                               for c, s in zip(FACT_PARTITIONS, ("year", "month"))))
+    rows = (copied.join(F.broadcast(start), same_month)
+            .repartitionById(max(1, files), (F.col("start") + F.col("part")).cast("int"))
+            .select(*schemas.FACT.fieldNames())
             .sortWithinPartitions(*FACT_PARTITIONS, "arrival_port"))
     write_partitioned(rows, table, FACT_PARTITIONS, "replace", FACT_COMPRESSION, rows_per_file)
 

@@ -49,6 +49,13 @@ def test_only_scattered_months_are_rewritten(spark, scattered):
     assert files_of(scattered) == after
 
 
+def test_each_new_file_has_its_own_task(spark, scattered):
+    before = files_of(scattered)
+    compaction.compact_fact_table(spark, scattered, 4)
+    tasks = [f.name.split("-")[1] for f in files_of(scattered) - before]
+    assert len(tasks) == len(set(tasks)) == 3
+
+
 @pytest.mark.parametrize("month_is_gone", [True, False])
 def test_a_stopped_run_is_completed(spark, scattered, monkeypatch, month_is_gone):
     rows = rows_of(spark, scattered)
