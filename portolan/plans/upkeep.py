@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (ArrayType, DoubleType, NumericType, StringType, StructField,
                                StructType)
 
-from portolan import schemas
+from portolan import schemas, storage
 from portolan.functions import file_name_for
 from portolan.operators.joins import bounded_broadcast, bounded_broadcast_all
 from portolan.plans.facts import by_mark, fact_arrivals, latest_exits, mark_maps
 from portolan.plans.warehouse import (FACT_COMPRESSION, FACT_PARTITIONS, FACT_TABLE, read_tables,
                                       require_layout, stored_months)
 from portolan.sources.sinks import write_partitioned
+from portolan.sources.tables import small_reads
 from portolan.storage import join_path, path_exists, stored
 
 QUARANTINE_TABLE = "quarantine"
@@ -198,7 +199,8 @@ def reconcile_fact_months(source: DataFrame, stored: DataFrame) -> DataFrame:
     side, ``missing_rows`` and ``extra_rows`` without a partner on the other, and ``passed``.
 
     Partners are equal in every column, nulls included, and each row has at most one. Equal rows
-    are counted in their task before the one shuffle, so repeats cost nothing.
+    are counted in their task before the one shuffle, so repeats cost nothing; tasks read little
+    at once, as most rows are distinct and stay in memory until then.
     """
     columns = schemas.FACT.fieldNames()
     sides = source.select(*columns, F.lit(1).alias("in_source"), F.lit(0).alias("in_stored")) \
@@ -209,4 +211,6 @@ def reconcile_fact_months(source: DataFrame, stored: DataFrame) -> DataFrame:
         F.sum("s").alias("source_rows"), F.sum("t").alias("stored_rows"),
         F.sum(F.greatest(F.col("s") - F.col("t"), zero)).alias("missing_rows"),
         F.sum(F.greatest(F.col("t") - F.col("s"), zero)).alias("extra_rows"))
-    return months.withColumn("passed", (F.col("missing_rows") == 0) & (F.col("extra_rows") == 0))
+    with small_reads(source.sparkSession):
+        compared = storage.stored(months, "compared_months")
+    return compared.withColumn("passed", (F.col("missing_rows") == 0) & (F.col("extra_rows") == 0))

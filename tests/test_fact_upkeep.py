@@ -9,6 +9,7 @@ import pytest
 from portolan import jobs
 from portolan.plans import analytics, forecast, upkeep, warehouse
 from portolan.plans.facts import fact_arrivals
+from portolan.sources import tables
 from tests.rows import arrivals_frame, month_record
 
 EPOCH = dt.date(1960, 1, 1)
@@ -23,6 +24,19 @@ def facts_of(spark, rows):
     return fact_arrivals(arrivals_frame(spark, rows))
 
 
+def most_tasks(spark, name, run):
+    """The tasks of the largest stage of what ``run`` does."""
+    spark.sparkContext.setJobGroup(name, name)
+    try:
+        run()
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    status = spark.sparkContext.statusTracker()
+    stages = [status.getStageInfo(s) for job in status.getJobIdsForGroup(name)
+              for s in status.getJobInfo(job).stageIds]
+    return max(stage.numTasks for stage in stages if stage)
+
+
 def test_travellers_count_on_every_day_of_their_stay(spark):
     rows = [month_record(2016, 1, 1, day=30, depdate=day(2016, 2, 2), i94addr="NY"),
             month_record(2016, 1, 2, day=31, depdate=day(2016, 1, 31), i94addr="NY"),
@@ -130,6 +144,18 @@ def test_reconciling_pairs_repeated_rows_one_to_one(spark):
     assert got == {(2016, 1, 4, 3, 2, 1, False), (2016, 2, 1, 1, 0, 0, True)}
 
 
+def test_reconciling_reads_little_in_each_task(spark, scratch, monkeypatch):
+    """The table has 24 files; Spark alone would read several of them in each task."""
+    monkeypatch.setattr(tables, "KEPT_AT_ONCE", 16 << 10)
+    source = facts_of(spark, [month_record(2016, 1, i) for i in range(96)])
+    source.repartition(24).write.parquet(f"{scratch}/fact")
+    fact = spark.read.parquet(f"{scratch}/fact")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    assert most_tasks(spark, "reconcile", lambda: upkeep.reconcile_fact_months(
+        fact, fact).collect()) >= 48
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == before
+
+
 @pytest.mark.parametrize("query", ["stay_length_distribution", "port_monthly_trend",
                                    "airline_port_share", "visitors_present_by_day"])
 def test_records_are_read_once(spark, small_root, query):
