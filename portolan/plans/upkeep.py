@@ -126,9 +126,10 @@ def migrate_fact_table(spark: SparkSession, old_table: str, warehouse: str) -> D
     or repeated without losing or doubling a row.
     """
     old = spark.read.schema(OLD_FACT).parquet(old_table)
-    rows = without_repeated_loads(old.select(*[F.col(f.name).cast(f.dataType).alias(f.name)
-                                               for f in schemas.FACT]))
-    _replace_months(spark, rows, join_path(warehouse, FACT_TABLE))
+    with small_reads(spark):
+        rows = without_repeated_loads(old.select(*[F.col(f.name).cast(f.dataType).alias(f.name)
+                                                   for f in schemas.FACT]))
+        _replace_months(spark, rows, join_path(warehouse, FACT_TABLE))
     return _fact_rows(spark, warehouse)
 
 

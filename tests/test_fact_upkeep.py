@@ -187,3 +187,15 @@ def test_repeated_loads_go_and_repeated_records_stay(spark, monkeypatch):
     got = upkeep.without_repeated_loads(fact)
     assert got.schema.names == fact.schema.names
     assert sorted(map(str, got.collect())) == sorted(map(str, once.collect()))
+
+
+def test_migrating_reads_little_in_each_task(spark, scratch, monkeypatch):
+    """The old table has 24 files; Spark alone would read several of them in each task."""
+    monkeypatch.setattr(tables, "KEPT_AT_ONCE", 16 << 10)
+    fact = facts_of(spark, [month_record(2016, 1, i) for i in range(96)])
+    old = fact.select(*[fact[f.name].cast(f.dataType) for f in upkeep.OLD_FACT])
+    old.repartition(24).write.partitionBy("arrival_year").parquet(f"{scratch}/old")
+    assert most_tasks(spark, "migrate", lambda: upkeep.migrate_fact_table(
+        spark, f"{scratch}/old", f"{scratch}/new")) >= 24
+    stored = warehouse.read_tables(spark, f"{scratch}/new")["immigration_data"]
+    assert sorted(map(str, stored.collect())) == sorted(map(str, fact.collect()))
